@@ -1,0 +1,40 @@
+"""What the predictive models share: a split in time, a weak prior, and scoring a saved copy."""
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from storekpi.operators.totals import stack
+from storekpi.sources.folders import scratch_folder
+from storekpi.sources.literals import literal_table
+
+# The first local day that is held out from training.
+DEFAULT_HOLDOUT_FROM = date(2025, 10, 1)
+
+MAX_ITERATIONS = 50
+TOLERANCE = 1e-5
+
+
+def with_prior(examples: DataFrame, labels: Sequence[float]) -> DataFrame:
+    """Add featureless examples that together weigh as much as one real example.
+
+    They keep a fit well defined when there are no examples, or all have the same label.
+    """
+    rows = [(label, 1 / len(labels)) for label in labels]
+    prior = literal_table(examples.sparkSession, rows, "label double, weight double")
+    return stack([examples, prior])
+
+
+def saved_copy(spark: SparkSession, model: PipelineModel, folder: str | None) -> PipelineModel:
+    """Save a model to a new folder and load it again, so that what scores is what was saved."""
+    folder = folder or f"{scratch_folder(spark, 'model')}/model"
+    model.save(folder)
+    return PipelineModel.load(folder)
+
+
+def positive_probability() -> Column:
+    """The probability of label 1 in a classifier's output."""
+    return vector_to_array("probability")[1]
