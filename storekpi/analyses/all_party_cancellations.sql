@@ -1,19 +1,7 @@
-WITH cancelled AS (
-    SELECT store_id, month_start, at_fault,
-           channel_id = 1 AND EXISTS (
-               -- The customer-side cancellations that are excused; a null matches any value.
-               FROM (VALUES ('buyer', 'customer_wants_to_cancel_order'),
-                            ('system', 'payment_failed'),
-                            ('system', 'customer_wants_to_cancel_order')) excuse(proposer, reason)
-               WHERE ifnull(cancel_proposer, proposer) = proposer
-                 AND ifnull(cancel_reason, reason) = reason
-           ) AS excused
-    FROM ($merchant_orders)
-    WHERE status = 'cancelled' AND ordered_at IS NOT NULL AND has_store AND has_channel
-)
 SELECT store_id, month_start,
        count(*) FILTER (excused) AS excused_rows,
        count(*) FILTER (NOT excused) AS cancellations,
        count(*) FILTER (at_fault) AS store_fault_rows
-FROM cancelled
+FROM ($cancelled_orders)
+WHERE ordered_at IS NOT NULL AND has_store AND has_channel
 GROUP BY ALL

@@ -74,7 +74,7 @@ def kpi_correlations(
                    {_correlation(f"{a}_mean_rank", f"{b}_mean_rank")} AS spearman)"""
         for a, b in combinations(kpis, 2)
     ]
-    return side_by_side.selectExpr(f"array({', '.join(pairs)}) AS pairs").selectExpr("inline(pairs)")
+    return side_by_side.selectExpr(f"inline(array({', '.join(pairs)}))")
 
 
 def _correlation(a: str, b: str) -> str:

@@ -47,8 +47,8 @@ def rolling_complaint_rate(spark: SparkSession, source: Source, window_days: int
         F.sum("transactions").over(by_day).alias("transactions"),
         F.sum("complaints").over(by_day).alias("complaints"),
     )
-    days = calendar_days(warehouse, levels.where("transactions > 0"), "since", "until", "window_end")
-    return days.selectExpr(
+    trading = levels.where("transactions > 0")
+    return calendar_days(warehouse, trading, "since", "until", "window_end").selectExpr(
         "store_id",
         "window_end",
         "transactions",

@@ -1,13 +1,13 @@
 """Which menu items were unavailable, why, for how long, and at what cost."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storekpi.functions.clock import local_day, month_start
 from storekpi.functions.conditions import is_completed
+from storekpi.functions.day_sets import dates_in, days_where, days_with_majority, has_day
 from storekpi.functions.measures import unavailability
 from storekpi.operators.joins import lookup
-from storekpi.operators.totals import add_up
 from storekpi.plans.populations import item_readings, known, merchants_of_known, with_reason
 from storekpi.sources.warehouse import Source, Warehouse
 
@@ -15,12 +15,11 @@ from storekpi.sources.warehouse import Source, Warehouse
 def top_unavailable_items(spark: SparkSession, source: Source, top: int = 5) -> DataFrame:
     """The items that each store had off its menu for whole days most often in a month."""
     warehouse = Warehouse.of(spark, source)
-    # The days of a month fit in one integer as bits, so distinct days merge with a bitwise or.
     outages = (
         item_readings(warehouse)
         .where("availability_percentage = 0")
         .groupBy("merchant_id", month_start("date").alias("month_start"), "item_name")
-        .agg(F.expr("bit_or(shiftleft(1L, day(date))) AS days"))
+        .agg(days_where(F.lit(True), "date").alias("days"))
     )
     merchants = merchants_of_known(warehouse, "stores").select("merchant_id", "store_id")
     worst_first = Window.partitionBy("store_id", "month_start").orderBy(
@@ -51,7 +50,8 @@ def unavailability_by_reason(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = Warehouse.of(spark, source)
     losses = (
         warehouse.table("mar_items")
-        .where("date IS NOT NULL AND availability_percentage >= 0 AND availability_percentage < 100")
+        .where("date IS NOT NULL")
+        .where("availability_percentage >= 0 AND availability_percentage < 100")
         .groupBy("merchant_id", month_start("date").alias("month_start"), "mar_reason_id")
         .agg(
             F.count("*").alias("row_count"),
@@ -111,23 +111,48 @@ def item_outage_spells(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def cross_channel_menu_mismatch(spark: SparkSession, source: Source) -> DataFrame:
-    """Items that were off all day on one channel and on all day on another, in the same kitchen."""
+    """Items that were off all day on one channel and on all day on another, in the same kitchen.
+
+    A channel is off if all its rows of the day are 0, and on if all are 100 or more.
+    """
     warehouse = Warehouse.of(spark, source)
-    readings = item_readings(warehouse).drop("mar_reason_id", "synced_at")
-    # Every row is below 100 or not 0. A channel that is in just one of the sets is off, or on.
-    return (
-        lookup(readings, warehouse.dimension("merchants").dropna(), "merchant_id")
-        .groupBy("store_id", "brand_id", "item_name", F.col("date").alias("local_day"))
+    availability = F.col("availability_percentage")
+    item_month = ["store_id", "brand_id", "item_name", "month_start"]
+    listings = (
+        item_readings(warehouse)
+        .groupBy("merchant_id", "item_name", month_start("date").alias("month_start"))
         .agg(
-            F.expr("collect_set(if(availability_percentage < 100, channel_id, NULL)) AS not_on"),
-            F.expr("collect_set(if(availability_percentage <> 0, channel_id, NULL)) AS not_off"),
+            days_where(availability < 100, "date").alias("not_on"),
+            days_where(availability != 0, "date").alias("not_off"),
         )
-        .selectExpr(
-            "* EXCEPT (not_on, not_off)",
-            "array_join(sort_array(array_except(not_on, not_off)), ',') AS off_channels",
-            "array_join(sort_array(array_except(not_off, not_on)), ',') AS on_channels",
+    )
+    items = (
+        lookup(listings, warehouse.dimension("merchants").dropna(), "merchant_id")
+        .groupBy(*item_month, "channel_id")
+        .agg(
+            F.expr("bit_or(not_on) & ~bit_or(not_off) AS off_days"),
+            F.expr("bit_or(not_off) & ~bit_or(not_on) AS on_days"),
+        )
+        .groupBy(*item_month)
+        .agg(
+            F.expr("sort_array(collect_list(struct(channel_id, off_days, on_days))) AS channels"),
+            F.expr("bit_or(off_days) & bit_or(on_days) AS mismatches"),
         )
-        .where("off_channels <> '' AND on_channels <> ''")
+        .where("mismatches <> 0")
+    )
+
+    def channels_with(days: str) -> Column:
+        matching = F.filter("channels", lambda channel: has_day(channel[days], "local_day"))
+        return F.array_join(matching["channel_id"].cast("array<string>"), ",")
+
+    mismatch_days = F.explode(dates_in(F.col("mismatches"), "month_start"))
+    return items.withColumn("local_day", mismatch_days).select(
+        "store_id",
+        "brand_id",
+        "item_name",
+        "local_day",
+        channels_with("off_days").alias("off_channels"),
+        channels_with("on_days").alias("on_channels"),
     )
 
 
@@ -137,30 +162,41 @@ def outage_order_impact(spark: SparkSession, source: Source) -> DataFrame:
     Such days are compared with the merchant's own days on which no item was off.
     """
     warehouse = Warehouse.of(spark, source)
-    items = (
+    month = month_start("date").alias("month_start")
+    menus = (
         item_readings(warehouse)
-        .groupBy("merchant_id", "date", "item_name")
-        .agg(F.expr("int(any(availability_percentage = 0)) AS items_out"))
-        .selectExpr("merchant_id", "date", "1 AS items", "items_out")
+        .groupBy("merchant_id", month, "item_name")
+        .agg(
+            days_where(F.lit(True), "date").alias("tracked"),
+            days_where(F.col("availability_percentage") == 0, "date").alias("out"),
+        )
+        .groupBy("merchant_id", "month_start")
+        .agg(
+            days_with_majority("out", "tracked").alias("outage"),
+            F.expr("bit_or(tracked) & ~bit_or(out) AS normal"),
+        )
     )
-    order_day = local_day("ordered_at", warehouse.rules.zone).alias("date")
     orders = (
         warehouse.table("platform_orders")
-        .where(is_completed() & F.isnotnull("external_id"))
-        .select("merchant_id", order_day, "external_id")
-        .distinct()
-        .selectExpr("merchant_id", "date", "1 AS orders")
+        .where(is_completed() & F.isnotnull("ordered_at"))
+        .groupBy("merchant_id", local_day("ordered_at", warehouse.rules.zone).alias("date"))
+        .agg(F.count_distinct("external_id").alias("orders"))
+        .select("*", month)
     )
-    outage, normal = "2 * items_out >= items", "items_out = 0"
+
+    def orders_on(days: str) -> Column:
+        return F.sum(F.when(has_day(days, "date"), F.col("orders")).otherwise(0))
+
     merchants = (
-        add_up(["merchant_id", "date"], items, orders)
-        .where("items > 0")
+        menus.join(orders, ["merchant_id", "month_start"], "left")
+        .groupBy(*menus.columns)
+        .agg(orders_on("outage").alias("outage_orders"), orders_on("normal").alias("normal_orders"))
         .groupBy("merchant_id")
         .agg(
-            F.expr(f"count_if({outage}) AS outage_days"),
-            F.expr(f"count_if({normal}) AS normal_days"),
-            F.expr(f"avg(orders) FILTER (WHERE {outage}) AS outage_day_orders"),
-            F.expr(f"avg(orders) FILTER (WHERE {normal}) AS normal_day_orders"),
+            F.expr("sum(bit_count(outage)) AS outage_days"),
+            F.expr("sum(bit_count(normal)) AS normal_days"),
+            F.expr("try_divide(sum(outage_orders), sum(bit_count(outage))) AS outage_day_orders"),
+            F.expr("try_divide(sum(normal_orders), sum(bit_count(normal))) AS normal_day_orders"),
         )
         .where("outage_days > 0 AND normal_days > 0")
         .withColumn("lost_orders", F.expr("(normal_day_orders - outage_day_orders) * outage_days"))

@@ -58,8 +58,9 @@ def kpi_drop_root_causes(
     cells = materialize(_kpi_cells(warehouse))
     drops = F.broadcast(materialize(_drops(warehouse, cells, min_worsening)))
     conditions = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in DIMENSIONS]
+    contributions = _merge_minor_values(_contributions(cells, drops), drops, min_share)
     candidates = materialize(
-        _slices(_contributions(cells, drops), max_conditions)
+        _slices(contributions, max_conditions)
         .join(drops, _DROP)
         .withColumn("explained_share", F.expr("contribution / (value - previous_value)"))
         .withColumn("z_score", F.expr("try_divide(contribution, sqrt(greatest(variance, 0)))"))
@@ -225,6 +226,29 @@ def _contributions(cells: DataFrame, drops: DataFrame) -> DataFrame:
     )
 
 
+def _merge_minor_values(contributions: DataFrame, drops: DataFrame, min_share: float) -> DataFrame:
+    """Merge the cells of the stores and items that no sufficient slice can name.
+
+    No slice of a store contributes more than all its positive cells together, and likewise for
+    an item. So this loses no result, and in a large chain it leaves few cells to combine.
+    """
+    merged = contributions
+    for name in ("store_id", "item_name"):
+        major = (
+            contributions.groupBy(*_DROP, name)
+            .agg(F.expr("sum(greatest(contribution, 0)) AS most"))
+            .join(drops, _DROP)
+            .where(F.col("most") >= min_share * F.expr("value - previous_value"))
+            .selectExpr(*_DROP, name, "true AS is_major")
+        )
+        merged = (
+            merged.join(materialize(major), [*_DROP, name], "left")
+            .withColumn(name, F.expr(f"if(is_major, {name}, NULL)"))
+            .drop("is_major")
+        )
+    return add_up([*_DROP, *DIMENSIONS], merged)
+
+
 def _slices(contributions: DataFrame, max_conditions: int) -> DataFrame:
     """The contributions summed for every choice of dimensions in which a cell has values."""
     bits = {name: 1 << position for position, name in enumerate(DIMENSIONS)}

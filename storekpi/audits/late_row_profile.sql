@@ -1,14 +1,6 @@
-WITH facts(source_table, day, synced_at) AS (
-    SELECT 'mar_items', date, synced_at FROM mar_items
-    UNION ALL SELECT 'platform_orders', day, synced_at FROM ($platform_rows)
-    UNION ALL SELECT 'salesorders', local_at::DATE, synced_at FROM ($sales_rows)
-    UNION ALL SELECT 'salesorder_brands', timezone('Asia/Jakarta', ordered_at)::DATE, synced_at
-              FROM salesorder_brands
-    UNION ALL SELECT 'reviews', timezone('Asia/Jakarta', reviewed_at)::DATE, synced_at FROM reviews
-),
-delays AS (
+WITH delays AS (
     SELECT *, timezone('Asia/Jakarta', synced_at)::DATE AS sync_day, sync_day - day AS delay
-    FROM facts
+    FROM ($fact_days)
     WHERE day IS NOT NULL
 )
 SELECT source_table,

@@ -48,18 +48,19 @@ def serving_exclusion_funnel(spark: SparkSession, source: Source) -> DataFrame:
     """Why each sales row is left out of the slow-serving share, or how often it weighs in."""
     warehouse = Warehouse.of(spark, source)
     rules = warehouse.rules
-    platforms = warehouse.ids("channels").where(is_delivery(rules)).selectExpr("*", "true AS served")
+    platforms = warehouse.ids("channels").where(is_delivery(rules))
     own_outcome = (
         F.when(~is_completed().eqNullSafe(True), "not_completed")
         .when(~is_live(), "deleted")
-        .when(F.isnull("served"), "other_channel")
+        .when(F.isnull("is_platform"), "other_channel")
         .when(F.isnull("reference_external_id"), "no_brand_row")
     )
     # Rows whose outcome is settled need no partners. They trade their code for their store, so
     # that they shrink to a few rows per store and still spread over the join's partitions.
     code = F.expr("if(own_outcome IS NULL, reference_external_id, string(store_id))")
+    rows = warehouse.table("salesorders")
     sales = (
-        lookup(warehouse.table("salesorders"), platforms, "channel_id", "left")
+        lookup(rows, platforms.withColumn("is_platform", F.lit(True)), "channel_id", "left")
         .withColumn("own_outcome", own_outcome)
         .groupBy(
             "store_id",
@@ -82,10 +83,11 @@ def serving_exclusion_funnel(spark: SparkSession, source: Source) -> DataFrame:
         sales.join(code_partners(warehouse), "external_id", "left")
         .withColumn("kept_times", kept_times)
         .withColumn("outcome", outcome)
+        .withColumn("weight", F.expr("if(outcome = 'kept', brand_rows * kept_times, 0)"))
         .groupBy("store_id", "outcome")
         .agg(
             F.expr("sum(sales_rows) AS sales_rows"),
-            F.expr("sum(if(outcome = 'kept', sales_rows * brand_rows * kept_times, 0)) AS servings"),
+            F.expr("sum(sales_rows * weight) AS servings"),
         )
     )
 
@@ -98,21 +100,15 @@ def prep_versus_serving_gap(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = Warehouse.of(spark, source)
     rules = warehouse.rules
     till, platform = F.col("serving_seconds"), F.col("kitchen_preparation_duration")
+    sales = completed_sales(warehouse).where(is_delivery(rules) & (till > rules.serving_floor))
+    orders = warehouse.table("platform_orders").where(platform > rules.serving_floor)
     # Repeated rows are paired as weights, so pairs are formed between distinct times only.
-    till_times = (
-        completed_sales(warehouse)
-        .where(is_delivery(rules) & F.isnotnull("external_id") & (till > rules.serving_floor))
-        .groupBy("external_id", "channel_id", till)
-        .agg(F.count("*").alias("sales_rows"))
-    )
-    platform_times = (
-        coded_rows(warehouse, "platform_orders")
-        .where(platform > rules.serving_floor)
-        .groupBy("external_id", platform)
-        .agg(F.count("*").alias("platform_rows"))
-    )
+    times = [
+        sales.groupBy("external_id", "channel_id", till).agg(F.count("*").alias("sales_rows")),
+        orders.groupBy("external_id", platform).agg(F.count("*").alias("platform_rows")),
+    ]
     gaps = (
-        join_facts([till_times, platform_times], "external_id")
+        join_facts(times, "external_id", raw=[sales, orders])
         .groupBy(
             "channel_id",
             speed_band(till, rules).alias("till_range"),

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from storekpi.functions.clock import local_day, month_start
 from storekpi.functions.conditions import is_completed, is_online
+from storekpi.functions.day_sets import days_where, has_day
 from storekpi.functions.measures import adjusted_availability, display_name, mean_unavailability
 from storekpi.operators.joins import lookup
 from storekpi.operators.totals import add_up
@@ -21,18 +22,15 @@ def store_alias_audit(spark: SparkSession, source: Source) -> DataFrame:
     """Which online stores get zeroed or pooled figures because reports look them up by alias."""
     warehouse = Warehouse.of(spark, source)
     stores = warehouse.dimension("stores").withColumn("pool", display_name())
+    members = stores.selectExpr("pool", "1 AS members", "nvl2(alternative_name, 0, 1) AS unaliased")
     sales = transaction_rows(warehouse).select("store_id", "external_id")
     own = sales.groupBy("store_id").agg(F.count_distinct("external_id").alias("own"))
-    pooled_codes = (
-        lookup(sales, stores.select("store_id", "pool"), "store_id")
-        .select("pool", "external_id")
-        .distinct()
-    )
-    pools = add_up(
-        ["pool"],
-        stores.selectExpr("pool", "1 AS members", "int(alternative_name IS NULL) AS unaliased"),
-        pooled_codes.selectExpr("pool", "1 AS pooled"),
-    )
+
+    # Most stores are alone in their pool, so only the others' codes are counted a second time.
+    shared_pools = add_up(["pool"], members).where("members > 1")
+    sharing = stores.select("store_id", "pool").join(shared_pools, "pool", "left_semi")
+    pooled_codes = lookup(sales, sharing, "store_id").drop("store_id").distinct()
+    pools = add_up(["pool"], members, pooled_codes.selectExpr("pool", "1 AS pooled"))
     issue = (
         F.when(F.isnull("members"), "no_alias")
         .when(F.col("unaliased") > 0, "name_clash")
@@ -48,7 +46,7 @@ def store_alias_audit(spark: SparkSession, source: Source) -> DataFrame:
             issue.alias("issue"),
             F.zeroifnull("members").alias("pool_size"),
             F.zeroifnull("own").alias("own_transactions"),
-            F.zeroifnull("pooled").alias("pooled_transactions"),
+            F.zeroifnull(F.expr("if(members = 1, own, pooled)")).alias("pooled_transactions"),
         )
     )
 
@@ -59,26 +57,28 @@ def availability_reporting_gaps(spark: SparkSession, source: Source) -> DataFram
     Missing data reads as a perfect menu in the reports.
     """
     warehouse = Warehouse.of(spark, source)
-    order_day = local_day("ordered_at", warehouse.rules.zone)
-    orders = (
+    month = month_start("date").alias("month_start")
+    trading_days = (
         warehouse.table("platform_orders")
         .where(is_completed() & F.isnotnull("ordered_at"))
-        .select("merchant_id", order_day.alias("date"), F.lit(1).alias("orders"))
+        .groupBy("merchant_id", local_day("ordered_at", warehouse.rules.zone).alias("date"))
+        .agg(F.count("*").alias("orders"))
+        .select("*", month)
     )
-    reports = (
+    reported_days = (
         warehouse.table("mar_items")
-        .where("availability_percentage IS NOT NULL")
-        .selectExpr("merchant_id", "date", "1 AS reports")
+        .groupBy("merchant_id", month)
+        .agg(days_where(F.isnotnull("availability_percentage"), "date").alias("reported"))
     )
+    unreported = ~has_day(F.zeroifnull("reported"), "date")
     tracked = warehouse.dimension("merchants").where(is_online(warehouse.rules))
     return (
-        add_up(["merchant_id", "date"], orders, reports)
-        .where("orders > 0")
-        .groupBy("merchant_id", month_start("date").alias("month_start"))
+        trading_days.join(reported_days, ["merchant_id", "month_start"], "left")
+        .groupBy("merchant_id", "month_start")
         .agg(
-            F.expr("count(*) AS trading_days"),
-            F.expr("count_if(reports = 0) AS unreported_days"),
-            F.expr("sum(if(reports = 0, orders, 0)) AS unreported_orders"),
+            F.count("*").alias("trading_days"),
+            F.count_if(unreported).alias("unreported_days"),
+            F.sum(F.when(unreported, F.col("orders"))).alias("unreported_orders"),
         )
         .where("unreported_days > 0")
         .join(tracked, "merchant_id", "left_semi")

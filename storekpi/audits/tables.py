@@ -51,18 +51,13 @@ def dangling_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
         table: [name for name in SCHEMAS[table].names if name in FOREIGN_KEYS.values()]
         for table in (*FACT_TABLES, "merchants")
     }
-    used = stack(
-        warehouse.table(table).unpivot(F.lit(table).alias("source_table"), keys, "column_name", "id")
-        for table, keys in references.items()
-    )
+    used = stack(_id_counts(warehouse, table, keys) for table, keys in references.items())
     targets = stack(
         warehouse.table(table).selectExpr(f"'{key}' AS column_name", "id", "true AS found")
         for table, key in FOREIGN_KEYS.items()
     )
     per_id = (
-        used.groupBy(*_COLUMN_KEYS, "id")
-        .agg(F.count("*").alias("row_count"))
-        .join(targets, ["column_name", "id"], "left")
+        used.join(targets, ["column_name", "id"], "left")
         .withColumn("dangles", F.expr("id IS NOT NULL AND found IS NULL"))
         .selectExpr(
             *_COLUMN_KEYS,
@@ -93,7 +88,8 @@ def late_row_profile(spark: SparkSession, source: Source) -> DataFrame:
     arrivals = stack(
         warehouse.table(table)
         .where(F.isnotnull(time))
-        .select(F.lit(table).alias("source_table"), business_day(warehouse, table).alias("day"), sync_day)
+        .select(business_day(warehouse, table).alias("day"), sync_day)
+        .withColumn("source_table", F.lit(table))
         for table, time in EVENT_TIMES.items()
     )
     delays = arrivals.groupBy(
@@ -136,6 +132,17 @@ def _value_counts(warehouse: Warehouse, table: str) -> DataFrame:
     )
 
 
+def _id_counts(warehouse: Warehouse, table: str, keys: list[str]) -> DataFrame:
+    """How often each id occurs in each of a table's reference columns, from a single scan."""
+    return (
+        warehouse.table(table)
+        .select(F.posexplode(F.array(*keys)).alias("position", "id"))
+        .groupBy("position", "id")
+        .agg(F.count("*").alias("row_count"))
+        .withColumns({"source_table": F.lit(table), "column_name": F.get(F.lit(keys), "position")})
+    )
+
+
 def _key_repeats(warehouse: Warehouse, table: str) -> DataFrame:
     key = NATURAL_KEYS[table]
     rows = warehouse.table(table).drop("synced_at").dropna(subset=key)

@@ -1,4 +1,4 @@
-"""Every query by name. A query takes a session and a source, and returns a DataFrame."""
+"""Every query and live table by name. A query maps a session and a source to a DataFrame."""
 
 from storekpi.analyses import (
     cancellations,
@@ -11,6 +11,7 @@ from storekpi.analyses import (
     stores,
 )
 from storekpi.audits import order_records, report_rules, tables
+from storekpi.drilldowns import availability, feedback, layout, platform, sales
 from storekpi.jobs import backfill, current_orders, exports, load, refresh, store_days
 from storekpi.models import demand, effects, orders, reviews, segments
 from storekpi.plans import calendar, monthly, servings, weekly
@@ -98,6 +99,62 @@ _QUERIES = (
     cancellation_alerts.stream_cancellation_alerts,
     menu_status.stream_menu_status,
     unbooked_orders.stream_unbooked_orders,
+    availability.counted_readings,
+    availability.scored_brand_readings,
+    availability.adjusted_readings,
+    availability.lost_menu_shares,
+    availability.merchant_mean_availability,
+    availability.readings_per_day,
+    availability.first_tracked_days,
+    platform.order_overview,
+    platform.completed_orders,
+    platform.plausibly_timed_orders,
+    platform.store_fault_cancellations,
+    platform.orders_with_store,
+    platform.unexcused_cancellations,
+    platform.orders_by_status,
+    platform.merchant_prep_times,
+    platform.store_prep_times,
+    platform.merchant_cancellations,
+    platform.orders_per_day,
+    platform.orders_per_hour,
+    platform.orders_per_past_day,
+    platform.orders_per_week_label,
+    sales.sales_orders,
+    sales.live_sales_orders,
+    sales.delivery_sales_orders,
+    sales.sales_wall_clocks,
+    sales.sales_times_of_day,
+    sales.ticket_instants,
+    sales.ticket_seconds,
+    sales.timed_tickets,
+    sales.tickets_per_speed_band,
+    sales.store_slow_tickets,
+    sales.order_servings,
+    sales.coded_brand_lines,
+    sales.transaction_lines,
+    sales.store_transactions,
+    feedback.valid_complaints,
+    feedback.complaints_with_store,
+    feedback.complaints_by_week,
+    feedback.store_complaint_rates,
+    layout.store_directory,
+    layout.weekly_store_grid,
+    layout.weekly_sheet_outline,
+    layout.weekly_store_transactions,
+    layout.weekly_row_volumes,
+    layout.sorted_prep_times,
+    layout.prep_time_sheet,
+)
+
+_LIVE_TABLES = (
+    prep_time.LivePrepTime,
+    complaint_rate.LiveComplaintRate,
+    slow_serving.LiveSlowServing,
+    cancellation_alerts.LiveCancellationAlerts,
+    menu_status.LiveMenuStatus,
+    unbooked_orders.LiveUnbookedOrders,
 )
 
 QUERIES = {query.__name__: query for query in _QUERIES}
+LIVE_TABLES = {kind.name: kind for kind in _LIVE_TABLES}

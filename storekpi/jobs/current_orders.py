@@ -64,7 +64,7 @@ class CurrentOrders:
     def _newer_than_stored(self, orders: DataFrame) -> DataFrame:
         version = F.struct(*_PRECEDENCE)
         offered = orders.groupBy("external_id").agg(F.max(version).alias("offered"))
-        stored = self._table.rows_for(offered).select("external_id", version.alias("stored"))
+        stored = self._table.rows_for(orders).select("external_id", version.alias("stored"))
         return (
             offered.join(stored, "external_id", "left")
             .where("stored IS NULL OR offered > stored")

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storekpi.functions.clock import month_start, on_local_days
+from storekpi.functions.clock import month_start
 from storekpi.functions.conditions import is_completed, is_delivery, is_store_fault
 from storekpi.operators.totals import add_up
 from storekpi.plans.populations import (
@@ -18,7 +18,7 @@ from storekpi.plans.populations import (
     complaint_rows,
     counted_availability,
     known,
-    merchant_availability_totals,
+    on_business_days,
     reported_order_totals,
     transaction_rows,
 )
@@ -81,12 +81,10 @@ def store_day_totals(warehouse: Warehouse, days: tuple[date, date] | None = None
     rules = warehouse.rules
 
     def dated(rows: DataFrame, table: str) -> DataFrame:
-        time = F.col(EVENT_TIMES[table])
-        rows = rows.where(time.isNotNull()).withColumn("local_day", business_day(warehouse, table))
-        if days is None:
-            return rows
-        is_date = table == "mar_items"
-        return rows.where(time.between(*days) if is_date else on_local_days(time, *days, rules.zone))
+        rows = rows.where(F.isnotnull(EVENT_TIMES[table]))
+        if days:
+            rows = rows.where(on_business_days(warehouse, table, *days))
+        return rows.withColumn("local_day", business_day(warehouse, table))
 
     orders = warehouse.table("platform_orders").where(is_completed() | is_store_fault(rules))
     order_totals = reported_order_totals(warehouse, dated(orders, "platform_orders"), "local_day")
@@ -102,12 +100,14 @@ def store_day_totals(warehouse: Warehouse, days: tuple[date, date] | None = None
         .distinct()
         .selectExpr(*_KEYS, "1 AS complaints")
     )
-    items = dated(counted_availability(warehouse), "mar_items")
-    availability = (
-        merchant_availability_totals(items, F.col("availability_percentage"), "local_day")
-        .join(warehouse.dimension("merchants"), "merchant_id")
-        .select(*_KEYS, "availability_count", "availability_sum")
+    items = dated(counted_availability(warehouse), "mar_items").selectExpr(
+        "merchant_id",
+        "local_day",
+        "int(availability_percentage IS NOT NULL) AS availability_count",
+        "availability_percentage AS availability_sum",
     )
+    owners = warehouse.dimension("merchants").select("merchant_id", "store_id")
+    availability = lookup(items, owners, "merchant_id").drop("merchant_id")
     totals = add_up(
         _KEYS, order_totals.drop("completed_rows"), transactions, complaints, availability
     )

@@ -44,7 +44,8 @@ def store_demand_forecast(
         .agg(F.count("*").alias("orders"))
     )
     daily = materialize(known(warehouse, daily, "stores"))
-    history = daily.withColumn("age", F.datediff(F.lit(last_known_day), "local_day")).where("age >= 0")
+    age = F.datediff(F.lit(last_known_day), "local_day")
+    history = daily.withColumn("age", age).where("age >= 0")
 
     by_weekday = ", ".join(f"sum(if(weekday(local_day) = {day}, orders, 0))" for day in range(7))
     week = F.expr(f"array({by_weekday})")

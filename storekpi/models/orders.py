@@ -1,19 +1,14 @@
 """Predictions for an order from what is known when it is placed.
 
-Both models are linear in the order's merchant, store, brand, channel and hour, with a ridge
-penalty that pulls rarely seen values towards the chain's average. An unseen merchant is thus
-scored by its store, brand and channel. Orders with the same features are merged before fitting,
-so the optimizer's passes cost merchants times hours, however many orders there are.
+Both models have a factor for the local hour, the store, the brand and the merchant, so an unseen
+merchant is scored by its store and brand. Orders are summed per merchant and hour before
+fitting, so only that first step grows with their number.
 """
 
 import math
-from collections.abc import Sequence
 from datetime import date
+from statistics import geometric_mean
 
-from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,29 +19,19 @@ from storekpi.functions.conditions import (
     is_delivery,
     is_store_fault,
 )
-from storekpi.models.fitting import (
-    DEFAULT_HOLDOUT_FROM,
-    MAX_ITERATIONS,
-    TOLERANCE,
-    positive_probability,
-    saved_copy,
-    with_prior,
-)
+from storekpi.models.factors import FactorModel
 from storekpi.operators.joins import lookup
-from storekpi.sources.folders import materialize
+from storekpi.rules import DEFAULT_HOLDOUT_FROM
+from storekpi.sources.folders import materialize, scratch_folder
 from storekpi.sources.warehouse import Source, Warehouse
 
-_ORDER = ["external_id", "merchant_id", "ordered_at"]
-_FEATURES = ["merchant_id", "store_id", "brand_id", "channel_id", "local_hour"]
+ORDER_FEATURES = ("local_hour", "store_id", "brand_id", "merchant_id")
 
-# Features are hashed into a space that follows the number of merchants up to this bound, which
-# limits the coefficients that each pass broadcasts to 32 MB.
-_MAX_FEATURES = 1 << 22
-_SLOTS_PER_MERCHANT = 32
+_ORDER = ["external_id", "merchant_id", "ordered_at"]
 
-# Ridge penalties, relative to the loss summed over all orders.
-_PREP_PENALTY = 10.0
-_RISK_PENALTY = 10.0
+# How many orders it takes to move a factor halfway. Cancellations are rare, so they take more.
+_PREP_PRIOR_ORDERS = 10
+_RISK_PRIOR_ORDERS = 200
 
 
 def prep_time_model(
@@ -67,16 +52,11 @@ def prep_time_model(
     keep = is_completed() & has_plausible_prep(rules)
     training, held_out = _split_examples(warehouse, keep, actual, holdout_from)
 
-    cells = training.groupBy("merchant_id", "local_hour").agg(
-        F.expr("avg(ln(actual_seconds)) AS label"), F.expr("double(count(*)) AS weight")
-    )
-    prior = [math.log(seconds) for seconds in rules.plausible_prep]
-    regression = LinearRegression(solver="l-bfgs")
-    model = _fit(regression, cells, merchants, prior, _PREP_PENALTY)
+    model = FactorModel(spark, model_folder or scratch_folder(spark, "model"), ORDER_FEATURES)
+    cells = _cells(training, F.ln("actual_seconds"), merchants)
+    model.fit(cells, _PREP_PRIOR_ORDERS, prior_mean=math.log(geometric_mean(rules.plausible_prep)))
 
-    scored = saved_copy(spark, model, model_folder).transform(
-        lookup(held_out, merchants, "merchant_id")
-    )
+    scored = model.predict(lookup(held_out, merchants, "merchant_id"))
     return scored.selectExpr(*_ORDER, "actual_seconds", "exp(prediction) AS predicted_seconds")
 
 
@@ -95,16 +75,12 @@ def cancellation_risk_model(
     outcome = (F.count_if(is_store_fault(warehouse.rules)) > 0).alias("was_cancelled")
     training, held_out = _split_examples(warehouse, F.lit(True), outcome, holdout_from)
 
-    label = F.col("was_cancelled").cast("double").alias("label")
-    cells = training.groupBy("merchant_id", "local_hour", label).agg(
-        F.expr("double(count(*)) AS weight")
-    )
-    model = _fit(LogisticRegression(), cells, merchants, [0.0, 1.0], _RISK_PENALTY)
+    model = FactorModel(spark, model_folder or scratch_folder(spark, "model"), ORDER_FEATURES)
+    cells = _cells(training, F.col("was_cancelled").cast("int"), merchants)
+    model.fit(cells, _RISK_PRIOR_ORDERS, prior_mean=0.5)
 
-    scored = saved_copy(spark, model, model_folder).transform(
-        lookup(held_out, merchants, "merchant_id")
-    )
-    return scored.select(*_ORDER, "was_cancelled", positive_probability().alias("risk"))
+    scored = model.predict(lookup(held_out, merchants, "merchant_id"))
+    return scored.selectExpr(*_ORDER, "was_cancelled", "least(prediction, 1D) AS risk")
 
 
 def _split_examples(
@@ -122,25 +98,9 @@ def _split_examples(
     return examples(is_earlier), examples(~is_earlier)
 
 
-def _fit(
-    learner: Estimator,
-    cells: DataFrame,
-    merchants: DataFrame,
-    prior: Sequence[float],
-    penalty: float,
-) -> PipelineModel:
-    """Fit a linear learner on cells that have `merchant_id`, `local_hour`, `label` and `weight`."""
-    examples = materialize(with_prior(cells.join(merchants, "merchant_id"), prior))
-    weight, seen = examples.agg(F.sum("weight"), F.approx_count_distinct("merchant_id")).first()
-    slots = min(1 << (_SLOTS_PER_MERCHANT * (seen + 100)).bit_length(), _MAX_FEATURES)
-    hasher = FeatureHasher(
-        inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="features", numFeatures=slots
-    )
-    learner.setParams(
-        weightCol="weight",
-        regParam=penalty / weight,
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
+def _cells(examples: DataFrame, target: Column, merchants: DataFrame) -> DataFrame:
+    return materialize(
+        examples.groupBy("merchant_id", "local_hour")
+        .agg(F.count("*").alias("examples"), F.sum(target).alias("total"))
+        .join(merchants, "merchant_id")
     )
-    return Pipeline(stages=[hasher, learner]).fit(examples)

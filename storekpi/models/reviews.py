@@ -5,29 +5,24 @@ Reviews that nobody has judged are missing from the complaint rate; this estimat
 
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storekpi.functions.clock import start_of_day
-from storekpi.models.fitting import (
-    DEFAULT_HOLDOUT_FROM,
-    MAX_ITERATIONS,
-    TOLERANCE,
-    positive_probability,
-    saved_copy,
-    with_prior,
-)
-from storekpi.sources.folders import materialize
+from storekpi.rules import DEFAULT_HOLDOUT_FROM
+from storekpi.sources.folders import materialize, scratch_folder
+from storekpi.sources.literals import literal_table
 from storekpi.sources.warehouse import Source, Warehouse
 
 # Terms are hashed, so the model's size does not depend on the vocabulary.
-_HASHED_TERMS = 1 << 16
+_HASHED_TERMS = 1 << 15
 
 # The ridge penalty, relative to the loss summed over all reviews.
 _PENALTY = 3.0
+_MAX_ITERATIONS = 20
 
 # A run of letters or digits in any script, or a single symbol such as an emoji.
 _WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
@@ -49,27 +44,16 @@ def complaint_validity_model(
     is_example = (F.isnotnull("verdict") & is_earlier).eqNullSafe(True)
     reviews = materialize(warning_reviews(warehouse))
 
-    judged = reviews.where(is_example).selectExpr("terms", "double(verdict) AS label", "1D AS weight")
-    examples = with_prior(judged, [0.0, 1.0]).withColumn("terms", F.expr("ifnull(terms, array())"))
-    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS)
-    regression = LogisticRegression(
-        weightCol="weight",
-        regParam=_PENALTY / examples.count(),
-        standardization=False,
-        maxIter=MAX_ITERATIONS,
-        tol=TOLERANCE,
-    )
-    model = Pipeline(stages=[hasher, regression]).fit(examples)
-
-    scored = saved_copy(spark, model, model_folder).transform(reviews.where(~is_example))
-    return scored.select("review_id", "verdict", positive_probability().alias("valid_probability"))
+    model_folder = model_folder or f"{scratch_folder(spark, 'model')}/validity"
+    _fit(reviews.where(is_example)).save(model_folder)
+    return score_reviews(reviews.where(~is_example), model_folder)
 
 
 def warning_reviews(warehouse: Warehouse) -> DataFrame:
-    """One row per warning review: its `verdict`, when it was `first_at` written, and its `terms`.
+    """One row per warning review: its `verdict`, its earliest time `first_at`, and its `terms`.
 
-    The verdict is true if any version was accepted. The terms, which a saved model scores, are
-    the distinct words of the latest version's whole text, and its rating.
+    The verdict is true if any version was accepted. The terms are the distinct words of the
+    latest version's whole text, and its rating.
     """
     words = F.regexp_extract_all(F.expr("lower(ifnull(latest.review_text, ''))"), F.lit(_WORD), 0)
     rating = F.expr("array(concat_ws(' ', 'rated', string(latest.rating), 'stars'))")
@@ -85,3 +69,26 @@ def warning_reviews(warehouse: Warehouse) -> DataFrame:
         .withColumn("terms", F.array_union(words, rating))
         .drop("latest")
     )
+
+
+def score_reviews(reviews: DataFrame, model_folder: str) -> DataFrame:
+    """Score rows of `warning_reviews` with a saved model."""
+    scored = LogisticRegressionModel.load(model_folder).transform(_with_features(reviews))
+    probability = vector_to_array("probability")[1]
+    return scored.select("review_id", "verdict", probability.alias("valid_probability"))
+
+
+def _fit(judged: DataFrame) -> LogisticRegressionModel:
+    # A wordless example of each verdict keeps the fit well defined if the real ones lack either.
+    blanks = [([], 0.0), ([], 1.0)]
+    prior = literal_table(judged.sparkSession, blanks, "terms array<string>, label double")
+    examples = judged.selectExpr("terms", "double(verdict) AS label").union(prior.coalesce(1))
+    regression = LogisticRegression(
+        regParam=_PENALTY / examples.count(), standardization=False, maxIter=_MAX_ITERATIONS
+    )
+    return regression.fit(_with_features(examples))
+
+
+def _with_features(reviews: DataFrame) -> DataFrame:
+    hasher = HashingTF(inputCol="terms", outputCol="features", numFeatures=_HASHED_TERMS)
+    return hasher.transform(reviews)

@@ -36,10 +36,15 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner")
     return _join_salted([facts, dimension], [F.lit(1) if salts is None else salts, None], key, how)
 
 
-def join_facts(frames: Sequence[DataFrame], key: str) -> DataFrame:
-    """Inner-join fact tables on a key that may be hot in any of them, in one shuffle each."""
+def join_facts(
+    frames: Sequence[DataFrame], key: str, raw: Sequence[DataFrame] | None = None
+) -> DataFrame:
+    """Inner-join fact tables on a key that may be hot in any of them, in one shuffle each.
+
+    If the frames are aggregates, `raw` gives the rows behind each, where hot keys show at once.
+    """
     spark = frames[0].sparkSession
-    salts = map_concurrently(spark, lambda frame: _salt_counts(frame, key), frames)
+    salts = map_concurrently(spark, lambda frame: _salt_counts(frame, key), raw or frames)
     return _join_salted(frames, salts, key, "inner")
 
 

@@ -19,7 +19,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storekpi.functions.clock import local_day, on_local_days
-from storekpi.sources.literals import literal_table
+from storekpi.operators.totals import add_up
+from storekpi.sources.literals import literal_column, literal_table
 
 SPAN = ("first_period", "last_period")
 
@@ -52,9 +53,6 @@ class Periods:
             raise ValueError(f"A report can have at most {MAX_PERIODS} periods.")
         return cls(frame.sparkSession, frame.columns[0], [Period(*row) for row in rows])
 
-    def __len__(self) -> int:
-        return len(self._periods)
-
     def __iter__(self) -> Iterator[Period]:
         return iter(self._periods)
 
@@ -73,10 +71,16 @@ class Periods:
             facts = facts.where(inside)
         return facts.join(self._spans, day == F.col("_day")).drop("_day")
 
+    def place_everywhere(self, rows: DataFrame) -> DataFrame:
+        """Give rows without a date the whole span of every run, so they count in all periods."""
+        spans = [dict(zip(SPAN, (run[0], run[-1]))) for run in self._runs()]
+        span_type = "array<struct<first_period: int, last_period: int>>"
+        return rows.select("*", F.inline(literal_column(spans, span_type)))
+
     def repeat(self, rows: DataFrame) -> DataFrame:
-        """Every row once for each period."""
-        numbers = F.sequence(F.lit(0), F.lit(len(self) - 1)) if self else F.expr("array()")
-        return rows.withColumn("period", F.explode(numbers.cast("array<int>")))
+        """Every row once for each `period`."""
+        numbers = literal_column(list(range(len(self._periods))), "array<int>")
+        return rows.withColumn("period", F.explode(numbers))
 
     def describe(self, rows: DataFrame) -> DataFrame:
         """Replace the period's number with its label, `from_date` and `until_date`."""
@@ -91,18 +95,21 @@ class Periods:
     @cached_property
     def _spans(self) -> DataFrame:
         rows = []
-        for day, members in groupby(enumerate(self._periods), lambda pair: pair[1].from_date):
-            run = list(members)
-            last_number, _ = run[-1]
-            for number, period in run:
-                while day <= period.until_date:
-                    rows.append((day, number, last_number))
+        for run in self._runs():
+            day = self._periods[run[0]].from_date
+            for number in run:
+                while day <= self._periods[number].until_date:
+                    rows.append((day, number, run[-1]))
                     day += timedelta(days=1)
             if len(rows) > MAX_PERIOD_DAYS:
                 raise ValueError(f"Periods can cover at most {MAX_PERIOD_DAYS} days in all.")
         schema = "_day date, first_period int, last_period int"
         return F.broadcast(literal_table(self._spark, rows, schema))
 
+    def _runs(self) -> list[list[int]]:
+        numbers = range(len(self._periods))
+        return [list(run) for _, run in groupby(numbers, lambda n: self._periods[n].from_date)]
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """Replace each row's span with one row per `period` in it."""
@@ -114,22 +121,27 @@ def first_period_where(condition: Column) -> Column:
     return F.min(F.when(condition, F.col("first_period")))
 
 
-def spread_marks(items: DataFrame, keys: Sequence[str], marks: Sequence[str]) -> DataFrame:
-    """Spread items over their span. Each mark, a period number, becomes 1 from that period on."""
-    flags = [f"int(period >= {mark}) AS {mark}" for mark in marks]
-    return spread(items).selectExpr(*keys, "period", *flags)
+def totals_per_period(keys: Sequence[str], *placed: DataFrame) -> DataFrame:
+    """Add up frames of keys, span and measures into one row per keys and `period`."""
+    return add_up([*keys, "period"], spread(add_up([*keys, *SPAN], *placed)))
+
+
+def count_from(items: DataFrame, keys: Sequence[str], marks: Sequence[str]) -> DataFrame:
+    """Turn each mark, the first period in which an item counts or null, into a 1 with that span."""
+    periods = f"array({', '.join(marks)})"
+    starts = f"explode(sequence(array_min({periods}), array_max({periods}))) AS first_period"
+    flags = [f"int({mark} = first_period) AS {mark}" for mark in marks]
+    return items.selectExpr(*keys, *marks, starts, "last_period").selectExpr(*keys, *SPAN, *flags)
 
 
-def distinct_per_period(
+def count_distinct_items(
     placed: DataFrame, keys: Sequence[str], item: str, **conditions: Column
 ) -> DataFrame:
-    """Rows that add up, per keys and period, to the distinct items meeting each condition.
+    """Rows whose `totals_per_period` are the distinct items that meet each condition.
 
     An item counts from the first period of a run in which it appears. So each item is shuffled
     once per run, however many periods and conditions there are, and a busy key is split by item.
     """
     firsts = [first_period_where(condition).alias(name) for name, condition in conditions.items()]
-    items = placed.groupBy(*keys, item, "last_period").agg(
-        F.min("first_period").alias("first_period"), *firsts
-    )
-    return spread_marks(items, keys, list(conditions))
+    items = placed.groupBy(*keys, item, "last_period").agg(*firsts)
+    return count_from(items, keys, list(conditions))

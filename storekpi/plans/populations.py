@@ -4,11 +4,13 @@ Stores and merchants grow with the business, so they are never broadcast uncheck
 either summed per key before they meet them, which leaves no hot key, or joined with `lookup`.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from storekpi.functions.clock import local_day
+from storekpi.functions.clock import local_day, on_local_days
 from storekpi.functions.conditions import (
     is_complaint,
     is_completed,
@@ -32,6 +34,14 @@ def business_day(warehouse: Warehouse, table: str) -> Column:
     return local_day(time, warehouse.rules.zone)
 
 
+def on_business_days(warehouse: Warehouse, table: str, first: date, last: date) -> Column:
+    """Whether a fact's `business_day` is from `first` to `last`, in a form that a scan can use."""
+    time = EVENT_TIMES[table]
+    if SCHEMAS[table][time].dataType == DateType():
+        return F.col(time).between(first, last)
+    return on_local_days(F.col(time), first, last, warehouse.rules.zone)
+
+
 def known_facts(warehouse: Warehouse, facts: DataFrame, *dimensions: str) -> DataFrame:
     """The fact rows whose references to all the given dimensions lead to a row."""
     for name in dimensions:
@@ -135,10 +145,9 @@ def with_reason(warehouse: Warehouse, items: DataFrame) -> DataFrame:
     `reason_counts` is null if there is no such reason. A row `is_counted` if its reason is the
     store's fault or it names none; other rows are left out of the KPI altogether.
     """
+    counts = F.col("text").isin(*warehouse.rules.counted_reasons).eqNullSafe(True)
     reasons = warehouse.dimension("mar_reasons").select(
-        "mar_reason_id",
-        F.col("text").alias("reason_text"),
-        F.col("text").isin(*warehouse.rules.counted_reasons).eqNullSafe(True).alias("reason_counts"),
+        "mar_reason_id", F.col("text").alias("reason_text"), counts.alias("reason_counts")
     )
     return lookup(items, reasons, "mar_reason_id", "left").withColumn(
         "is_counted", F.expr("mar_reason_id IS NULL OR reason_counts IS TRUE")
@@ -151,17 +160,6 @@ def counted_availability(warehouse: Warehouse) -> DataFrame:
     return with_reason(warehouse, items).where("is_counted")
 
 
-def merchant_availability_totals(
-    items: DataFrame, availability: Column, *by: Column | str
-) -> DataFrame:
-    """Per merchant and `by`: the number of rows, and the count and sum of `availability`."""
-    return items.groupBy("merchant_id", *by).agg(
-        F.count("*").alias("availability_rows"),
-        F.count(availability).alias("availability_count"),
-        F.sum(availability).alias("availability_sum"),
-    )
-
-
 def merchant_order_totals(warehouse: Warehouse, orders: DataFrame, *by: Column | str) -> DataFrame:
     """Per merchant and `by`: rows, completed rows, their preparation times, store-fault rows."""
     completed = is_completed()

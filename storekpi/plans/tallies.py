@@ -21,16 +21,14 @@ from storekpi.operators.joins import lookup
 from storekpi.operators.periods import (
     SPAN,
     Periods,
-    distinct_per_period,
+    count_distinct_items,
+    count_from,
     first_period_where,
-    spread,
-    spread_marks,
+    totals_per_period,
 )
-from storekpi.operators.totals import add_up
 from storekpi.plans.populations import (
     complaint_rows,
     counted_availability,
-    merchant_availability_totals,
     reported_order_totals,
     scored_merchants,
     transaction_rows,
@@ -44,7 +42,7 @@ class Tallies:
     """Counts facts per `pool` and `period`, where a pool is the stores that are reported as one.
 
     Each method returns partial rows with measures of its own. `combine` adds any number of them
-    up in a single shuffle, so a report needs no join between its KPIs.
+    up together, so a report needs no join between its KPIs.
     """
 
     warehouse: Warehouse
@@ -92,7 +90,7 @@ class Tallies:
         if keep is None:
             keep = is_completed() | is_store_fault(self.warehouse.rules)
         orders = self._place(self.warehouse.table("platform_orders").where(keep), "ordered_at")
-        totals = (
+        return (
             reported_order_totals(self.warehouse, orders, *SPAN)
             .join(self.stores, "store_id")
             .selectExpr(
@@ -101,13 +99,12 @@ class Tallies:
                 "if(has_alias, 0, cancellations) AS unaliased_cancellations",
             )
         )
-        return spread(totals)
 
     def transactions(self) -> DataFrame:
         """Distinct order codes: `transactions` on delivery, `transactions_wide` with the app."""
         rows = self._place(transaction_rows(self.warehouse), "ordered_at")
         delivered = is_delivery(self.warehouse.rules)
-        return distinct_per_period(
+        return count_distinct_items(
             lookup(rows, self.stores, "store_id"),
             ["pool"],
             "external_id",
@@ -119,7 +116,7 @@ class Tallies:
     def complaints(self) -> DataFrame:
         """Distinct valid `complaints`. Those about unknown stores fall in the null pool."""
         rows = self._place(complaint_rows(self.warehouse), "reviewed_at")
-        return distinct_per_period(
+        return count_distinct_items(
             lookup(rows, self.stores, "store_id", "left"),
             ["pool"],
             "review_id",
@@ -136,7 +133,6 @@ class Tallies:
             lookup(sales, self.stores, "store_id")
             .groupBy("pool", "external_id", "last_period")
             .agg(
-                F.min("first_period").alias("first_period"),
                 first_period_where(seconds.isNotNull()).alias("timed"),
                 first_period_where(seconds.isNull()).alias("untimed"),
                 first_period_where(seconds > self.warehouse.rules.slow_above).alias("slow"),
@@ -145,26 +141,31 @@ class Tallies:
             .where("brand_rows > 0 AND platform_rows > 0")
             .selectExpr(
                 "pool",
-                *SPAN,
+                "last_period",
                 "least(timed, if(platform_kept > 0, untimed, NULL)) AS served_orders",
                 "least(slow, if(platform_slow > 0, untimed, NULL)) AS slow_orders",
             )
         )
-        return spread_marks(orders, ["pool"], ["served_orders", "slow_orders"])
+        return count_from(orders, ["pool"], ["served_orders", "slow_orders"])
 
     def all_time(self, per_store: DataFrame) -> DataFrame:
         """Totals per `store_id` that have no date, pooled and counted in every period."""
         pooled = per_store.join(self.stores, "store_id", "left").drop("store_id", "has_alias")
-        return self.periods.repeat(pooled)
+        return self.periods.place_everywhere(pooled)
 
     def _availability(self, value: Column, merchants: DataFrame) -> DataFrame:
         items = self.periods.place(counted_availability(self.warehouse), "date")
-        totals = (
-            merchant_availability_totals(items, value, *SPAN)
+        return (
+            items.groupBy("merchant_id", *SPAN)
+            .agg(
+                F.count("*").alias("availability_rows"),
+                F.count(value).alias("availability_count"),
+                F.sum(value).alias("availability_sum"),
+            )
             .join(merchants.select("merchant_id", "store_id"), "merchant_id")
             .join(self.stores, "store_id")
+            .drop("merchant_id", "store_id", "has_alias")
         )
-        return spread(totals.drop("merchant_id", "store_id", "has_alias"))
 
     def _place(self, facts: DataFrame, instant: str) -> DataFrame:
         return self.periods.place(facts, instant, self.warehouse.rules.zone)
@@ -172,7 +173,7 @@ class Tallies:
 
 def combine(*tallies: DataFrame) -> DataFrame:
     """One row per pool and period with the measures of all the tallies, 0 where absent."""
-    return add_up(["pool", "period"], *tallies)
+    return totals_per_period(["pool"], *tallies)
 
 
 def reported_unavailability() -> Column:

@@ -1,12 +1,19 @@
 """Business rules: which rows count towards a KPI, and where the thresholds lie."""
 
+from __future__ import annotations
+
+import tomllib
 from dataclasses import dataclass
 from datetime import date
+from pathlib import Path
 
 # The reporting year and cut-off of the ad hoc queries. Scheduled jobs pass their own.
 DEFAULT_YEAR = 2025
 DEFAULT_AS_OF = date(2025, 12, 31)
 
+# The first local day that the predictive models hold out from training, unless told otherwise.
+DEFAULT_HOLDOUT_FROM = date(2025, 10, 1)
+
 # Order statuses.
 COMPLETED = "completed"
 CANCELLED = "cancelled"
@@ -80,5 +87,15 @@ class Rules:
     # Preparation times in seconds, both ends included, that are believable enough to learn from.
     plausible_prep: tuple[int, int] = (21, 3600)
 
+    @classmethod
+    def from_toml(cls, file: str | Path) -> Rules:
+        """The default rules, with those changed that a TOML file sets under the same names."""
+        settings = tomllib.loads(Path(file).read_text(encoding="utf-8"))
+        return cls(**{name: _frozen(value) for name, value in settings.items()})
+
+
+def _frozen(value):
+    return tuple(map(_frozen, value)) if isinstance(value, list) else value
+
 
 DEFAULT_RULES = Rules()

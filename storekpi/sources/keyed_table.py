@@ -2,13 +2,14 @@
 
 import uuid
 from collections.abc import Sequence
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from storekpi.operators.joins import fits_broadcast
+from storekpi.operators.totals import stack
 from storekpi.sources.folders import find, touch
 from storekpi.sources.literals import literal_table
 
@@ -55,12 +56,17 @@ class KeyedTable:
         live = self._live_commits()
         if not live:
             return literal_table(self._spark, [], self._schema)
-        snapshot, *changes = [self._scan(commit) for commit in live]
-        return self._overlay(snapshot, self._newest(changes)) if changes else snapshot
+        return self._latest_of([self._scan(commit) for commit in live])
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose keys occur in `wanted`."""
-        return self.read().join(wanted.select(*self._keys), self._keys, "left_semi")
+        """The current rows of at least the keys in `wanted`, to be joined to it.
+
+        Where the keys are few enough to broadcast, all other rows are dropped in the scan.
+        """
+        keys = wanted.select(*self._keys)
+        if not fits_broadcast(keys):
+            return self.read()
+        return self.read().join(F.broadcast(keys), self._keys, "left_semi")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace `rows`, which hold each key once.
@@ -76,7 +82,7 @@ class KeyedTable:
         rows = rows.to(self._schema)
         kind = _CHANGES if 0 < len(live) <= self._max_changes else _SNAPSHOT
         if live and kind == _SNAPSHOT:
-            rows = self._overlay(self.read(), rows).hint("rebalance")
+            rows = self._latest_of([*map(self._scan, live), rows]).hint("rebalance")
         folder = f"{self._folder}/{version:010d}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(folder)
         touch(self._spark, f"{folder}/{_MARKER}")
@@ -102,18 +108,21 @@ class KeyedTable:
     def _scan(self, commit: _Commit) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(commit.folder)
 
-    def _newest(self, changes: list[DataFrame]) -> DataFrame:
-        """Each key's row from the last of `changes` that has one."""
-        if len(changes) == 1:
-            return changes[0]
-        numbered = [rows.withColumn("_commit", F.lit(n)) for n, rows in enumerate(changes)]
-        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_commit"))
+    def _latest_of(self, layers: list[DataFrame]) -> DataFrame:
+        """Each key's row from the last layer with one. If changes are few, only they shuffle."""
+        base, *changes = layers
+        if changes and fits_broadcast(changed := stack(changes).select(*self._keys)):
+            unchanged = base.join(F.broadcast(changed), self._keys, "left_anti")
+            return self._resolve(changes).unionByName(unchanged)
+        return self._resolve(layers)
+
+    def _resolve(self, layers: list[DataFrame]) -> DataFrame:
+        if len(layers) == 1:
+            return layers[0]
+        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_layer"))
         return (
-            reduce(DataFrame.unionByName, numbered)
+            stack(rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers))
             .withColumn("_age", F.row_number().over(newest_first))
             .where("_age = 1")
-            .drop("_commit", "_age")
+            .drop("_layer", "_age")
         )
-
-    def _overlay(self, older: DataFrame, newer: DataFrame) -> DataFrame:
-        return newer.unionByName(older.join(newer.select(*self._keys), self._keys, "left_anti"))

@@ -9,10 +9,10 @@ from datetime import UTC, datetime
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storekpi.concurrency import map_concurrently
-from storekpi.operators.totals import add_up
 from storekpi.sources.folders import scratch_folder
 from storekpi.sources.keyed_table import KeyedTable
 from storekpi.sources.warehouse import Warehouse, stream_parquet, table_path
@@ -22,12 +22,14 @@ DEFAULT_RESTARTS = (datetime(2025, 7, 1, tzinfo=UTC),)
 # A backlog is worked off in batches of at most this much input per table.
 DEFAULT_BATCH_BYTES = 64 << 30
 
-# State is kept on disk rather than on the heap, and a batch checkpoints only what it changed.
+# State is kept on disk rather than on the heap, a batch checkpoints only what it changed, and a
+# write is not preceded by a read just to count the state's rows.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -68,7 +70,9 @@ class LiveTable(ABC):
     ) -> StreamingQuery:
         """Resume from the saved progress and run at an interval, or else until caught up."""
         spark = self.warehouse.spark
-        streams = {name: stream_parquet(spark, self.inbox, name, batch_bytes) for name in self.inputs}
+        streams = {
+            name: stream_parquet(spark, self.inbox, name, batch_bytes) for name in self.inputs
+        }
         writer = (
             self.stream(self.warehouse.with_tables(**streams))
             .writeStream.outputMode("update")
@@ -85,9 +89,11 @@ class LiveTable(ABC):
 
     def add_to_table(self, increments: DataFrame, batch_id: int) -> None:
         """Upsert the stored measures plus `increments`, for tables whose measures are counts."""
-        with cached(increments):
-            totals = add_up(self.keys, increments, self.table.rows_for(increments))
-            self.table.upsert(totals, batch_id)
+        measures = [name for name in increments.columns if name not in self.keys]
+        totals = [f"{name} + ifnull(stored.{name}, 0) AS {name}" for name in measures]
+        stored = self.table.read().select(*self.keys, F.struct(*measures).alias("stored"))
+        changes = increments.join(stored, list(self.keys), "left").selectExpr(*self.keys, *totals)
+        self.table.upsert(changes, batch_id)
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > self.table.version():
