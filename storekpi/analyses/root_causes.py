@@ -63,7 +63,7 @@ def kpi_drop_root_causes(
         _slices(contributions, max_conditions)
         .join(drops, _DROP)
         .withColumn("explained_share", F.expr("contribution / (value - previous_value)"))
-        .withColumn("z_score", F.expr("try_divide(contribution, sqrt(greatest(variance, 0)))"))
+        .withColumn("z_score", _z_score())
         .where((F.col("explained_share") >= min_share) & (F.col("z_score") >= min_z_score))
         .withColumn("conditions", F.array_compact(F.array(*conditions)))
     )
@@ -192,13 +192,16 @@ def _drops(warehouse: Warehouse, cells: DataFrame, min_worsening: float) -> Data
     """At most one row per KPI and calendar month: those that are worse than the month before."""
     months = warehouse.table("reference_dates").selectExpr("first_day_of_month AS month_start")
     by_month = Window.partitionBy("kpi").orderBy("month_start")
-    previous = ("month_start", "value", "total")
+    previous = ("month_start", "value", "total", "unit_variance")
     return (
         cells.groupBy(*_DROP)
         .agg(
             F.expr("try_divide(sum(numerator), sum(denominator)) AS value"),
             F.expr("sum(denominator) AS total"),
+            F.expr("try_divide(sum(squares), sum(denominator)) AS squares"),
+            F.expr("try_divide(sum(products), sum(denominator)) AS products"),
         )
+        .withColumn("unit_variance", F.expr("squares - 2 * value * products + value * value"))
         .join(months, "month_start", "left_semi")
         .withColumns({f"previous_{name}": F.lag(name).over(by_month) for name in previous})
         .where("previous_month_start = add_months(month_start, -1)")
@@ -211,8 +214,9 @@ def _contributions(cells: DataFrame, drops: DataFrame) -> DataFrame:
     scales = drops.selectExpr(
         *_DROP,
         "previous_value AS r",
-        "stack(2, month_start, 1 / total, previous_month_start, -1 / previous_total)"
-        " AS (cell_month, scale)",
+        """stack(2, month_start, 1 / total, unit_variance,
+                    previous_month_start, -1 / previous_total, previous_unit_variance)
+           AS (cell_month, scale, unit_variance)""",
     )
     return (
         cells.withColumnRenamed("month_start", "cell_month")
@@ -222,6 +226,7 @@ def _contributions(cells: DataFrame, drops: DataFrame) -> DataFrame:
             *DIMENSIONS,
             "scale * (numerator - r * denominator) AS contribution",
             "scale * scale * (squares - 2 * r * products + r * r * denominator) AS variance",
+            "scale * scale * unit_variance * denominator AS usual_variance",
         )
     )
 
@@ -267,11 +272,22 @@ def _slices(contributions: DataFrame, max_conditions: int) -> DataFrame:
             *[f"if(choice & {bit} > 0, {name}, NULL) AS {name}" for name, bit in bits.items()],
             "contribution",
             "variance",
+            "usual_variance",
         )
     )
     return add_up([*_DROP, *DIMENSIONS], members)
 
 
+def _z_score() -> Column:
+    """A slice's contribution over its standard error.
+
+    The slice's own variance keeps a few freak rows from scoring high. The variance that is usual
+    for its size marks down one that is wider than the cause. A cancellation reason has no size.
+    """
+    variance = "if(usual_variance > 0, (variance + usual_variance) / 2, variance)"
+    return F.expr(f"try_divide(contribution, sqrt(greatest({variance}, 0)))")
+
+
 def _best_unrelated(candidates: DataFrame, causes: int) -> DataFrame:
     """Per drop, repeatedly take the best slice and rule out all that share a condition with it."""
     score = F.round(F.col("z_score") / F.pow(_COST_PER_CONDITION, F.size("conditions")), 6)

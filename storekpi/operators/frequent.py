@@ -31,6 +31,8 @@ def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(`{column}`, {counters}) AS sketch"),
             F.expr("count(*) AS total_rows"),
         )
+        # Merging fails on an empty partition unless the aggregate has a grouping key.
+        .groupBy(F.lit("all"))
         .agg(
             F.expr(f"approx_top_k_estimate({merged}, {most_reported}) AS top"),
             F.expr("sum(total_rows) AS total_rows"),

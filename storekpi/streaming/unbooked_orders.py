@@ -58,11 +58,12 @@ class LiveUnbookedOrders(LiveTable):
             )
             touched = batch.dropna(subset=["external_id", "first_seen_at"]).select(*_CASE)
             watched = self.table.read().where("status <> 'booked'")
+            due = watched.where((F.col("status") == "waiting") & (status == "overdue"))
             changes = stack(
                 [
                     touched.where(status != "booked"),
                     touched.where(status == "booked").join(watched, "external_id", "left_semi"),
-                    watched.where(status != F.col("status")).join(touched, "external_id", "anti"),
+                    due.join(touched, "external_id", "left_anti"),
                 ]
             )
             self.table.upsert(changes.withColumn("status", status), batch_id)
