@@ -61,12 +61,11 @@ class KeyedTable:
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows of at least the keys in `wanted`, to be joined to it.
 
-        Where the keys are few enough to broadcast, all other rows are dropped in the scan.
+        Where `wanted` is small enough to broadcast, all other rows are dropped in the scan.
         """
-        keys = wanted.select(*self._keys)
-        if not fits_broadcast(keys):
+        if not fits_broadcast(wanted):
             return self.read()
-        return self.read().join(F.broadcast(keys), self._keys, "left_semi")
+        return self.read().join(F.broadcast(wanted), self._keys, "left_semi")
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace `rows`, which hold each key once.
@@ -111,7 +110,7 @@ class KeyedTable:
     def _latest_of(self, layers: list[DataFrame]) -> DataFrame:
         """Each key's row from the last layer with one. If changes are few, only they shuffle."""
         base, *changes = layers
-        if changes and fits_broadcast(changed := stack(changes).select(*self._keys)):
+        if changes and fits_broadcast(changed := stack(changes)):
             unchanged = base.join(F.broadcast(changed), self._keys, "left_anti")
             return self._resolve(changes).unionByName(unchanged)
         return self._resolve(layers)

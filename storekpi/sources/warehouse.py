@@ -105,7 +105,7 @@ def table_path(folder: str | PathLike, table: str) -> str:
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read Parquet data with the declared schema of `table`, after checking it against that."""
     check_schema(table, spark.read.parquet(path).schema)
-    return spark.read.schema(SCHEMAS[table]).parquet(path).select(*SCHEMAS[table].names)
+    return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
 def stream_parquet(spark: SparkSession, folder: str, table: str, batch_bytes: int) -> DataFrame:

@@ -74,9 +74,9 @@ class LiveSlowServing(LiveTable):
         self._ledger.record(sightings, F.col("first_at"), batch_id)
 
         evidence = self._ledger.around(batch_id)
-        codes = self._ledger.of_batch(batch_id).select("external_id")
-        if fits_broadcast(codes):
-            evidence = evidence.join(F.broadcast(codes), "external_id", "left_semi")
+        fresh = self._ledger.of_batch(batch_id)
+        if fits_broadcast(fresh):
+            evidence = evidence.join(F.broadcast(fresh), "external_id", "left_semi")
         # An order is added in the first batch after which it has a match, and likewise a slow one.
         increments = (
             _matches(evidence)
