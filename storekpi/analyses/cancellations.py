@@ -13,6 +13,7 @@ from storekpi.functions.conditions import (
 )
 from storekpi.operators.joins import lookup
 from storekpi.plans.populations import merchants_of_known
+from storekpi.sources.folders import materialize
 from storekpi.sources.warehouse import Source, Warehouse
 
 
@@ -83,8 +84,9 @@ def cancellation_bursts(
     merchants = merchants_of_known(warehouse, "stores").select("merchant_id", "store_id")
     orders = lookup(rows, merchants, "merchant_id")
     cancelled, code = is_cancelled(), F.col("external_id")
+    episodes = materialize(_episode_slots(orders.where(cancelled), gap, min_orders))
     return (
-        orders.join(_episode_slots(orders.where(cancelled), gap, min_orders), ["store_id", "slot"])
+        lookup(orders, episodes, ["store_id", "slot"])
         .where("ordered_at BETWEEN started_at AND ended_at")
         .groupBy("store_id", "started_at", "ended_at")
         .agg(

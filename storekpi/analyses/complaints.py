@@ -8,10 +8,10 @@ from storekpi.operators.running import running_totals
 from storekpi.operators.totals import stack
 from storekpi.plans.calendar import calendar_days
 from storekpi.plans.populations import (
+    at_known_stores,
     complaint_rate_events,
     complaint_rows,
     known,
-    known_facts,
     timed_sales,
 )
 from storekpi.sources.warehouse import Source, Warehouse
@@ -73,7 +73,7 @@ def complaint_service_context(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("slow_at", F.expr("if(slow > 0, at, NULL)"))
     )
     readings = (
-        known_facts(warehouse, complaint_rows(warehouse).where("reviewed_at IS NOT NULL"), "stores")
+        at_known_stores(warehouse, complaint_rows(warehouse).where("reviewed_at IS NOT NULL"))
         .groupBy("review_id", "store_id")
         .agg(F.min("reviewed_at").alias("end"))
         .withColumn("before", shifted("end", -DAY) - F.expr("INTERVAL 1 MICROSECOND"))

@@ -18,9 +18,9 @@ from storekpi.functions.measures import unavailability
 from storekpi.operators.joins import lookup
 from storekpi.operators.totals import add_up, stack
 from storekpi.plans.populations import (
+    at_known_stores,
     complaint_rate_events,
     counted_availability,
-    known_facts,
     merchants_of_known,
     transaction_rows,
 )
@@ -55,7 +55,7 @@ def kpi_drop_root_causes(
     month share no condition. Many slices are tried, so scores below about 4 may be chance.
     """
     warehouse = Warehouse.of(spark, source).require(WEEKLY_TABLES)
-    cells = materialize(_kpi_cells(warehouse))
+    cells = at_known_stores(warehouse, materialize(_kpi_cells(warehouse)))
     drops = F.broadcast(materialize(_drops(warehouse, cells, min_worsening)))
     conditions = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in DIMENSIONS]
     contributions = _merge_minor_values(_contributions(cells, drops), drops, min_share)
@@ -81,7 +81,7 @@ def kpi_drop_root_causes(
 
 
 def _kpi_cells(warehouse: Warehouse) -> DataFrame:
-    """The sums of all five KPIs per month and finest slice, at existing stores."""
+    """The sums of all five KPIs per month and finest slice."""
     events = [
         _unavailability_events(warehouse),
         _preparation_events(warehouse),
@@ -89,8 +89,7 @@ def _kpi_cells(warehouse: Warehouse) -> DataFrame:
         _complaint_events(warehouse),
         _serving_events(warehouse),
     ]
-    cells = add_up([*_DROP, *DIMENSIONS], *events)
-    return known_facts(warehouse, cells.where("month_start IS NOT NULL"), "stores")
+    return add_up([*_DROP, *DIMENSIONS], *events).where("month_start IS NOT NULL")
 
 
 def _events(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from storekpi.functions.conditions import is_completed, is_delivery, is_live
 from storekpi.functions.measures import speed_band, till_seconds
-from storekpi.operators.joins import join_facts, lookup
+from storekpi.operators.joins import join_facts
 from storekpi.operators.quantiles import cumulate, median
 from storekpi.operators.totals import add_up
 from storekpi.plans.populations import completed_sales
@@ -58,9 +58,9 @@ def serving_exclusion_funnel(spark: SparkSession, source: Source) -> DataFrame:
     # Rows whose outcome is settled need no partners. They trade their code for their store, so
     # that they shrink to a few rows per store and still spread over the join's partitions.
     code = F.expr("if(own_outcome IS NULL, reference_external_id, string(store_id))")
-    rows = warehouse.table("salesorders")
     sales = (
-        lookup(rows, platforms.withColumn("is_platform", F.lit(True)), "channel_id", "left")
+        warehouse.table("salesorders")
+        .join(platforms.withColumn("is_platform", F.lit(True)), "channel_id", "left")
         .withColumn("own_outcome", own_outcome)
         .groupBy(
             "store_id",

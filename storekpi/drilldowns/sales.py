@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from storekpi.functions.clock import local_datetime, local_time, to_instant
 from storekpi.functions.conditions import is_delivery, is_live
 from storekpi.functions.measures import speed_band, till_seconds
-from storekpi.operators.joins import lookup
 from storekpi.plans.populations import timed_sales, transaction_rows
 from storekpi.plans.servings import coded_rows, serving_weights
 from storekpi.sources.warehouse import Source, Warehouse
@@ -28,8 +27,8 @@ def delivery_sales_orders(spark: SparkSession, source: Source) -> DataFrame:
     """The sales orders on an existing delivery platform, with its name."""
     warehouse = Warehouse.of(spark, source)
     platforms = warehouse.dimension("channels").where(is_delivery(warehouse.rules))
-    sales = warehouse.table("salesorders").select(*_SALE, "channel_id")
-    return lookup(sales, platforms, "channel_id").selectExpr(*_SALE, "name AS channel")
+    sales = warehouse.table("salesorders")
+    return sales.join(platforms, "channel_id").selectExpr(*_SALE, "name AS channel")
 
 
 def sales_wall_clocks(spark: SparkSession, source: Source) -> DataFrame:

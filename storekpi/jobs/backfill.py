@@ -51,7 +51,7 @@ class WeeklyHistory:
         """
         warehouse = Warehouse.of(self._spark, source).require(WEEKLY_TABLES)
         days = warehouse.table("reference_dates").where(F.col("date") < self._as_of)
-        years = {row.year for row in days.select("year").coalesce(1).distinct().collect()}
+        years = {row.year for row in days.select("year").distinct().collect()}
         pending = sorted(years.difference(self.complete_years()))[:max_years]
         for year in pending:
             weeks = report_weeks(warehouse, year, self._as_of)

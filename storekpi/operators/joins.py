@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from storekpi.concurrency import map_concurrently
 from storekpi.operators.frequent import frequent_values
 from storekpi.sources.literals import literal_column
+from storekpi.sources.sizes import fits_broadcast
 
 # Keys below this share of the rows are never salted, so at most 2,000 keys are.
 _SMALLEST_HOT_SHARE = 0.001
@@ -18,22 +19,20 @@ _SMALLEST_HOT_SHARE = 0.001
 _STREAM_SALTS = 16
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
-def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join fact rows to a dimension with an inner, left, left-semi or left-anti join.
+def lookup(
+    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join fact rows to a dimension that grows, with an inner, left or left-semi join.
 
-    The dimension is broadcast only if its size allows. Otherwise both sides are shuffled, with
-    the facts of each hot key salted over as many tasks as its share of the rows calls for.
+    The dimension is broadcast only if its size allows. Otherwise both sides are shuffled, and
+    the facts of each hot value of the first key are salted over as many tasks as their share of
+    the rows calls for.
     """
+    keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
-        return facts.join(F.broadcast(dimension), key, how)
-    salts = F.lit(_STREAM_SALTS) if facts.isStreaming else _salt_counts(facts, key)
-    return _join_salted([facts, dimension], [F.lit(1) if salts is None else salts, None], key, how)
+        return facts.join(F.broadcast(dimension), keys, how)
+    salts = F.lit(_STREAM_SALTS) if facts.isStreaming else _salt_counts(facts, keys[0])
+    return _join_salted([facts, dimension], [F.lit(1) if salts is None else salts, None], keys, how)
 
 
 def join_facts(
@@ -45,7 +44,7 @@ def join_facts(
     """
     spark = frames[0].sparkSession
     salts = map_concurrently(spark, lambda frame: _salt_counts(frame, key), raw or frames)
-    return _join_salted(frames, salts, key, "inner")
+    return _join_salted(frames, salts, [key], "inner")
 
 
 def _salt_counts(frame: DataFrame, key: str) -> Column | None:
@@ -65,21 +64,21 @@ def _salt_counts(frame: DataFrame, key: str) -> Column | None:
 
 
 def _join_salted(
-    frames: Sequence[DataFrame], salts: Sequence[Column | None], key: str, how: str
+    frames: Sequence[DataFrame], salts: Sequence[Column | None], keys: list[str], how: str
 ) -> DataFrame:
     """Each frame with salts picks one per row; all other frames repeat their rows for every one."""
-    on = [key]
+    on = list(keys)
     for side, count in enumerate(salts):
         if count is None:
             continue
         # The partition number separates exact copies. Unlike a random number or a row number, it
         # is the same when a lost task runs again. Null keys match nothing and can go anywhere.
         scatter = F.hash(*frames[side].columns, F.spark_partition_id())
-        picked = F.when(F.isnull(key), scatter).otherwise(F.pmod(scatter, count))
+        picked = F.when(F.isnull(keys[0]), scatter).otherwise(F.pmod(scatter, count))
         every = F.explode(F.sequence(F.lit(0), count - 1))
         on.append(f"_salt{side}")
         frames = [
             frame.withColumn(on[-1], picked if index == side else every)
             for index, frame in enumerate(frames)
         ]
-    return reduce(lambda left, right: left.join(right, on, how), frames).drop(*on[1:])
+    return reduce(lambda left, right: left.join(right, on, how), frames).drop(*on[len(keys) :])

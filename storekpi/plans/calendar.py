@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from storekpi.operators.periods import Periods
 from storekpi.rules import DEFAULT_AS_OF, DEFAULT_YEAR
+from storekpi.sources.sizes import short_list
 from storekpi.sources.warehouse import Source, Warehouse
 
 
@@ -50,13 +51,13 @@ def calendar_days(
 ) -> DataFrame:
     """Repeat each row, as column `day`, for every calendar date from `first` to `last`."""
     calendar = warehouse.table("reference_dates").select(F.col("date").alias(day))
-    earliest, latest = calendar.coalesce(1).agg(F.min(day), F.max(day)).first()
+    earliest, latest = calendar.agg(F.min(day), F.max(day)).first()
     # Clipping first keeps a stray date, centuries away, from expanding into millions of rows.
     start, end = F.greatest(first, F.lit(earliest)), F.least(last, F.lit(latest))
     return (
         rows.where(start <= end)
         .withColumn(day, F.explode(F.sequence(start, end)))
-        .join(calendar, day, "left_semi")
+        .join(short_list(calendar), day, "left_semi")
     )
 
 

@@ -42,15 +42,16 @@ def on_business_days(warehouse: Warehouse, table: str, first: date, last: date)
     return on_local_days(F.col(time), first, last, warehouse.rules.zone)
 
 
-def known_facts(warehouse: Warehouse, facts: DataFrame, *dimensions: str) -> DataFrame:
-    """The fact rows whose references to all the given dimensions lead to a row."""
-    for name in dimensions:
-        facts = lookup(facts, warehouse.ids(name), FOREIGN_KEYS[name], "left_semi")
-    return facts
+def at_known_stores(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
+    """The fact rows whose store exists, however many of them one store has."""
+    return lookup(facts, warehouse.ids("stores"), "store_id", "left_semi")
 
 
 def known(warehouse: Warehouse, rows: DataFrame, *dimensions: str) -> DataFrame:
-    """Like `known_facts`, for totals and dimension rows, where there is no hot key to look for."""
+    """The rows whose references to all the given dimensions lead to a row.
+
+    For stores and merchants, pass totals rather than facts, so that no key is hot.
+    """
     for name in dimensions:
         rows = rows.join(warehouse.ids(name), FOREIGN_KEYS[name], "left_semi")
     return rows
@@ -80,7 +81,7 @@ def completed_brand_rows(warehouse: Warehouse) -> DataFrame:
         .drop("status", "synced_at")
     )
     live_brands = warehouse.dimension("brands").where(is_live()).select("brand_id")
-    return lookup(rows, live_brands, "brand_id", "left_semi")
+    return rows.join(live_brands, "brand_id", "left_semi")
 
 
 def transaction_rows(warehouse: Warehouse) -> DataFrame:
@@ -149,7 +150,7 @@ def with_reason(warehouse: Warehouse, items: DataFrame) -> DataFrame:
     reasons = warehouse.dimension("mar_reasons").select(
         "mar_reason_id", F.col("text").alias("reason_text"), counts.alias("reason_counts")
     )
-    return lookup(items, reasons, "mar_reason_id", "left").withColumn(
+    return items.join(reasons, "mar_reason_id", "left").withColumn(
         "is_counted", F.expr("mar_reason_id IS NULL OR reason_counts IS TRUE")
     )
 

@@ -14,7 +14,7 @@ from storekpi.functions.conditions import is_delivery
 from storekpi.functions.measures import display_name, speed_band
 from storekpi.operators.joins import join_facts, lookup
 from storekpi.operators.totals import add_up
-from storekpi.plans.populations import completed_sales, known_facts
+from storekpi.plans.populations import completed_sales, known
 from storekpi.sources.warehouse import Source, Warehouse
 
 
@@ -25,13 +25,14 @@ def serving_time_detail(spark: SparkSession, source: Source) -> DataFrame:
     """
     warehouse = Warehouse.of(spark, source)
     rules = warehouse.rules
-    rows = servings(warehouse)
-    for table, key, name in (
-        ("stores", "store_id", display_name().alias("store")),
-        ("channels", "channel_id", F.col("name").alias("channels")),
-        ("brands", "brand_id", F.col("name").alias("brands")),
-    ):
-        rows = lookup(rows, warehouse.dimension(table).select(key, name), key, "left")
+    stores = warehouse.dimension("stores").select("store_id", display_name().alias("store"))
+    channels = warehouse.dimension("channels").selectExpr("channel_id", "name AS channels")
+    brands = warehouse.dimension("brands").selectExpr("brand_id", "name AS brands")
+    rows = (
+        lookup(servings(warehouse), stores, "store_id", "left")
+        .join(channels, "channel_id")
+        .join(brands, "brand_id", "left")
+    )
     return rows.select(
         local_day("ordered_at", rules.zone).alias("date"),
         "store",
@@ -68,7 +69,7 @@ def serving_candidates(warehouse: Warehouse) -> DataFrame:
         .where(is_delivery(rules) & F.isnotnull("external_id") & may_be_kept)
         .drop("accepted_at", "ready_at")
     )
-    return known_facts(warehouse, sales, "channels")
+    return known(warehouse, sales, "channels")
 
 
 def code_partners(warehouse: Warehouse) -> DataFrame:

@@ -2,16 +2,16 @@
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from storekpi.operators.joins import fits_broadcast
-from storekpi.operators.totals import stack
 from storekpi.sources.folders import find, touch
 from storekpi.sources.literals import literal_table
+from storekpi.sources.sizes import fits_broadcast
 
 _MARKER = "_COMMITTED"
 _SNAPSHOT = "snapshot"
@@ -110,7 +110,7 @@ class KeyedTable:
     def _latest_of(self, layers: list[DataFrame]) -> DataFrame:
         """Each key's row from the last layer with one. If changes are few, only they shuffle."""
         base, *changes = layers
-        if changes and fits_broadcast(changed := stack(changes)):
+        if changes and fits_broadcast(changed := reduce(DataFrame.union, changes)):
             unchanged = base.join(F.broadcast(changed), self._keys, "left_anti")
             return self._resolve(changes).unionByName(unchanged)
         return self._resolve(layers)
@@ -119,8 +119,9 @@ class KeyedTable:
         if len(layers) == 1:
             return layers[0]
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_layer"))
+        numbered = [rows.withColumn("_layer", F.lit(n)) for n, rows in enumerate(layers)]
         return (
-            stack(rows.withColumn("_layer", F.lit(number)) for number, rows in enumerate(layers))
+            reduce(DataFrame.union, numbered)
             .withColumn("_age", F.row_number().over(newest_first))
             .where("_age = 1")
             .drop("_layer", "_age")

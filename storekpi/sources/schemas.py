@@ -103,6 +103,9 @@ FOREIGN_KEYS = {
     "mar_reasons": "mar_reason_id",
 }
 
+# The dimensions that, unlike stores and merchants, do not grow with the business.
+SHORT_LISTS = ("brands", "channels", "mar_reasons")
+
 
 def check_schema(table: str, found: T.StructType) -> None:
     """Raise `SchemaError` unless `found` has every declared column. Extra columns are fine."""

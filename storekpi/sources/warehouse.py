@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from storekpi.concurrency import map_concurrently
 from storekpi.rules import DEFAULT_RULES, Rules
-from storekpi.sources.schemas import FACT_TABLES, FOREIGN_KEYS, SCHEMAS, check_schema
+from storekpi.sources.schemas import FACT_TABLES, FOREIGN_KEYS, SCHEMAS, SHORT_LISTS, check_schema
+from storekpi.sources.sizes import short_list
 
 
 class Warehouse:
@@ -55,12 +56,16 @@ class Warehouse:
         return self._opened[name]
 
     def dimension(self, name: str) -> DataFrame:
-        """A dimension table with `id` named as other tables refer to it, such as `store_id`."""
-        return self.table(name).withColumnRenamed("id", FOREIGN_KEYS[name])
+        """A dimension ready for joining: `id` is named as facts refer to it, such as `store_id`.
+
+        Brands, channels and reasons come marked for broadcast, provided that they are small.
+        """
+        rows = self.table(name).withColumnRenamed("id", FOREIGN_KEYS[name])
+        return short_list(rows) if name in SHORT_LISTS else rows
 
     def ids(self, name: str) -> DataFrame:
         """Only the key column of `dimension(name)`."""
-        return self.table(name).selectExpr(f"id AS {FOREIGN_KEYS[name]}")
+        return self.dimension(name).select(FOREIGN_KEYS[name])
 
     def require(self, names: Sequence[str]) -> Warehouse:
         """Open and check several tables now, so that a bad one stops a job before it starts."""

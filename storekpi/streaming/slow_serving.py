@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from storekpi.functions.clock import DAY, HOUR, local_day, shifted, time_slot
 from storekpi.functions.conditions import is_delivery
-from storekpi.operators.joins import fits_broadcast
 from storekpi.operators.totals import stack
 from storekpi.plans.populations import completed_sales
 from storekpi.rules import Rules
+from storekpi.sources.sizes import fits_broadcast
 from storekpi.sources.warehouse import Source, Warehouse
 from storekpi.streaming.ledger import Ledger
 from storekpi.streaming.live_table import DEFAULT_RESTARTS, LiveTable, replay

@@ -55,11 +55,12 @@ def test_periods_and_status_reach_the_scan(spark, supplied, plan_of):
     assert "cancel_reason" not in scan and "external_id" not in scan
 
 
-def test_only_the_periods_are_broadcast_whatever_the_sizes(
+def test_nothing_that_grows_is_broadcast_beyond_the_threshold(
     spark_without_broadcast, supplied, plan_of
 ):
-    tree = plan_of(report(spark_without_broadcast, supplied, "weekly")).split("\n\n")[0]
-    assert set(re.findall(r"BroadcastExchange.*\n\W*(\w+)", tree)) == {"LocalTableScan"}
+    plan = plan_of(report(spark_without_broadcast, supplied, "weekly"))
+    keys = re.findall(r"BroadcastHashJoin\nLeft keys.*\nRight keys \[\d+\]: \[(\w+)#", plan)
+    assert set(keys) == {"_day", "period", "brand_id", "channel_id", "mar_reason_id"}
 
 
 @pytest.mark.parametrize(
