@@ -1,17 +1,18 @@
 """Stores compared with one another and with their own past."""
 
 import string
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storekpi.functions.clock import local_day, local_month
-from storekpi.functions.conditions import is_delivery
+from storekpi.functions.conditions import is_delivery, is_store_fault
 from storekpi.operators.components import connected_components
 from storekpi.operators.joins import lookup
 from storekpi.operators.running import with_rank
 from storekpi.operators.totals import add_up, with_group_value
-from storekpi.plans.calendar import calendar_days
+from storekpi.plans.calendar import calendar_days, report_months
 from storekpi.plans.populations import (
     complaint_rows,
     completed_sales,
@@ -20,6 +21,8 @@ from storekpi.plans.populations import (
     merchants_of_known,
     transaction_rows,
 )
+from storekpi.plans.tallies import Tallies, combine
+from storekpi.rules import DEFAULT_AS_OF, DEFAULT_YEAR
 from storekpi.sources.folders import materialize
 from storekpi.sources.warehouse import Source, Warehouse
 
@@ -50,6 +53,45 @@ def store_league_table(spark: SparkSession, source: Source, min_orders: int = 10
     )
 
 
+def store_rate_outliers(
+    spark: SparkSession,
+    source: Source,
+    year: int = DEFAULT_YEAR,
+    as_of: date = DEFAULT_AS_OF,
+    min_z_score: float = 2.5,
+) -> DataFrame:
+    """Months in which a store's cancellation or complaint rate differs by more than chance.
+
+    A small store's rate swings widely, so a plain ranking puts small stores at both ends. Here
+    its events are compared with those expected at the chain's rate. `z_score` is the signed root
+    of the Poisson deviance, which stays close to normal even for few events.
+    """
+    warehouse = Warehouse.of(spark, source)
+    months = report_months(warehouse, year, as_of)
+    tallies = Tallies.by_store_id(warehouse, months)
+    cancellations = tallies.orders(is_store_fault(warehouse.rules))
+    rates = materialize(
+        combine(cancellations, tallies.complaints(), tallies.transactions())
+        .selectExpr(
+            "pool AS store_id",
+            "period",
+            """stack(2, 'cancel_rate', cancellations, transactions,
+                        'complain_rate', complaints, transactions_wide)
+               AS (kpi, events, transactions)""",
+        )
+        .where("transactions > 0")
+    )
+    chain = rates.groupBy("period", "kpi").agg(F.expr("sum(events) / sum(transactions) AS rate"))
+    deviance = "2 * (if(events > 0, events * ln(events / expected), 0) - events + expected)"
+    return (
+        months.describe(rates.join(F.broadcast(chain), ["period", "kpi"]))
+        .withColumn("expected", F.expr("transactions * rate"))
+        .withColumn("z_score", F.expr(f"signum(events - expected) * sqrt(greatest({deviance}, 0))"))
+        .where(F.abs("z_score") >= min_z_score)
+        .select("store_id", "month_year", "kpi", "transactions", "events", "expected", "z_score")
+    )
+
+
 def daily_order_anomalies(
     spark: SparkSession,
     source: Source,

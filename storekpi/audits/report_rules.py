@@ -1,5 +1,7 @@
 """Checks of where the reports' own rules hide, move or change figures."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,12 +11,15 @@ from storekpi.functions.day_sets import days_where, has_day
 from storekpi.functions.measures import adjusted_availability, display_name, mean_unavailability
 from storekpi.operators.joins import lookup
 from storekpi.operators.totals import add_up
+from storekpi.plans.calendar import report_months
 from storekpi.plans.populations import (
     merchants_of_known,
     scored_merchants,
     transaction_rows,
     with_reason,
 )
+from storekpi.plans.reports import MONTHLY_KPIS, MONTHLY_TABLES, monthly_lines
+from storekpi.rules import DEFAULT_AS_OF, DEFAULT_YEAR
 from storekpi.sources.warehouse import Source, Warehouse
 
 
@@ -121,3 +126,30 @@ def unavailability_rule_bridge(spark: SparkSession, source: Source) -> DataFrame
         .groupBy("store_id", "month_start")
         .agg(*figures)
     )
+
+
+def copied_row_impact(
+    spark: SparkSession, source: Source, year: int = DEFAULT_YEAR, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """The figures of the monthly report that would change if rows sent twice counted once.
+
+    Means and the cancellation count take every row, so a feed that repeats rows moves them.
+    Transactions and complaints are distinct counts and cannot be affected.
+    """
+    warehouse = Warehouse.of(spark, source).require(MONTHLY_TABLES)
+    months = report_months(warehouse, year, as_of)
+    cleaned = warehouse.with_tables(
+        mar_items=_without_copies(warehouse.table("mar_items")),
+        platform_orders=_without_copies(warehouse.table("platform_orders")),
+    )
+    line = ["store_id", "month_year"]
+    reported, without_copies = (
+        monthly_lines(tables, months).unpivot(line, list(MONTHLY_KPIS), "kpi", figure)
+        for tables, figure in ((warehouse, "reported"), (cleaned, "without_copies"))
+    )
+    return add_up([*line, "kpi"], reported, without_copies).where("reported <> without_copies")
+
+
+def _without_copies(rows: DataFrame) -> DataFrame:
+    content = [name for name in rows.columns if name != "synced_at"]
+    return rows.groupBy(*content).agg(F.min("synced_at").alias("synced_at"))

@@ -38,6 +38,7 @@ _QUERIES = (
     servings.serving_time_detail,
     weekly.slow_serving_share,
     weekly.weekly_report_by_store_id,
+    weekly.single_week_kpis,
     backfill.weekly_report_backfill,
     exports.monthly_report,
     calendar.monthly_periods,
@@ -61,6 +62,7 @@ _QUERIES = (
     report_rules.store_alias_audit,
     report_rules.availability_reporting_gaps,
     report_rules.unavailability_rule_bridge,
+    report_rules.copied_row_impact,
     cancellations.all_party_cancellations,
     cancellations.cancellation_reason_mix,
     cancellations.cancellation_bursts,
@@ -82,6 +84,7 @@ _QUERIES = (
     serving.kitchen_load_at_accept,
     serving.brand_pair_serving,
     stores.store_league_table,
+    stores.store_rate_outliers,
     stores.daily_order_anomalies,
     stores.store_identity_groups,
     transactions.approx_transaction_rollup,

@@ -41,6 +41,17 @@ def report_months(warehouse: Warehouse, year: int, as_of: date) -> Periods:
     return Periods.from_frame(monthly_periods(warehouse.spark, warehouse, year, as_of))
 
 
+def single_weeks(warehouse: Warehouse, year: int, as_of: date) -> Periods:
+    """The same weeks as `report_weeks`, each covering only the days that carry its label."""
+    return Periods.from_frame(
+        warehouse.table("reference_dates")
+        .where(F.col("year") == year)
+        .groupBy(week_label().alias("week_year"))
+        .agg(F.min("date").alias("from_date"), F.max("date").alias("until_date"))
+        .where(F.col("from_date") < as_of)
+    )
+
+
 def week_label() -> Column:
     """The label of a calendar day's reporting week, such as `W5 Jan 2025`."""
     return F.concat("month_week", F.lit(" "), F.col("year").cast("string"))

@@ -7,7 +7,7 @@ that share an alias each show the pooled figures.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storekpi.functions.measures import RATE_PLACES, display_name, rounded_ratio
+from storekpi.functions.measures import RATE_PLACES, display_name, rounded_ratio, unavailability
 from storekpi.operators.periods import Periods
 from storekpi.plans.servings import serving_counts
 from storekpi.plans.tallies import (
@@ -92,6 +92,28 @@ def monthly_lines(warehouse: Warehouse, months: Periods) -> DataFrame:
     )
 
 
+def store_kpis(warehouse: Warehouse, periods: Periods) -> DataFrame:
+    """The five KPIs per online store id and period, unrounded, and null where there is no data."""
+    tallies = Tallies.by_store_id(warehouse, periods)
+    totals = combine(
+        tallies.adjusted_availability(),
+        tallies.orders(),
+        tallies.transactions(),
+        tallies.complaints(),
+        tallies.served_orders(),
+    )
+    availability = F.try_divide("availability_sum", "availability_count")
+    return store_grid(warehouse, periods, totals, F.col("store_id")).select(
+        "store_id",
+        periods.label_column,
+        unavailability(availability).alias("unavailability"),
+        F.try_divide("prep_seconds", "prep_count").alias("avg_prep_seconds"),
+        F.try_divide("complaints", "transactions_wide").alias("complain_rate"),
+        F.try_divide("cancellations", "transactions").alias("cancel_rate"),
+        F.try_divide("slow_orders", "served_orders").alias("slow_share"),
+    )
+
+
 def online_stores(warehouse: Warehouse) -> DataFrame:
     """The stores that the reports list."""
     return warehouse.dimension("stores").where("is_online_sales")

@@ -7,13 +7,11 @@ A week's figures are month to date. `year` and `as_of` select the weeks and neve
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from storekpi.functions.measures import unavailability
 from storekpi.plans import kpis
-from storekpi.plans.calendar import report_weeks
-from storekpi.plans.reports import WEEKLY_TABLES, store_grid
-from storekpi.plans.tallies import Tallies, combine
+from storekpi.plans.calendar import report_weeks, single_weeks
+from storekpi.plans.reports import WEEKLY_TABLES, store_kpis
+from storekpi.plans.tallies import Tallies
 from storekpi.rules import DEFAULT_AS_OF, DEFAULT_YEAR
 from storekpi.sources.warehouse import Source, Warehouse
 
@@ -89,25 +87,18 @@ def weekly_report_by_store_id(
     share covers only the week, and weighs each order once however many brands it has.
     """
     warehouse = Warehouse.of(spark, source).require(WEEKLY_TABLES)
-    weeks = report_weeks(warehouse, year, as_of)
-    tallies = Tallies.by_store_id(warehouse, weeks)
-    totals = combine(
-        tallies.adjusted_availability(),
-        tallies.orders(),
-        tallies.transactions(),
-        tallies.complaints(),
-        tallies.served_orders(),
-    )
-    availability = F.try_divide("availability_sum", "availability_count")
-    return store_grid(warehouse, weeks, totals, F.col("store_id")).select(
-        "store_id",
-        "week_year",
-        unavailability(availability).alias("unavailability"),
-        F.try_divide("prep_seconds", "prep_count").alias("avg_prep_seconds"),
-        F.try_divide("complaints", "transactions_wide").alias("complain_rate"),
-        F.try_divide("cancellations", "transactions").alias("cancel_rate"),
-        F.try_divide("slow_orders", "served_orders").alias("slow_share"),
-    )
+    return store_kpis(warehouse, report_weeks(warehouse, year, as_of))
+
+
+def single_week_kpis(
+    spark: SparkSession, source: Source, year: int = DEFAULT_YEAR, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Like `weekly_report_by_store_id`, but over each week's own days instead of month to date.
+
+    Late in a month, a bad week hardly moves the month-to-date figures; here it shows in full.
+    """
+    warehouse = Warehouse.of(spark, source).require(WEEKLY_TABLES)
+    return store_kpis(warehouse, single_weeks(warehouse, year, as_of))
 
 
 def _tallies(spark: SparkSession, source: Source, year: int, as_of: date) -> Tallies:
