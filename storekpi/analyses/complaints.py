@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storekpi.functions.clock import DAY, HOUR, local_day, shifted, time_slot
-from storekpi.operators.running import running_totals
+from storekpi.functions.clock import DAY, local_day, shifted
+from storekpi.operators.running import running_totals_in_time
 from storekpi.operators.totals import stack
 from storekpi.plans.calendar import calendar_days
 from storekpi.plans.populations import (
@@ -79,13 +79,8 @@ def complaint_service_context(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("before", shifted("end", -DAY) - F.expr("INTERVAL 1 MICROSECOND"))
         .selectExpr("review_id", "store_id", "stack(2, end, 1, before, -1) AS (at, sign)")
     )
-    timeline = running_totals(
-        stack([orders, readings]),
-        ["store_id"],
-        "at",
-        time_slot("at", HOUR),
-        sums=["orders", "slow"],
-        maxima=["slow_at"],
+    timeline = running_totals_in_time(
+        stack([orders, readings]), ["store_id"], "at", sums=["orders", "slow"], maxima=["slow_at"]
     )
     return (
         timeline.where("sign IS NOT NULL")

@@ -3,16 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storekpi.functions.clock import (
-    HOUR,
-    iso_weekday,
-    local_day,
-    local_hour,
-    local_month,
-    time_slot,
-)
+from storekpi.functions.clock import iso_weekday, local_day, local_hour, local_month
 from storekpi.operators.quantiles import cumulate, percentile, up_to_percentile
-from storekpi.operators.running import running_totals
+from storekpi.operators.running import running_totals_in_time
 from storekpi.operators.totals import stack
 from storekpi.plans.populations import completed_brand_rows, completed_sales, known, timed_sales
 from storekpi.sources.folders import materialize
@@ -84,7 +77,7 @@ def kitchen_load_at_accept(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     loads = (
-        running_totals(events, ["store_id"], "at", time_slot("at", HOUR), sums=["opened"])
+        running_totals_in_time(events, ["store_id"], "at", sums=["opened"])
         .where("opened = 1")
         .groupBy("store_id", F.expr("opened_so_far - 1 AS open_tickets"))
         .agg(

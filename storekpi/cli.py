@@ -81,8 +81,8 @@ def _merge_orders(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _sketch_transactions(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Store a sketch of the transactions of each store and day."""
-    TransactionSketches(warehouse.spark, args.output).build(warehouse)
+    """Merge transactions into a stored sketch for each store and day."""
+    TransactionSketches(warehouse.spark, args.output).add(warehouse.synced(args.synced_since))
 
 
 def _live(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -93,14 +93,14 @@ def _live(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Run any query and write its result to OUTPUT/NAME."""
+    """Run any query and write its result to OUTPUT/NAME, which must be new."""
     query = QUERIES[args.name]
     rows = query(warehouse.spark, warehouse, **_period_options(query, args))
     folder = f"{args.output}/{args.name}"
     if args.format == "csv":
         write_sheet(rows, folder)
     else:
-        rows.write.mode("overwrite").parquet(folder)
+        rows.write.parquet(folder)
 
 
 def _period_options(target: Callable, args: argparse.Namespace) -> dict:
@@ -147,7 +147,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--synced-since", type=_instant, help="only months with rows synced since")
 
     command("load", _load)
-    command("sketch-transactions", _sketch_transactions)
+
+    sketch = command("sketch-transactions", _sketch_transactions)
+    sketch.add_argument("--synced-since", type=_instant, help="only rows that arrived since")
 
     store_days = command("store-days", _store_days)
     store_days.add_argument("--month-of", type=date.fromisoformat, help="a day of the one month")

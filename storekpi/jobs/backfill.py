@@ -9,6 +9,7 @@ from storekpi.plans.calendar import report_weeks
 from storekpi.plans.reports import WEEKLY_KPIS, WEEKLY_TABLES, weekly_lines
 from storekpi.plans.servings import serving_counts
 from storekpi.sources.folders import find, scratch_folder, touch
+from storekpi.sources.keyed_table import KeyedTable
 from storekpi.sources.literals import literal_table
 from storekpi.sources.warehouse import Source, Warehouse
 
@@ -23,7 +24,7 @@ _COLUMNS = {
     "until_date": "date",
 }
 _SCHEMA = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
-_SERVINGS_SCHEMA = "store_id bigint, servings double, slow_servings double"
+_SERVINGS = "store_id bigint, servings double, slow_servings double"
 
 
 class WeeklyHistory:
@@ -38,6 +39,7 @@ class WeeklyHistory:
         self._as_of = as_of
         self._table = f"{output}/weekly_history/{as_of}"
         self._progress = f"{output}/weekly_history_progress/{as_of}"
+        self._servings = KeyedTable(spark, f"{self._progress}/servings", _SERVINGS, ["store_id"])
 
     def complete_years(self) -> list[int]:
         """The years that are fully written."""
@@ -70,11 +72,9 @@ class WeeklyHistory:
 
     def _store_servings(self, warehouse: Warehouse) -> DataFrame:
         """The all-time serving counts. They are stored once, so all years show the same share."""
-        folder = f"{self._progress}/servings"
-        if not find(self._spark, self._progress, "servings.complete"):
-            serving_counts(warehouse).write.mode("overwrite").parquet(folder)
-            touch(self._spark, f"{folder}.complete")
-        return self._spark.read.schema(_SERVINGS_SCHEMA).parquet(folder)
+        if self._servings.version() < 0:
+            self._servings.upsert(serving_counts(warehouse).where("store_id IS NOT NULL"))
+        return self._servings.read()
 
     def _partition(self, year: int) -> str:
         return f"{self._table}/report_year={year}"

@@ -30,7 +30,8 @@ _SCHEMA = (
 class StoredMonthlyReport:
     """The monthly report as a table keyed by store id and month.
 
-    A refresh is a single upsert: if it stops midway, the earlier version stays readable.
+    A refresh is a single upsert: if it stops midway, the earlier version stays readable. The
+    lines of a store that has gone offline stay as they last were.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -74,10 +75,9 @@ class StoredMonthlyReport:
             for table in FACT_TABLES
             if table in MONTHLY_TABLES
         )
-        touched = months.describe(spread(months.place(days, "day").drop("day").distinct()))
-        settled = self._table.read().select("month_year").subtract(touched.select("month_year"))
-        labels = {row.month_year for row in settled.collect()}
-        stale = [month for month in months if month.label not in labels]
+        touched = months.describe(spread(months.place(days, "day")))
+        settled = _month_labels(self._table.read()) - _month_labels(touched)
+        stale = [month for month in months if month.label not in settled]
         return Periods(self._spark, months.label_column, stale)
 
 
@@ -94,3 +94,7 @@ def monthly_report_refresh(
     report.refresh(warehouse.synced(before=first_run), year, first_run.date())
     report.refresh(warehouse, year, as_of, synced_since=first_run)
     return report.read()
+
+
+def _month_labels(rows: DataFrame) -> set[str]:
+    return {row.month_year for row in rows.select("month_year").distinct().collect()}

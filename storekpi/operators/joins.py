@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from storekpi.concurrency import map_concurrently
 from storekpi.operators.frequent import frequent_values
+from storekpi.session import shuffle_partitions
 from storekpi.sources.literals import literal_column
 from storekpi.sources.sizes import fits_broadcast
 
@@ -49,7 +50,7 @@ def join_facts(
 
 def _salt_counts(frame: DataFrame, key: str) -> Column | None:
     """The number of salts for each row's key, or None if no key outgrows a shuffle partition."""
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(frame.sparkSession)
     hot = frequent_values(frame, key, max(1 / partitions, _SMALLEST_HOT_SHARE)).collect()
     if not hot:
         return None

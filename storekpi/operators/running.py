@@ -1,10 +1,17 @@
 """Running totals and ranks that never sort a whole group in one task."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storekpi.functions.clock import DAY, time_slot
+from storekpi.session import shuffle_partitions
+
+# A year of one key's events is cut into this many buckets for each shuffle partition.
+_YEARLY_BUCKETS_PER_PARTITION = 8
+
 # Values are ranked in buckets on a logarithmic scale: about 0.4% wide, down to this magnitude.
 _BUCKETS_PER_LOG_UNIT = 256
 _SMALLEST_MAGNITUDE = 1e-6
@@ -24,7 +31,8 @@ def running_totals(
     sorted independently; only one summary row per bucket is carried across them. Keys, order
     and bucket must not be null.
     """
-    rows = rows.withColumn("_bucket", bucket)
+    # A bucket that cannot be null adds no filter to either use of the rows, so they share work.
+    rows = rows.withColumn("_bucket", F.coalesce(bucket, F.lit(0)))
     aggregates = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
 
     earlier = (
@@ -47,6 +55,22 @@ def running_totals(
     )
 
 
+def running_totals_in_time(
+    events: DataFrame,
+    keys: Sequence[str],
+    at: str,
+    sums: Sequence[str] = (),
+    maxima: Sequence[str] = (),
+) -> DataFrame:
+    """`running_totals` along a timestamp, in buckets that get shorter as the cluster gets larger.
+
+    A bucket lasts some days at 8 shuffle partitions, and a quarter of an hour at 4,000.
+    """
+    partitions = shuffle_partitions(events.sparkSession)
+    seconds = math.ceil(365 * DAY / (_YEARLY_BUCKETS_PER_PARTITION * partitions))
+    return running_totals(events, keys, at, time_slot(at, seconds), sums, maxima)
+
+
 def with_rank(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Rank a non-null number among the rows of its key, from the lowest up.
 
@@ -59,4 +83,5 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     ranks = running_totals(counts, keys, value, bucket, sums=["ties"]).selectExpr(
         *keys, value, "ties_so_far - ties + 1 AS rank", "ties_so_far - (ties - 1) / 2 AS mean_rank"
     )
+    # Both sides are shuffled for this join alone, so adaptive execution can split a common value.
     return rows.join(ranks, [*keys, value])

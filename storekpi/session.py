@@ -24,3 +24,8 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. `settings` take precedence over the defaults."""
     merged = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("storekpi").config(map=merged).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks a shuffle feeds, which is how finely a hot key needs to be split."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,35 +6,45 @@ from pyspark.sql import functions as F
 from storekpi.functions.clock import local_day, month_start
 from storekpi.plans.populations import known, transaction_rows
 from storekpi.sources.folders import scratch_folder
+from storekpi.sources.keyed_table import KeyedTable
 from storekpi.sources.warehouse import Source, Warehouse
 
-# 2^14 registers: a standard error of 0.8%, at about 8 KB per sketch or far less for a quiet day.
+# 2^14 registers: a standard error of 0.8%, at 16 KB per sketch or far less for a quiet day.
 _LOG_REGISTERS = 14
 
+_KEYS = ["store_id", "local_day"]
+_SCHEMA = "store_id bigint, local_day date, codes binary"
+
 
 class TransactionSketches:
     """One sketch of order codes per store and day, under `<output>/transaction_sketches`."""
 
     def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
-        self._folder = f"{output}/transaction_sketches"
+        self._table = KeyedTable(spark, f"{output}/transaction_sketches", _SCHEMA, _KEYS)
+
+    def add(self, source: Source) -> None:
+        """Merge a source's online transactions at existing stores into the sketches.
 
-    def build(self, source: Source) -> None:
-        """Summarize the online transactions of existing stores, in place of earlier sketches."""
+        It is enough to pass the newly synced rows, and rows that are added again count once.
+        """
         warehouse = Warehouse.of(self._spark, source)
         # Codes are hashed first because the sketch would ignore an empty one.
-        days = (
+        arrived = (
             transaction_rows(warehouse)
             .where("ordered_at IS NOT NULL")
             .groupBy("store_id", local_day("ordered_at", warehouse.rules.zone).alias("local_day"))
-            .agg(F.hll_sketch_agg(F.xxhash64("external_id"), _LOG_REGISTERS).alias("codes"))
+            .agg(F.hll_sketch_agg(F.xxhash64("external_id"), _LOG_REGISTERS).alias("arrived"))
+        )
+        self._table.upsert(
+            known(warehouse, arrived, "stores")
+            .join(self._table.read(), _KEYS, "left")
+            .withColumn("codes", F.coalesce(F.hll_union("codes", "arrived"), "arrived"))
         )
-        known(warehouse, days, "stores").write.mode("overwrite").parquet(self._folder)
 
     def read(self) -> DataFrame:
         """The sketches, in column `codes`. Merge any choice of them with `hll_union_agg`."""
-        schema = "store_id bigint, local_day date, codes binary"
-        return self._spark.read.schema(schema).parquet(self._folder)
+        return self._table.read()
 
     def rollup(self) -> DataFrame:
         """Estimates per store and month, per store, per month and in total, from sketches alone."""
@@ -53,5 +63,5 @@ class TransactionSketches:
 def approx_transaction_rollup(spark: SparkSession, source: Source) -> DataFrame:
     """Estimated distinct transactions per store, month and overall, from daily sketches."""
     sketches = TransactionSketches(spark, scratch_folder(spark, "sketches"))
-    sketches.build(source)
+    sketches.add(source)
     return sketches.rollup()

@@ -1,6 +1,5 @@
 """Working folders on the storage that the whole cluster shares, and the few file calls needed."""
 
-import re
 import tempfile
 import uuid
 
@@ -44,13 +43,18 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob pattern, sorted and relative to `folder`."""
-    literal_folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", folder)
-    system, path = _locate(spark, f"{literal_folder}/{pattern}")
+    system, path = _locate(spark, f"{folder}/{pattern}")
     depth = pattern.count("/") + 1
     matches = [status.getPath().toString() for status in system.globStatus(path) or ()]
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
+def modified_at(spark: SparkSession, location: str) -> int | None:
+    """When a file or folder last changed, in epoch milliseconds, or None if there is none."""
+    system, path = _locate(spark, location)
+    return system.getFileStatus(path).getModificationTime() if system.exists(path) else None
+
+
 def touch(spark: SparkSession, file: str) -> None:
     """Create an empty marker file. It appears atomically, on object stores too."""
     system, path = _locate(spark, file)
@@ -59,5 +63,5 @@ def touch(spark: SparkSession, file: str) -> None:
 
 def _locate(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location, with the session's storage settings."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

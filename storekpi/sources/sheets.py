@@ -16,13 +16,13 @@ _DIALECT = {
 }
 
 
-def write_sheet(rows: DataFrame, folder: str) -> DataFrame:
-    """Write rows as CSV in place of the earlier export, and return them as read back.
+def write_sheet(rows: DataFrame, folder: str, mode: str = "errorifexists") -> DataFrame:
+    """Write rows as CSV, with one of Spark's save modes, and return them as read back.
 
     Sorted rows stay sorted: a large sheet becomes several part files that follow one another in
     name order, each with a header.
     """
-    rows.write.mode("overwrite").csv(folder, **_DIALECT)
+    rows.write.mode(mode).csv(folder, **_DIALECT)
     return read_sheet(rows.sparkSession, folder, rows.schema)
 
 

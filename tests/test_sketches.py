@@ -9,7 +9,7 @@ import pytest
 
 from storekpi.definitions import definition_sql
 from storekpi.sketches.overview import approx_frequent_outage_items, approx_serving_percentiles
-from storekpi.sketches.transactions import approx_transaction_rollup
+from storekpi.sketches.transactions import TransactionSketches, approx_transaction_rollup
 from tests.support.comparison import rows_of, sql_rows
 from tests.support.tables import MORNING, item, line, sale, write_tables
 
@@ -49,6 +49,14 @@ def test_transaction_rollup(spark, folder):
     assert {row[:3]: row[3] for row in rows} == pytest.approx(exact, rel=0.03, abs=0.5)
 
 
+def test_sketches_merge_later_rows_and_count_repeats_once(spark, tables, tmp_path):
+    sketches = TransactionSketches(spark, str(tmp_path))
+    sketches.add(tables(salesorder_brands=[line("A"), line("B"), line("C", store_id=2)]))
+    sketches.add(tables(salesorder_brands=[line("B"), line("")]))
+    stores = sketches.rollup().where("grain = 'store'").select("store_id", "transactions")
+    assert sorted(rows_of(stores)) == [(1, 3), (2, 1)]
+
+
 def test_serving_percentiles(spark, folder):
     times = defaultdict(list)
     sales = f"""

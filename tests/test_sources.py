@@ -35,8 +35,9 @@ def test_missing_column_stops_a_report_before_it_writes(spark, tables, tmp_path)
     assert not list(tmp_path.iterdir())
 
 
-def test_mistyped_column_is_named(spark, tables):
+def test_mistyped_column_is_named_even_if_the_table_passed_before(spark, tables):
     folder = tables()
+    Warehouse.from_folder(spark, folder).table("stores")
     rewrite(folder, "stores", lambda rows: rows.set_column(0, "id", rows["id"].cast(pa.string())))
     with pytest.raises(SchemaError, match="stores: id is string, not bigint"):
         Warehouse.from_folder(spark, folder).table("stores")
