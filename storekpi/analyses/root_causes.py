@@ -52,7 +52,7 @@ def kpi_drop_root_causes(
     are tried; a null in one of those columns means any value. A slice must explain `min_share`
     of the change. Slices are ranked by `z_score`, their contribution over its standard error,
     which peaks where a slice holds the whole cause and little else. The `causes` reported for a
-    month share no condition. Many slices are tried, so scores below about 4 may be chance.
+    month share no condition. As so many slices are tried, a score ranks but proves nothing.
     """
     warehouse = Warehouse.of(spark, source).require(WEEKLY_TABLES)
     cells = at_known_stores(warehouse, materialize(_kpi_cells(warehouse)))

@@ -61,7 +61,7 @@ def _salt_counts(frame: DataFrame, key: str) -> Column | None:
     ]
     entry_type = f"struct<key: {frame.schema[key].dataType.simpleString()}, salts: int>"
     salts = F.map_from_entries(literal_column(entries, f"array<{entry_type}>"))
-    return F.coalesce(salts[F.col(key)], F.lit(1))
+    return F.when(F.col(key).isin([row[key] for row in hot]), salts[F.col(key)]).otherwise(1)
 
 
 def _join_salted(

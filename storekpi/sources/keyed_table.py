@@ -1,4 +1,4 @@
-"""A Parquet table with one row per key, changed by upserts that are all or nothing."""
+"""Parquet tables with one row per key, changed by upserts that are all or nothing."""
 
 import uuid
 from collections.abc import Sequence
@@ -56,7 +56,7 @@ class KeyedTable:
         live = self._live_commits()
         if not live:
             return literal_table(self._spark, [], self._schema)
-        return self._latest_of([self._scan(commit) for commit in live])
+        return self._merge([self._scan(commit) for commit in live])
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The current rows of at least the keys in `wanted`, to be joined to it.
@@ -81,7 +81,7 @@ class KeyedTable:
         rows = rows.to(self._schema)
         kind = _CHANGES if 0 < len(live) <= self._max_changes else _SNAPSHOT
         if live and kind == _SNAPSHOT:
-            rows = self._latest_of([*map(self._scan, live), rows]).hint("rebalance")
+            rows = self._merge([*map(self._scan, live), rows]).hint("rebalance")
         folder = f"{self._folder}/{version:010d}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(folder)
         touch(self._spark, f"{folder}/{_MARKER}")
@@ -107,15 +107,15 @@ class KeyedTable:
     def _scan(self, commit: _Commit) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(commit.folder)
 
-    def _latest_of(self, layers: list[DataFrame]) -> DataFrame:
+    def _merge(self, layers: list[DataFrame]) -> DataFrame:
         """Each key's row from the last layer with one. If changes are few, only they shuffle."""
         base, *changes = layers
         if changes and fits_broadcast(changed := reduce(DataFrame.union, changes)):
             unchanged = base.join(F.broadcast(changed), self._keys, "left_anti")
-            return self._resolve(changes).unionByName(unchanged)
-        return self._resolve(layers)
+            return self._newest(changes).unionByName(unchanged)
+        return self._newest(layers)
 
-    def _resolve(self, layers: list[DataFrame]) -> DataFrame:
+    def _newest(self, layers: list[DataFrame]) -> DataFrame:
         if len(layers) == 1:
             return layers[0]
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc("_layer"))
@@ -126,3 +126,11 @@ class KeyedTable:
             .where("_age = 1")
             .drop("_layer", "_age")
         )
+
+
+class CounterTable(KeyedTable):
+    """A keyed table of counts. An upsert adds to them, so it need not look at the stored rows."""
+
+    def _merge(self, layers: list[DataFrame]) -> DataFrame:
+        totals = [F.sum(name).alias(name) for name in self._schema.names if name not in self._keys]
+        return reduce(DataFrame.union, layers).groupBy(*self._keys).agg(*totals)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from storekpi.functions.clock import local_month
 from storekpi.plans.populations import complaint_rate_events, known
+from storekpi.sources.keyed_table import CounterTable
 from storekpi.sources.warehouse import Source, Warehouse
 from storekpi.streaming.live_table import DEFAULT_RESTARTS, LiveTable, replay
 
@@ -19,6 +20,7 @@ class LiveComplaintRate(LiveTable):
     inputs = ("reviews", "salesorder_brands")
     schema = "store_id bigint, month_start date, transactions bigint, complaints bigint"
     keys = ("store_id", "month_start")
+    storage = CounterTable
 
     def stream(self, live: Warehouse) -> DataFrame:
         # An item is new if only one batch, this one, has seen it. Unlike `dropDuplicates`, an
@@ -37,7 +39,7 @@ class LiveComplaintRate(LiveTable):
             F.expr("count_if(NOT is_complaint) AS transactions"),
             F.expr("count_if(is_complaint) AS complaints"),
         )
-        self.add_to_table(increments, batch_id)
+        self.table.upsert(increments, batch_id)
 
     def read(self) -> DataFrame:
         counts = known(self.warehouse, self.table.read(), "stores")

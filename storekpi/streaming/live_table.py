@@ -1,7 +1,5 @@
 """The frame that all live tables share: file streams in, exactly-once upserts out."""
 
-from __future__ import annotations
-
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -9,7 +7,6 @@ from datetime import UTC, datetime
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storekpi.concurrency import map_concurrently
@@ -46,12 +43,13 @@ class LiveTable(ABC):
     inputs: ClassVar[tuple[str, ...]]
     schema: ClassVar[str]
     keys: ClassVar[tuple[str, ...]]
+    storage: ClassVar[type[KeyedTable]] = KeyedTable
 
     def __init__(self, warehouse: Warehouse, inbox: str, output: str):
         self.warehouse = warehouse
         self.inbox = inbox
         self.folder = f"{output}/{self.name}"
-        self.table = KeyedTable(warehouse.spark, f"{self.folder}/table", self.schema, self.keys)
+        self.table = self.storage(warehouse.spark, f"{self.folder}/table", self.schema, self.keys)
 
     @abstractmethod
     def stream(self, live: Warehouse) -> DataFrame:
@@ -87,14 +85,6 @@ class LiveTable(ABC):
         """Process everything that has arrived, then stop."""
         self.start().awaitTermination()
 
-    def add_to_table(self, increments: DataFrame, batch_id: int) -> None:
-        """Upsert the stored measures plus `increments`, for tables whose measures are counts."""
-        measures = [name for name in increments.columns if name not in self.keys]
-        totals = [f"{name} + ifnull(stored.{name}, 0) AS {name}" for name in measures]
-        stored = self.table.read().select(*self.keys, F.struct(*measures).alias("stored"))
-        changes = increments.join(stored, list(self.keys), "left").selectExpr(*self.keys, *totals)
-        self.table.upsert(changes, batch_id)
-
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
         if batch_id > self.table.version():
             self.apply(batch, batch_id)

@@ -11,6 +11,7 @@ from storekpi.functions.conditions import is_delivery
 from storekpi.operators.totals import stack
 from storekpi.plans.populations import completed_sales
 from storekpi.rules import Rules
+from storekpi.sources.keyed_table import CounterTable
 from storekpi.sources.sizes import fits_broadcast
 from storekpi.sources.warehouse import Source, Warehouse
 from storekpi.streaming.ledger import Ledger
@@ -35,6 +36,7 @@ class LiveSlowServing(LiveTable):
     inputs = ("salesorders", "platform_orders")
     schema = "store_id bigint, local_day date, order_count bigint, slow_orders bigint"
     keys = ("store_id", "local_day")
+    storage = CounterTable
 
     def __init__(self, warehouse: Warehouse, inbox: str, output: str):
         super().__init__(warehouse, inbox, output)
@@ -92,7 +94,7 @@ class LiveSlowServing(LiveTable):
             )
             .where("order_count + slow_orders > 0")
         )
-        self.add_to_table(increments, batch_id)
+        self.table.upsert(increments, batch_id)
 
     def read(self) -> DataFrame:
         return self.table.read().withColumn("slow_share", F.expr("slow_orders / order_count"))

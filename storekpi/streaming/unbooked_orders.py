@@ -58,14 +58,12 @@ class LiveUnbookedOrders(LiveTable):
             )
             touched = batch.dropna(subset=["external_id", "first_seen_at"]).select(*_CASE)
             watched = self.table.read().where("status <> 'booked'")
+            # What changes: open cases with news, cases that were settled, and those now due.
+            still_open = touched.where(status != "booked")
+            booked = touched.where(status == "booked")
+            settled = booked.join(watched.select("external_id"), "external_id")
             due = watched.where((F.col("status") == "waiting") & (status == "overdue"))
-            changes = stack(
-                [
-                    touched.where(status != "booked"),
-                    touched.where(status == "booked").join(watched, "external_id", "left_semi"),
-                    due.join(touched, "external_id", "left_anti"),
-                ]
-            )
+            changes = stack([still_open, settled, due.join(touched, "external_id", "left_anti")])
             self.table.upsert(changes.withColumn("status", status), batch_id)
 
     def read(self) -> DataFrame:

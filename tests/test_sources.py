@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from storekpi import Rules, SchemaError, Warehouse
 from storekpi.jobs.exports import export_weekly_report
 from storekpi.sources.folders import materialize, shared_folder
-from storekpi.sources.keyed_table import KeyedTable
+from storekpi.sources.keyed_table import CounterTable, KeyedTable
 from storekpi.sources.literals import literal_table
 from storekpi.sources.sheets import write_sheet
 from tests.support.comparison import rows_of
@@ -110,6 +110,14 @@ def test_keyed_table_behaves_like_a_dictionary_across_snapshots(request, tmp_pat
     assert len(table.superseded_folders()) == 3
 
 
+def test_counter_table_adds_up_across_snapshots(spark, tmp_path):
+    schema = "key string, total bigint"
+    table = CounterTable(spark, str(tmp_path), schema, ["key"], max_changes=1)
+    for increments in ({"a": 1}, {"a": 2, "b": 5}, {"b": 1}, {"a": 4}):
+        table.upsert(literal_table(spark, increments.items(), schema))
+    assert sorted(rows_of(table.read())) == [("a", 7), ("b", 6)]
+
+
 def test_keyed_table_skips_a_version_that_it_has(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"])
     table.upsert(literal_table(spark, [(1, "first")], PAIRS), version=7)
