@@ -116,21 +116,24 @@ def daily_order_anomalies(
         "quiet_until", F.coalesce(F.date_sub(next_day, 1), "day")
     )
     same_weekday = Window.partitionBy("store_id", "weekday").orderBy("local_day")
-    earlier = {f"back_{n}": F.lag("order_count", n).over(same_weekday) for n in range(1, weeks + 1)}
+    earlier = F.array(*[F.lag("order_count", n + 1).over(same_weekday) for n in range(weeks)])
     is_unbroken = F.lag("local_day", weeks).over(same_weekday) == F.date_sub("local_day", 7 * weeks)
-    usual = F.col("usual_count")
-    difference = F.abs(F.col("order_count") - usual)
+
+    def deviation(count: Column) -> Column:
+        return F.abs(count - F.col("usual_count"))
+
+    difference = deviation(F.col("order_count"))
     return (
         calendar_days(warehouse, stretches, "day", "quiet_until", "local_day")
         .selectExpr("store_id", "local_day", "if(local_day = day, orders, 0) AS order_count")
         .withColumn("weekday", F.weekday("local_day"))
-        .withColumns({**earlier, "is_unbroken": is_unbroken})
-        .where("is_unbroken")
-        .withColumn("usual_count", _median_of([F.col(name) for name in earlier]))
-        .withColumn("spread", _median_of([F.abs(F.col(name) - usual) for name in earlier]))
-        .where((difference >= min_difference) & (difference > min_spreads * F.col("spread")))
+        .withColumns({"earlier": earlier, "is_unbroken": is_unbroken})
+        .withColumn("usual_count", _median_of(F.col("earlier"), weeks))
+        .where(F.col("is_unbroken") & (difference >= min_difference))
+        .withColumn("spread", _median_of(F.transform("earlier", deviation), weeks))
+        .where(difference > min_spreads * F.col("spread"))
         .withColumn("direction", F.expr("if(order_count > usual_count, 'high', 'low')"))
-        .drop(*earlier, "weekday", "is_unbroken")
+        .drop("weekday", "earlier", "is_unbroken")
     )
 
 
@@ -199,6 +202,6 @@ def _league_scores(warehouse: Warehouse, min_orders: int) -> DataFrame:
     )
 
 
-def _median_of(values: list[Column]) -> Column:
-    ordered = F.sort_array(F.array(*values))
-    return (F.get(ordered, (len(values) - 1) // 2) + F.get(ordered, len(values) // 2)) / 2
+def _median_of(values: Column, size: int) -> Column:
+    ordered = F.sort_array(values)
+    return (F.get(ordered, (size - 1) // 2) + F.get(ordered, size // 2)) / 2

@@ -39,7 +39,9 @@ def speed_band(seconds: Column, rules: Rules) -> Column:
 def adjusted_availability(rules: Rules) -> Column:
     """An item's availability, where a bundle that could be ordered at all counts as 100."""
     availability = F.col("availability_percentage")
-    return F.when((availability > 0) & is_bundle(rules), 100.0).otherwise(availability)
+    # Most rows are at 100 already, and testing for that first saves comparing their names.
+    is_overridden = (availability != 100) & (availability > 0) & is_bundle(rules)
+    return F.when(is_overridden, 100.0).otherwise(availability)
 
 
 def unavailability(availability: Column) -> Column:
