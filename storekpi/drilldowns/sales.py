@@ -7,7 +7,7 @@ from storekpi.functions.clock import local_datetime, local_time, to_instant
 from storekpi.functions.conditions import is_delivery, is_live
 from storekpi.functions.measures import speed_band, till_seconds
 from storekpi.plans.populations import timed_sales, transaction_rows
-from storekpi.plans.servings import coded_rows, serving_weights
+from storekpi.plans.servings import coded_rows, servings_per_order
 from storekpi.sources.warehouse import Source, Warehouse
 
 _SALE = ["reference_external_id", "store_id"]
@@ -78,16 +78,7 @@ def store_slow_tickets(spark: SparkSession, source: Source) -> DataFrame:
 
 def order_servings(spark: SparkSession, source: Source) -> DataFrame:
     """How many times each order weighs in its store's slow-serving share, and as slow."""
-    return (
-        serving_weights(Warehouse.of(spark, source))
-        .selectExpr(
-            "external_id",
-            "store_id",
-            "brand_rows * kept AS servings",
-            "brand_rows * slow AS slow_servings",
-        )
-        .where("servings > 0")
-    )
+    return servings_per_order(Warehouse.of(spark, source)).where("servings > 0")
 
 
 def coded_brand_lines(spark: SparkSession, source: Source) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storekpi.plans.calendar import report_weeks
 from storekpi.plans.reports import WEEKLY_KPIS, WEEKLY_TABLES, weekly_lines
-from storekpi.plans.servings import serving_counts
+from storekpi.plans.servings import servings_per_store
 from storekpi.sources.folders import find, scratch_folder, touch
 from storekpi.sources.keyed_table import KeyedTable
 from storekpi.sources.literals import literal_table
@@ -73,7 +73,7 @@ class WeeklyHistory:
     def _store_servings(self, warehouse: Warehouse) -> DataFrame:
         """The all-time serving counts. They are stored once, so all years show the same share."""
         if self._servings.version() < 0:
-            self._servings.upsert(serving_counts(warehouse).where("store_id IS NOT NULL"))
+            self._servings.upsert(servings_per_store(warehouse).where("store_id IS NOT NULL"))
         return self._servings.read()
 
     def _partition(self, year: int) -> str:

@@ -45,7 +45,8 @@ def join_facts(
     """
     spark = frames[0].sparkSession
     salts = map_concurrently(spark, lambda frame: _salt_counts(frame, key), raw or frames)
-    return _join_salted(frames, salts, [key], "inner")
+    # Repeated rows compress so well that a large fact table can look small enough to broadcast.
+    return _join_salted([frame.hint("merge") for frame in frames], salts, [key], "inner")
 
 
 def _salt_counts(frame: DataFrame, key: str) -> Column | None:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storekpi.functions.conditions import is_completed, is_store_fault
-from storekpi.plans.servings import serving_counts
+from storekpi.plans.servings import servings_per_store
 from storekpi.plans.tallies import (
     Tallies,
     combine,
@@ -52,7 +52,8 @@ def cancellation_rate_table(tallies: Tallies) -> DataFrame:
 
 def slow_share_table(tallies: Tallies) -> DataFrame:
     """`pct`, the unrounded share of slow servings over all history, shown in every period."""
-    totals = combine(tallies.all_time(serving_counts(tallies.warehouse))).where("servings > 0")
+    servings = servings_per_store(tallies.warehouse).where("servings > 0")
+    totals = combine(tallies.all_time(servings))
     return _labelled(tallies, totals, F.expr("slow_servings / servings AS pct"))
 
 

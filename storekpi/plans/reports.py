@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storekpi.functions.measures import RATE_PLACES, display_name, rounded_ratio, unavailability
 from storekpi.operators.periods import Periods
-from storekpi.plans.servings import serving_counts
+from storekpi.plans.servings import servings_per_store
 from storekpi.plans.tallies import (
     Tallies,
     combine,
@@ -34,10 +34,10 @@ def weekly_lines(
 
     If the name of a store without an alias is another store's alias, that other store gets two
     complaint rates or two cancellation rates, and a line for every combination of them.
-    `store_servings` lets several reports share one result of `serving_counts`.
+    `store_servings` lets several reports share one result of `servings_per_store`.
     """
     if store_servings is None:
-        store_servings = serving_counts(warehouse)
+        store_servings = servings_per_store(warehouse)
     tallies = Tallies.by_display_name(warehouse, weeks)
     totals = combine(
         tallies.adjusted_availability(),

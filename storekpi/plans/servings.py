@@ -6,7 +6,7 @@ the detail view lists the combinations. Everything else multiplies per-code coun
 much repeated code costs no more than its rows.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storekpi.functions.clock import local_day, local_hour, local_time
@@ -17,6 +17,12 @@ from storekpi.operators.totals import add_up
 from storekpi.plans.populations import completed_sales, known
 from storekpi.sources.warehouse import Source, Warehouse
 
+# From counts of sales rows that are timed, untimed and slow by the till, and of their partners.
+_SERVINGS = (
+    "brand_rows * (1D * timed * platform_rows + 1D * untimed * platform_kept) AS servings",
+    "brand_rows * (1D * slow * platform_rows + 1D * untimed * platform_slow) AS slow_servings",
+)
+
 
 def serving_time_detail(spark: SparkSession, source: Source) -> DataFrame:
     """Every serving with its store, brand, channel, local time and speed band.
@@ -74,55 +80,66 @@ def serving_candidates(warehouse: Warehouse) -> DataFrame:
 
 def code_partners(warehouse: Warehouse) -> DataFrame:
     """Per order code: its brand rows, and its platform rows in all, timed, kept and slow."""
-    rules = warehouse.rules
-    brand_rows = coded_rows(warehouse, "salesorder_brands").selectExpr(
-        "external_id", "1 AS brand_rows"
-    )
-    platform_rows = coded_rows(warehouse, "platform_orders").selectExpr(
-        "external_id",
-        "1 AS platform_rows",
-        "int(kitchen_preparation_duration IS NOT NULL) AS platform_timed",
-        f"int(kitchen_preparation_duration > {rules.serving_floor:d}) AS platform_kept",
-        f"int(kitchen_preparation_duration > {rules.slow_above:d}) AS platform_slow",
-    )
-    return add_up(["external_id"], brand_rows, platform_rows)
+    brand_rows = coded_rows(warehouse, "salesorder_brands")
+    brand_flags = brand_rows.selectExpr("external_id", "1 AS brand_rows")
+    return add_up(["external_id"], brand_flags, _platform_flags(warehouse))
 
 
-def serving_weights(warehouse: Warehouse, **by: Column) -> DataFrame:
-    """Per order code, `store_id` and `by`: the `kept` and `slow` servings of each brand row.
+def servings_per_order(warehouse: Warehouse) -> DataFrame:
+    """The number of `servings` and `slow_servings` per order code and `store_id`.
 
-    They are doubles, because a product of row counts can exceed a bigint.
+    They are doubles, because a product of three row counts can exceed a bigint.
     """
     is_slow = F.col("serving_seconds") > warehouse.rules.slow_above
     sales = (
         serving_candidates(warehouse)
-        .withColumns(by)
-        .groupBy("external_id", "store_id", *by)
+        .groupBy("external_id", "store_id")
         .agg(
-            F.expr("double(count(serving_seconds)) AS timed"),
-            F.expr("double(count_if(serving_seconds IS NULL)) AS untimed"),
-            F.count_if(is_slow).cast("double").alias("timed_slow"),
+            F.expr("count(serving_seconds) AS timed"),
+            F.expr("count_if(serving_seconds IS NULL) AS untimed"),
+            F.count_if(is_slow).alias("slow"),
         )
     )
-    return sales.join(code_partners(warehouse), "external_id").selectExpr(
-        "external_id",
-        "store_id",
-        *by,
-        "brand_rows",
-        "timed * platform_rows + untimed * platform_kept AS kept",
-        "timed_slow * platform_rows + untimed * platform_slow AS slow",
-    )
+    matched = sales.join(code_partners(warehouse), "external_id")
+    return matched.selectExpr("external_id", "store_id", *_SERVINGS)
 
 
-def serving_counts(warehouse: Warehouse) -> DataFrame:
+def servings_per_store(warehouse: Warehouse) -> DataFrame:
     """The number of `servings` and `slow_servings` per `store_id`, over all history."""
-    per_code = serving_weights(warehouse).selectExpr(
-        "store_id", "brand_rows * kept AS servings", "brand_rows * slow AS slow_servings"
+    return add_up(["store_id"], servings_per_order(warehouse).drop("external_id"))
+
+
+def servings_per_brand(warehouse: Warehouse) -> DataFrame:
+    """Each sales row once per `brand_id` of its code, with its `servings` and `slow_servings`."""
+    sales = serving_candidates(warehouse).selectExpr(
+        "*",
+        "int(serving_seconds IS NOT NULL) AS timed",
+        "int(serving_seconds IS NULL) AS untimed",
+        f"if(serving_seconds > {warehouse.rules.slow_above:d}, 1, 0) AS slow",
+    )
+    partners = (
+        coded_rows(warehouse, "salesorder_brands")
+        .groupBy("external_id", "brand_id")
+        .agg(F.count("*").alias("brand_rows"))
+        .join(add_up(["external_id"], _platform_flags(warehouse)), "external_id")
+    )
+    return lookup(sales, partners, "external_id").selectExpr(
+        "store_id", "brand_id", "channel_id", "ordered_at", *_SERVINGS
     )
-    return add_up(["store_id"], per_code)
 
 
 def coded_rows(warehouse: Warehouse, table: str) -> DataFrame:
     """The rows of an order table that have an order code, with that named `external_id`."""
     rows = warehouse.table(table).withColumnRenamed("reference_external_id", "external_id")
     return rows.where("external_id IS NOT NULL")
+
+
+def _platform_flags(warehouse: Warehouse) -> DataFrame:
+    rules = warehouse.rules
+    return coded_rows(warehouse, "platform_orders").selectExpr(
+        "external_id",
+        "1 AS platform_rows",
+        "int(kitchen_preparation_duration IS NOT NULL) AS platform_timed",
+        f"int(kitchen_preparation_duration > {rules.serving_floor:d}) AS platform_kept",
+        f"int(kitchen_preparation_duration > {rules.slow_above:d}) AS platform_slow",
+    )
