@@ -3,7 +3,7 @@
 import string
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storekpi.functions.clock import local_day, local_month
@@ -118,22 +118,20 @@ def daily_order_anomalies(
     same_weekday = Window.partitionBy("store_id", "weekday").orderBy("local_day")
     earlier = F.array(*[F.lag("order_count", n + 1).over(same_weekday) for n in range(weeks)])
     is_unbroken = F.lag("local_day", weeks).over(same_weekday) == F.date_sub("local_day", 7 * weeks)
-
-    def deviation(count: Column) -> Column:
-        return F.abs(count - F.col("usual_count"))
-
-    difference = deviation(F.col("order_count"))
+    usual_count = (F.get("earlier", (weeks - 1) // 2) + F.get("earlier", weeks // 2)) / 2
+    difference = F.expr("abs(order_count - usual_count)")
     return (
         calendar_days(warehouse, stretches, "day", "quiet_until", "local_day")
         .selectExpr("store_id", "local_day", "if(local_day = day, orders, 0) AS order_count")
         .withColumn("weekday", F.weekday("local_day"))
-        .withColumns({"earlier": earlier, "is_unbroken": is_unbroken})
-        .withColumn("usual_count", _median_of(F.col("earlier"), weeks))
+        .withColumns({"earlier": F.sort_array(earlier), "is_unbroken": is_unbroken})
+        .withColumn("usual_count", usual_count)
         .where(F.col("is_unbroken") & (difference >= min_difference))
-        .withColumn("spread", _median_of(F.transform("earlier", deviation), weeks))
+        .withColumn("earlier_count", F.explode("earlier"))
+        .groupBy("store_id", "local_day", "order_count", "usual_count")
+        .agg(F.expr("median(abs(earlier_count - usual_count)) AS spread"))
         .where(difference > min_spreads * F.col("spread"))
         .withColumn("direction", F.expr("if(order_count > usual_count, 'high', 'low')"))
-        .drop("weekday", "earlier", "is_unbroken")
     )
 
 
@@ -200,8 +198,3 @@ def _league_scores(warehouse: Warehouse, min_orders: int) -> DataFrame:
             "complaints / timed_orders AS complaints_per_order",
         )
     )
-
-
-def _median_of(values: Column, size: int) -> Column:
-    ordered = F.sort_array(values)
-    return (F.get(ordered, (size - 1) // 2) + F.get(ordered, size // 2)) / 2

@@ -1,5 +1,7 @@
 """The command line, run in the tests' session."""
 
+from pathlib import Path
+
 import pytest
 
 from storekpi import cli
@@ -58,3 +60,8 @@ def test_an_option_that_a_query_lacks_is_refused(run):
 def test_list_describes_every_query(capsys):
     cli.main(["list"])
     assert [line.split(":")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+
+
+def test_the_documentation_lists_every_query():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in page] == []
