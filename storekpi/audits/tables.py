@@ -1,12 +1,16 @@
 """Checks of each source table by itself, to run before a report."""
 
+from collections.abc import Iterable
+from itertools import groupby
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StructField
 
 from storekpi.functions.clock import local_day, month_start
 from storekpi.operators.quantiles import cumulate, percentile
-from storekpi.operators.totals import add_up, stack
+from storekpi.operators.totals import stack
 from storekpi.plans.populations import business_day
 from storekpi.sources.literals import literal_table
 from storekpi.sources.schemas import EVENT_TIMES, FACT_TABLES, FOREIGN_KEYS, SCHEMAS
@@ -21,55 +25,78 @@ NATURAL_KEYS = {
     "reviews": ["id"],
 }
 
-_COLUMN_KEYS = ["source_table", "column_name"]
+
+class _SourceColumn(NamedTuple):
+    number: int
+    table: str
+    name: str
+    kind: str
 
 
 def source_column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Nulls and exact distinct values of every fact column, and padding and length of text."""
     warehouse = Warehouse.of(spark, source).require(FACT_TABLES)
-    fields = [(table, field) for table in FACT_TABLES for field in SCHEMAS[table]]
-    columns = literal_table(
-        spark,
-        [(table, field.name, field.dataType == StringType()) for table, field in fields],
-        "source_table string, column_name string, is_text boolean",
-    )
-    values = [_value_counts(warehouse, table) for table in FACT_TABLES]
-    # The list of columns goes in too, so that those of an empty table still get their rows.
-    return stack([columns, *values]).groupBy(*_COLUMN_KEYS).agg(
-        F.expr("coalesce(sum(occurrences), 0) AS row_count"),
-        F.expr("sum(if(is_null, occurrences, 0)) AS null_count"),
+    columns = _numbered((table, field) for table in FACT_TABLES for field in SCHEMAS[table])
+    summaries = []
+    for kind in sorted({column.kind for column in columns}):
+        values = _value_counts(warehouse, [column for column in columns if column.kind == kind])
+        # Text is measured once per distinct value rather than once per row.
+        text = "value" if kind == "string" else "string(NULL)"
+        summaries.append(
+            values.selectExpr(
+                "number",
+                "occurrences",
+                "value IS NULL AS is_null",
+                f"startswith({text}, ' ') OR endswith({text}, ' ') AS is_padded",
+                f"length({text}) AS text_length",
+            )
+        )
+    profiles = stack(summaries).groupBy("number").agg(
+        F.expr("sum(occurrences) AS row_count"),
+        F.expr("sum(occurrences) FILTER (WHERE is_null) AS null_count"),
         F.expr("count_if(NOT is_null) AS distinct_count"),
-        F.expr("if(any(is_text), sum(if(is_padded, occurrences, 0)), NULL) AS padded_count"),
+        F.expr("sum(occurrences) FILTER (WHERE is_padded) AS padded_count"),
         F.expr("bigint(max(text_length)) AS max_length"),
     )
+    return (
+        _for_every_column(columns, profiles)
+        .fillna(0, ["row_count", "null_count", "distinct_count", "padded_count"])
+        .withColumn("padded_count", F.expr("if(kind = 'string', padded_count, NULL)"))
+        .drop("kind")
+    )
 
 
 def dangling_reference_audit(spark: SparkSession, source: Source) -> DataFrame:
     """The null and unknown references, which make rows vanish from the reports."""
     warehouse = Warehouse.of(spark, source).require([*FACT_TABLES, *FOREIGN_KEYS])
-    references = {
-        table: [name for name in SCHEMAS[table].names if name in FOREIGN_KEYS.values()]
+    targets = {key: table for table, key in FOREIGN_KEYS.items()}
+    references = _numbered(
+        (table, field)
         for table in (*FACT_TABLES, "merchants")
-    }
-    used = stack(_id_counts(warehouse, table, keys) for table, keys in references.items())
-    targets = stack(
-        warehouse.table(table).selectExpr(f"'{key}' AS column_name", "id", "true AS found")
-        for table, key in FOREIGN_KEYS.items()
+        for field in SCHEMAS[table]
+        if field.name in targets
     )
-    per_id = (
-        used.join(targets, ["column_name", "id"], "left")
-        .withColumn("dangles", F.expr("id IS NOT NULL AND found IS NULL"))
-        .selectExpr(
-            *_COLUMN_KEYS,
-            "row_count",
-            "if(id IS NULL, row_count, 0) AS null_rows",
-            "if(dangles, row_count, 0) AS dangling_rows",
-            "int(dangles) AS dangling_ids",
+    known_ids = stack(
+        warehouse.table(table).select(
+            F.explode(F.lit([r.number for r in references if r.name == key])).alias("number"),
+            F.col("id").alias("value"),
+            F.lit(True).alias("found"),
         )
+        for key, table in targets.items()
     )
-    names = [(table, key) for table, keys in references.items() for key in keys]
-    every_reference = literal_table(spark, names, "source_table string, column_name string")
-    return add_up(_COLUMN_KEYS, per_id, every_reference)
+    dangles = "value IS NOT NULL AND found IS NULL"
+    counts = (
+        _value_counts(warehouse, references)
+        .join(known_ids, ["number", "value"], "left")
+        .groupBy("number")
+        .agg(
+            F.expr("sum(occurrences) AS row_count"),
+            F.expr("sum(occurrences) FILTER (WHERE value IS NULL) AS null_rows"),
+            F.expr(f"sum(occurrences) FILTER (WHERE {dangles}) AS dangling_rows"),
+            F.expr(f"count_if({dangles}) AS dangling_ids"),
+        )
+    )
+    return _for_every_column(references, counts).fillna(0).drop("kind")
 
 
 def repeated_key_audit(spark: SparkSession, source: Source) -> DataFrame:
@@ -78,7 +105,7 @@ def repeated_key_audit(spark: SparkSession, source: Source) -> DataFrame:
     Rows that differ only in `synced_at` are copies of one version. Incomplete keys are ignored.
     """
     warehouse = Warehouse.of(spark, source).require(FACT_TABLES)
-    return stack(_key_repeats(warehouse, table) for table in FACT_TABLES)
+    return stack(map_concurrently(spark, lambda table: _key_repeats(warehouse, table), FACT_TABLES))
 
 
 def late_row_profile(spark: SparkSession, source: Source) -> DataFrame:
@@ -107,56 +134,59 @@ def late_row_profile(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _value_counts(warehouse: Warehouse, table: str) -> DataFrame:
-    """One row per column and distinct value of a table, from a single scan.
+def _numbered(fields: Iterable[tuple[str, StructField]]) -> list[_SourceColumn]:
+    return [
+        _SourceColumn(number, table, field.name, field.dataType.simpleString())
+        for number, (table, field) in enumerate(fields)
+    ]
 
-    Values keep their types, and text is measured once per distinct value rather than per row.
-    """
-    names = SCHEMAS[table].names
-    texts = [field.name for field in SCHEMAS[table] if field.dataType == StringType()]
-    which = " ".join(f"WHEN grouping({name}) = 0 THEN '{name}'" for name in names)
-    # In each grouping set all other columns are null, so the first non-null text is its own.
-    text = f"coalesce({', '.join(texts)})"
-    return (
-        warehouse.table(table)
-        .groupingSets([[name] for name in names], *names)
-        .agg(F.expr(f"CASE {which} END AS column_name"), F.expr("count(*) AS occurrences"))
-        .selectExpr(
-            f"'{table}' AS source_table",
-            "column_name",
-            "occurrences",
-            " AND ".join(f"{name} IS NULL" for name in names) + " AS is_null",
-            f"startswith({text}, ' ') OR endswith({text}, ' ') AS is_padded",
-            f"length({text}) AS text_length",
-        )
-    )
 
+def _value_counts(warehouse: Warehouse, columns: list[_SourceColumn]) -> DataFrame:
+    """The `occurrences` of each `value` in columns of one type, which go by their `number`."""
+    cells = []
+    for table, group in groupby(columns, lambda column: column.table):
+        pairs = [f"struct({column.number} AS number, {column.name} AS value)" for column in group]
+        cells.append(warehouse.table(table).selectExpr(f"inline(array({', '.join(pairs)}))"))
+    return stack(cells).groupBy("number", "value").agg(F.count("*").alias("occurrences"))
 
-def _id_counts(warehouse: Warehouse, table: str, keys: list[str]) -> DataFrame:
-    """How often each id occurs in each of a table's reference columns, from a single scan."""
-    return (
-        warehouse.table(table)
-        .select(F.posexplode(F.array(*keys)).alias("position", "id"))
-        .groupBy("position", "id")
-        .agg(F.count("*").alias("row_count"))
-        .withColumns({"source_table": F.lit(table), "column_name": F.get(F.lit(keys), "position")})
-    )
+
+def _for_every_column(columns: list[_SourceColumn], figures: DataFrame) -> DataFrame:
+    """Figures per `number`, with the columns' names. Those of an empty table get nulls."""
+    schema = "number int, source_table string, column_name string, kind string"
+    names = literal_table(figures.sparkSession, columns, schema)
+    return names.join(figures, "number", "left").drop("number")
 
 
 def _key_repeats(warehouse: Warehouse, table: str) -> DataFrame:
+    """A table's line of the audit.
+
+    Most keys occur once, which their hashes are enough to show. Only the rows with a repeated
+    hash are compared in full, so a collision costs a little time and never changes the result.
+    """
     key = NATURAL_KEYS[table]
     rows = warehouse.table(table).drop("synced_at").dropna(subset=key)
-    return (
-        rows.groupBy(*rows.columns)
+    hashed = rows.withColumn("key_hash", F.xxhash64(*key))
+    # One row for each repeated hash, and one with a null hash that counts all the others.
+    hashes = materialize(
+        hashed.groupBy("key_hash")
+        .agg(F.expr("count(*) > 1 AS repeats"))
+        .groupBy(F.expr("if(repeats, key_hash, NULL) AS key_hash"))
+        .agg(F.expr("count(*) AS keys"))
+    )
+    single = hashes.where("key_hash IS NULL").selectExpr("keys", "1 AS key_rows", "1 AS versions")
+    compared = (
+        lookup(hashed, hashes.select("key_hash"), "key_hash", "left_semi")
+        .groupBy(*rows.columns)
         .agg(F.expr("count(*) AS copies"))
         .groupBy(*key)
         .agg(F.expr("sum(copies) AS key_rows"), F.expr("count(*) AS versions"))
-        .selectExpr(
-            f"'{table}' AS source_table",
-            "count(*) AS key_count",
-            "count_if(key_rows > 1) AS repeated_keys",
-            "count_if(versions > 1) AS conflicting_keys",
-            "coalesce(sum(key_rows - versions), 0) AS surplus_copies",
-            "coalesce(max(key_rows), 0) AS max_rows_per_key",
-        )
+        .selectExpr("1 AS keys", "key_rows", "versions")
+    )
+    return stack([single, compared]).selectExpr(
+        f"'{table}' AS source_table",
+        "coalesce(sum(keys), 0) AS key_count",
+        "count_if(key_rows > 1) AS repeated_keys",
+        "count_if(versions > 1) AS conflicting_keys",
+        "coalesce(sum(key_rows - versions), 0) AS surplus_copies",
+        "coalesce(max(key_rows), 0) AS max_rows_per_key",
     )
