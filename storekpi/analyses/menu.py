@@ -103,10 +103,8 @@ def item_outage_spells(spark: SparkSession, source: Source) -> DataFrame:
             F.expr("count(*) AS spell_days"),
         )
     )
-    # Spells are far fewer than days, so hashing them saves sorting the days.
     return (
         spells.withColumn("date", F.date_add("end_day", 1))
-        .hint("shuffle_hash")
         .join(days.where("sign > 0"), [*item, "date"], "left")
         .selectExpr(*item, "start_day", "end_day", "spell_days", "sign IS NOT NULL AS recovered")
     )

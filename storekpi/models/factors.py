@@ -16,12 +16,13 @@ from storekpi.operators.joins import lookup
 class FactorModel:
     """The model in `folder`. Features are bigint columns; a null or unseen value has factor 1."""
 
-    def __init__(self, spark: SparkSession, folder: str, features: Sequence[str]):
+    def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._features = features
 
-    def fit(self, cells: DataFrame, prior_examples: float, prior_mean: float) -> None:
+    def fit(
+        self, cells: DataFrame, features: Sequence[str], prior_examples: float, prior_mean: float
+    ) -> None:
         """Fit and save the model, from cells with the features, `examples` and their `total`.
 
         Each feature in turn explains what the earlier ones left: a value's factor is its actual
@@ -36,25 +37,26 @@ class FactorModel:
         prior = prior_examples * mean
         factor = (F.sum("total") + prior) / (F.expr("sum(examples * prediction)") + prior)
         cells = cells.withColumn("prediction", F.lit(mean))
-        for feature in self._features:
+        for feature in features:
             factors = cells.groupBy(feature).agg(factor.alias("factor"))
             factors.write.parquet(f"{self._folder}/{feature}")
-            cells = self._apply(cells, feature)
+            cells = self.adjust(cells, feature)
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the saved model's `prediction` to rows that have the features."""
+    def predict(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
+        """Add a `prediction`: the saved mean times the saved factors of the given features."""
         rows = rows.withColumn("prediction", F.lit(self._mean()))
-        for feature in self._features:
-            rows = self._apply(rows, feature)
+        for feature in features:
+            rows = self.adjust(rows, feature)
         return rows
 
-    def _mean(self) -> float:
-        return self._spark.read.schema("mean double").parquet(f"{self._folder}/mean").first().mean
-
-    def _apply(self, rows: DataFrame, feature: str) -> DataFrame:
+    def adjust(self, rows: DataFrame, feature: str) -> DataFrame:
+        """Multiply each row's `prediction` by the saved factor of one more feature."""
         reader = self._spark.read.schema(f"{feature} bigint, factor double")
         return (
             lookup(rows, reader.parquet(f"{self._folder}/{feature}"), feature, "left")
             .withColumn("prediction", F.expr("prediction * ifnull(factor, 1)"))
             .drop("factor")
         )
+
+    def _mean(self) -> float:
+        return self._spark.read.schema("mean double").parquet(f"{self._folder}/mean").first().mean

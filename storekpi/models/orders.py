@@ -25,7 +25,8 @@ from storekpi.rules import DEFAULT_HOLDOUT_FROM
 from storekpi.sources.folders import materialize, scratch_folder
 from storekpi.sources.warehouse import Source, Warehouse
 
-ORDER_FEATURES = ("local_hour", "store_id", "brand_id", "merchant_id")
+MERCHANT_FEATURES = ("store_id", "brand_id", "merchant_id")
+ORDER_FEATURES = ("local_hour", *MERCHANT_FEATURES)
 
 _ORDER = ["external_id", "merchant_id", "ordered_at"]
 
@@ -52,11 +53,12 @@ def prep_time_model(
     keep = is_completed() & has_plausible_prep(rules)
     training, held_out = _split_examples(warehouse, keep, actual, holdout_from)
 
-    model = FactorModel(spark, model_folder or scratch_folder(spark, "model"), ORDER_FEATURES)
+    model = FactorModel(spark, model_folder or scratch_folder(spark, "model"))
     cells = _cells(training, F.ln("actual_seconds"), merchants)
-    model.fit(cells, _PREP_PRIOR_ORDERS, prior_mean=math.log(geometric_mean(rules.plausible_prep)))
+    mid_range = math.log(geometric_mean(rules.plausible_prep))
+    model.fit(cells, ORDER_FEATURES, _PREP_PRIOR_ORDERS, prior_mean=mid_range)
 
-    scored = model.predict(lookup(held_out, merchants, "merchant_id"))
+    scored = _scored(model, held_out, merchants)
     return scored.selectExpr(*_ORDER, "actual_seconds", "exp(prediction) AS predicted_seconds")
 
 
@@ -75,11 +77,11 @@ def cancellation_risk_model(
     outcome = (F.count_if(is_store_fault(warehouse.rules)) > 0).alias("was_cancelled")
     training, held_out = _split_examples(warehouse, F.lit(True), outcome, holdout_from)
 
-    model = FactorModel(spark, model_folder or scratch_folder(spark, "model"), ORDER_FEATURES)
+    model = FactorModel(spark, model_folder or scratch_folder(spark, "model"))
     cells = _cells(training, F.col("was_cancelled").cast("int"), merchants)
-    model.fit(cells, _RISK_PRIOR_ORDERS, prior_mean=0.5)
+    model.fit(cells, ORDER_FEATURES, _RISK_PRIOR_ORDERS, prior_mean=0.5)
 
-    scored = model.predict(lookup(held_out, merchants, "merchant_id"))
+    scored = _scored(model, held_out, merchants)
     return scored.selectExpr(*_ORDER, "was_cancelled", "least(prediction, 1D) AS risk")
 
 
@@ -104,3 +106,9 @@ def _cells(examples: DataFrame, target: Column, merchants: DataFrame) -> DataFra
         .agg(F.count("*").alias("examples"), F.sum(target).alias("total"))
         .join(merchants, "merchant_id")
     )
+
+
+def _scored(model: FactorModel, orders: DataFrame, merchants: DataFrame) -> DataFrame:
+    """Merchants are scored first, so that the orders meet only one table that can be large."""
+    usual = model.predict(merchants, MERCHANT_FEATURES).select("merchant_id", "prediction")
+    return model.adjust(lookup(orders, materialize(usual), "merchant_id"), "local_hour")

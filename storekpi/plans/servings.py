@@ -34,11 +34,8 @@ def serving_time_detail(spark: SparkSession, source: Source) -> DataFrame:
     stores = warehouse.dimension("stores").select("store_id", display_name().alias("store"))
     channels = warehouse.dimension("channels").selectExpr("channel_id", "name AS channels")
     brands = warehouse.dimension("brands").selectExpr("brand_id", "name AS brands")
-    rows = (
-        lookup(servings(warehouse), stores, "store_id", "left")
-        .join(channels, "channel_id")
-        .join(brands, "brand_id", "left")
-    )
+    sales = lookup(serving_candidates(warehouse), stores, "store_id", "left")
+    rows = _servings(warehouse, sales).join(channels, "channel_id").join(brands, "brand_id", "left")
     return rows.select(
         local_day("ordered_at", rules.zone).alias("date"),
         "store",
@@ -52,19 +49,6 @@ def serving_time_detail(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def servings(warehouse: Warehouse) -> DataFrame:
-    """One row per serving above the floor, with the sales order's columns and `serving_time`."""
-    brand_rows = coded_rows(warehouse, "salesorder_brands").select("external_id", "brand_id")
-    platform_rows = coded_rows(warehouse, "platform_orders").select(
-        "external_id", "kitchen_preparation_duration"
-    )
-    return (
-        join_facts([serving_candidates(warehouse), platform_rows, brand_rows], "external_id")
-        .withColumn("serving_time", F.coalesce("serving_seconds", "kitchen_preparation_duration"))
-        .where(F.col("serving_time") > warehouse.rules.serving_floor)
-    )
-
-
 def serving_candidates(warehouse: Warehouse) -> DataFrame:
     """The sales rows that yield servings if their code has partners in the other two tables."""
     rules = warehouse.rules
@@ -134,6 +118,19 @@ def coded_rows(warehouse: Warehouse, table: str) -> DataFrame:
     return rows.where("external_id IS NOT NULL")
 
 
+def _servings(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
+    """One row per serving above the floor, with the sales order's columns and `serving_time`."""
+    brand_rows = coded_rows(warehouse, "salesorder_brands").select("external_id", "brand_id")
+    platform_rows = coded_rows(warehouse, "platform_orders").select(
+        "external_id", "kitchen_preparation_duration"
+    )
+    return (
+        join_facts([sales, platform_rows, brand_rows], "external_id")
+        .withColumn("serving_time", F.coalesce("serving_seconds", "kitchen_preparation_duration"))
+        .where(F.col("serving_time") > warehouse.rules.serving_floor)
+    )
+
+
 def _platform_flags(warehouse: Warehouse) -> DataFrame:
     rules = warehouse.rules
     return coded_rows(warehouse, "platform_orders").selectExpr(

@@ -96,8 +96,8 @@ def test_an_unseen_merchant_is_quoted_from_its_store_by_the_saved_model(spark, t
 
     schema = ", ".join(f"{feature} bigint" for feature in ORDER_FEATURES)
     new_order = literal_table(spark, [(0, 1, None, 12)], schema)
-    saved = FactorModel(spark, str(tmp_path), ORDER_FEATURES)
-    assert math.exp(saved.predict(new_order).first().prediction) == pytest.approx(quote)
+    scored = FactorModel(spark, str(tmp_path)).predict(new_order, ORDER_FEATURES)
+    assert math.exp(scored.first().prediction) == pytest.approx(quote)
 
 
 def test_models_score_with_nothing_to_learn_from(spark, tables):
