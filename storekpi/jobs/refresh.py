@@ -11,13 +11,14 @@ from storekpi.plans.calendar import report_months
 from storekpi.plans.populations import business_day
 from storekpi.plans.reports import MONTHLY_KPIS, MONTHLY_TABLES, monthly_lines
 from storekpi.rules import DEFAULT_AS_OF, DEFAULT_YEAR
-from storekpi.sources.folders import scratch_folder
+from storekpi.sources.folders import find, scratch_folder, touch
 from storekpi.sources.keyed_table import KeyedTable
-from storekpi.sources.schemas import FACT_TABLES
+from storekpi.sources.schemas import FACT_TABLES, FOREIGN_KEYS
 from storekpi.sources.warehouse import Source, Warehouse
 
 DEFAULT_FIRST_RUN = datetime(2025, 11, 10, tzinfo=UTC)
 
+_DIMENSIONS = ["reference_dates", *FOREIGN_KEYS]
 _KEYS = ["store_id", "month_year"]
 _FIGURES = ["store", *MONTHLY_KPIS]
 _SCHEMA = (
@@ -37,6 +38,7 @@ class StoredMonthlyReport:
     def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
         self._table = KeyedTable(spark, f"{output}/monthly_report_table", _SCHEMA, _KEYS)
+        self._fingerprints = f"{output}/monthly_report_table/fingerprints"
 
     def refresh(
         self, source: Source, year: int, as_of: date, synced_since: datetime | None = None
@@ -44,14 +46,15 @@ class StoredMonthlyReport:
         """Recompute the report and upsert the lines that are new or differ.
 
         With `synced_since`, the time up to which the last refresh saw the facts, only new months
-        and those with rows synced since are recomputed. Leave it out after a dimension changed.
+        and those with rows synced since are recomputed, unless a dimension or rule has changed.
         """
         warehouse = Warehouse.of(self._spark, source).require(MONTHLY_TABLES)
         months = report_months(warehouse, year, as_of)
-        if synced_since:
+        latest, fingerprint = self._table.version(), _fingerprint(warehouse)
+        if synced_since and find(self._spark, self._fingerprints, f"{latest}_{fingerprint}"):
             months = self._stale_months(months, warehouse.synced(since=synced_since))
 
-        version = self._table.version() + 1
+        version = latest + 1
         stored = self._table.read().select(*_KEYS, F.struct(*_FIGURES).alias("stored"))
         changes = (
             monthly_lines(warehouse, months)
@@ -61,6 +64,7 @@ class StoredMonthlyReport:
             .withColumn("changed_in", F.lit(version))
         )
         self._table.upsert(changes, version)
+        touch(self._spark, f"{self._fingerprints}/{version}_{fingerprint}")
 
     def read(self) -> DataFrame:
         """The stored lines. `refresh_action` says what the latest refresh did to each."""
@@ -96,5 +100,12 @@ def monthly_report_refresh(
     return report.read()
 
 
+def _fingerprint(warehouse: Warehouse) -> int | None:
+    """A hash of all that the report depends on besides the facts."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*")), F.lit(repr(warehouse.rules))).alias("row_hash")
+    rows = stack(warehouse.table(name).select(row_hash) for name in _DIMENSIONS)
+    return rows.agg(F.bit_xor("row_hash")).first()[0]
+
+
 def _month_labels(rows: DataFrame) -> set[str]:
     return {row.month_year for row in rows.select("month_year").distinct().collect()}

@@ -82,6 +82,21 @@ def test_refresh_updates_old_months_survives_a_stop_and_can_be_repeated(
     assert lines() == {month: (mean, "unchanged") for month, (mean, _) in refreshed.items()}
 
 
+def test_refresh_revisits_quiet_months_only_after_a_dimension_changed(spark, tables, tmp_path):
+    cutoff = utc("2025-02-01")
+    report = StoredMonthlyReport(spark, str(tmp_path))
+
+    def refreshed(alias: str, prep: int) -> list[tuple]:
+        folder = tables(stores=[store(1, "Ltd", alias)], platform_orders=[order("A", prep=prep)])
+        report.refresh(folder, 2025, cutoff.date(), synced_since=cutoff)
+        return rows_of(report.read().select("store", "avg_serving_time", "refresh_action"))
+
+    assert refreshed("Alpha", 100) == [("Alpha", 100, "inserted")]
+    # The order is altered without being synced again, which shows if its month is read.
+    assert refreshed("Alpha", 200) == [("Alpha", 100, "unchanged")]
+    assert refreshed("Renamed", 200) == [("Renamed", 200, "updated")]
+
+
 def test_load_alters_no_value_and_doubles_no_row(spark, messy, tmp_path):
     facts = LoadedFacts(spark, str(tmp_path))
     facts.load(messy)
