@@ -1,6 +1,6 @@
 """Live tables give the same result however their rows arrive and wherever they stop."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 from pathlib import Path
 from random import Random
 from uuid import uuid4
@@ -15,7 +15,16 @@ from storekpi.streaming.menu_status import LiveMenuStatus
 from storekpi.streaming.slow_serving import LiveSlowServing
 from storekpi.streaming.unbooked_orders import LiveUnbookedOrders
 from tests.support.comparison import assert_matches_definition, rows_of
-from tests.support.tables import MORNING, cancellation, order, read_rows, sale, utc, write_rows
+from tests.support.tables import (
+    MORNING,
+    cancellation,
+    item,
+    order,
+    read_rows,
+    sale,
+    utc,
+    write_rows,
+)
 
 HOUR = timedelta(hours=1)
 MINUTE = timedelta(minutes=1)
@@ -85,6 +94,22 @@ def test_a_stream_reads_single_file_tables_in_place(spark, messy, tmp_path):
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
+def test_a_running_stream_starts_on_an_empty_inbox_and_splits_a_backlog(spark, no_facts, tmp_path):
+    arrivals = tmp_path / "mar_items.parquet"
+    arrivals.mkdir()
+    live = LiveMenuStatus(Warehouse.from_folder(spark, no_facts), str(tmp_path), str(tmp_path))
+    query = live.start(every="100 milliseconds", batch_bytes=1)
+    try:
+        for day, availability in (("2025-01-03", 0), ("2025-01-02", 80)):
+            write_rows(tmp_path / "staged", "mar_items", [item(day, availability)])
+            (tmp_path / "staged").rename(arrivals / f"{day}.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert live.table.version() == 1
+    assert rows_of(live.read()) == [(10, "Tea", date(2025, 1, 3), 0, None, date(2025, 1, 2))]
+
+
 def test_an_order_falls_due_with_the_clock_and_is_booked_late(feed):
     unbooked = feed(LiveUnbookedOrders)
     deadline, late = MORNING + 24 * HOUR, MORNING + 30 * HOUR
