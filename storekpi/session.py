@@ -1,31 +1,44 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for. No result depends on them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# No result depends on these; they only affect speed and how timestamps are displayed.
-DEFAULT_SETTINGS = {
+# Settings that can only be made when Spark starts.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A report has more generated classes than the default cache holds, so that a backfill or a
+    # stream would compile the same code again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column expression slows plan building.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+# Settings that apply unless the cluster or `spark-submit` has its own.
+_FALLBACK_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting wherever the measured partitions are small enough.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Unlike INT96, this encoding has min/max statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # A report has more generated classes than the default cache holds, so that a backfill or a
-    # stream would compile the same code again and again.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording the Python call site of every column expression dominates plan building.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. `settings` take precedence over the defaults."""
-    merged = {**DEFAULT_SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("storekpi").config(map=merged).getOrCreate()
+    """Start or join a session. `settings` take precedence over the library's own."""
+    builder = SparkSession.builder.appName("storekpi")
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    set_if_unset(spark, _FALLBACK_SETTINGS)
+    return spark
+
+
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of the settings that the session leaves unset, and return their keys."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    return unset
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -1,15 +1,16 @@
 """The frame that all live tables share: file streams in, exactly-once upserts out."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from storekpi.concurrency import map_concurrently
+from storekpi.session import set_if_unset
 from storekpi.sources.folders import scratch_folder
 from storekpi.sources.keyed_table import KeyedTable
 from storekpi.sources.warehouse import Warehouse, stream_parquet, table_path
@@ -78,8 +79,13 @@ class LiveTable(ABC):
             .trigger(**{"processingTime": every} if every else {"availableNow": True})
             .foreachBatch(self._apply_once)
         )
-        with _fallback_settings(spark, _STATE_SETTINGS):
+        # A stream keeps the settings that it starts with, so the session can have its own back.
+        borrowed = set_if_unset(spark, _STATE_SETTINGS)
+        try:
             return writer.start()
+        finally:
+            for key in borrowed:
+                spark.conf.unset(key)
 
     def catch_up(self) -> None:
         """Process everything that has arrived, then stop."""
@@ -125,16 +131,3 @@ def _deliver(delivery: Warehouse, tables: Sequence[str], inbox: str) -> None:
         delivery.table(name).write.mode("append").parquet(table_path(inbox, name))
 
     map_concurrently(delivery.spark, append, tables)
-
-
-@contextmanager
-def _fallback_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves unset. A stream keeps those it started with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -70,6 +70,11 @@ def test_rules_from_a_file(tmp_path):
     assert Rules.from_toml(file) == expected
 
 
+def test_the_sessions_own_settings_win_over_the_librarys(spark):
+    assert spark.conf.get("spark.sql.session.timeZone") == "America/New_York"
+    assert spark.conf.get("spark.sql.adaptive.forceOptimizeSkewedJoin") == "true"
+
+
 def test_intermediate_data_goes_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
