@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from storekpi import Rules, Warehouse
 from storekpi.functions.clock import today
@@ -242,3 +243,14 @@ def test_rerun_replaces_only_the_export_and_defaults_to_today(spark, tables, tmp
     export_monthly_report(spark, folder, str(tmp_path), yesterday.year)
     assert len(sheet_lines(tmp_path / "monthly_report")) == 3 * yesterday.month
     assert notes.read_text() == "kept"
+
+
+def test_a_run_that_fails_on_its_facts_keeps_the_last_export(spark, tables, tmp_path):
+    warehouse = Warehouse.from_folder(spark, tables(**FACTS))
+    export_monthly_report(spark, warehouse, str(tmp_path), 2025, AS_OF)
+    exported = sheet_lines(tmp_path / "monthly_report")
+    failing = F.expr("if(id > 0, raise_error('unreadable'), id)")
+    broken = warehouse.with_tables(reviews=warehouse.table("reviews").withColumn("id", failing))
+    with pytest.raises(Exception, match="unreadable"):
+        export_monthly_report(spark, broken, str(tmp_path), 2025, AS_OF)
+    assert sheet_lines(tmp_path / "monthly_report") == exported != []
