@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from storekpi.concurrency import map_concurrently
 from storekpi.sources.folders import scratch_folder
-from storekpi.sources.keyed_table import KeyedTable
+from storekpi.sources.keyed_table import CombiningTable
 from storekpi.sources.schemas import SCHEMAS
+from storekpi.sources.sizes import fits_broadcast
 from storekpi.sources.warehouse import Source, Warehouse
 
 DEFAULT_BATCH_CUTOFFS = (datetime(2025, 7, 1, tzinfo=UTC), datetime(2026, 1, 1, tzinfo=UTC))
@@ -29,19 +30,25 @@ _PRECEDENCE = (
 )
 
 
+class _NewestVersions(CombiningTable):
+    def combine(self, rows: DataFrame) -> DataFrame:
+        newest = rows.groupBy("external_id").agg(F.max(F.struct(*_PRECEDENCE)).alias("newest"))
+        return newest.select("external_id", "newest.*")
+
+
 class CurrentOrders:
     """One row per order code, and a quarantine for the rows that have no code."""
 
     def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
-        self._table = KeyedTable(spark, f"{output}/current_orders", _SCHEMA, ["external_id"])
+        self._table = _NewestVersions(spark, f"{output}/current_orders", _SCHEMA, ["external_id"])
         self._quarantine = f"{output}/current_orders_quarantine"
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """Merge a batch of platform orders. An older version never replaces a newer one.
 
         Batches may come in any order, and one that was stopped or is replayed under the same
-        `batch_id` doubles nothing. Only orders that change are written.
+        `batch_id` doubles nothing.
         """
 
         def set_aside() -> None:
@@ -49,7 +56,7 @@ class CurrentOrders:
             codeless.write.mode("overwrite").parquet(f"{self._quarantine}/batch_id={batch_id:d}")
 
         def upsert() -> None:
-            self._table.upsert(self._newer_than_stored(batch.where("external_id IS NOT NULL")))
+            self._table.upsert(self._changes(batch.where("external_id IS NOT NULL")))
 
         map_concurrently(self._spark, lambda step: step(), [set_aside, upsert])
 
@@ -61,15 +68,23 @@ class CurrentOrders:
         """The rows without an order code, with the `batch_id` that brought them."""
         return self._spark.read.schema(_SCHEMA).parquet(self._quarantine)
 
-    def _newer_than_stored(self, orders: DataFrame) -> DataFrame:
+    def _changes(self, orders: DataFrame) -> DataFrame:
+        """Each order's newest version in a batch, less those that the table already beats.
+
+        Comparing a large batch would shuffle the whole table. Its versions are all kept instead,
+        and the table lets the newest win.
+        """
+        offered = self._table.combine(orders)
+        if not fits_broadcast(orders):
+            return offered
         version = F.struct(*_PRECEDENCE)
-        offered = orders.groupBy("external_id").agg(F.max(version).alias("offered"))
-        stored = self._table.rows_for(orders).select("external_id", version.alias("stored"))
-        return (
-            offered.join(stored, "external_id", "left")
-            .where("stored IS NULL OR offered > stored")
-            .select("external_id", "offered.*")
+        stored = (
+            self._table.read()
+            .join(F.broadcast(orders), "external_id", "left_semi")
+            .select("external_id", version.alias("stored"))
         )
+        is_newer = F.isnull("stored") | (version > F.col("stored"))
+        return offered.join(stored, "external_id", "left").where(is_newer)
 
 
 def current_orders_upsert(

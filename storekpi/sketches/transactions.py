@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from storekpi.functions.clock import local_day, month_start
 from storekpi.plans.populations import known, transaction_rows
 from storekpi.sources.folders import scratch_folder
-from storekpi.sources.keyed_table import KeyedTable
+from storekpi.sources.keyed_table import CombiningTable
 from storekpi.sources.warehouse import Source, Warehouse
 
 # 2^14 registers: a standard error of 0.8%, at 16 KB per sketch or far less for a quiet day.
@@ -16,12 +16,17 @@ _KEYS = ["store_id", "local_day"]
 _SCHEMA = "store_id bigint, local_day date, codes binary"
 
 
+class _SketchTable(CombiningTable):
+    def combine(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*_KEYS).agg(F.hll_union_agg("codes").alias("codes"))
+
+
 class TransactionSketches:
     """One sketch of order codes per store and day, under `<output>/transaction_sketches`."""
 
     def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
-        self._table = KeyedTable(spark, f"{output}/transaction_sketches", _SCHEMA, _KEYS)
+        self._table = _SketchTable(spark, f"{output}/transaction_sketches", _SCHEMA, _KEYS)
 
     def add(self, source: Source) -> None:
         """Merge a source's online transactions at existing stores into the sketches.
@@ -34,13 +39,9 @@ class TransactionSketches:
             transaction_rows(warehouse)
             .where("ordered_at IS NOT NULL")
             .groupBy("store_id", local_day("ordered_at", warehouse.rules.zone).alias("local_day"))
-            .agg(F.hll_sketch_agg(F.xxhash64("external_id"), _LOG_REGISTERS).alias("arrived"))
-        )
-        self._table.upsert(
-            known(warehouse, arrived, "stores")
-            .join(self._table.read(), _KEYS, "left")
-            .withColumn("codes", F.coalesce(F.hll_union("codes", "arrived"), "arrived"))
+            .agg(F.hll_sketch_agg(F.xxhash64("external_id"), _LOG_REGISTERS).alias("codes"))
         )
+        self._table.upsert(known(warehouse, arrived, "stores"))
 
     def read(self) -> DataFrame:
         """The sketches, in column `codes`. Merge any choice of them with `hll_union_agg`."""

@@ -1,6 +1,7 @@
 """Parquet tables with one row per key, changed by upserts that are all or nothing."""
 
 import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -58,15 +59,6 @@ class KeyedTable:
             return literal_table(self._spark, [], self._schema)
         return self._merge([self._scan(commit) for commit in live])
 
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The current rows of at least the keys in `wanted`, to be joined to it.
-
-        Where `wanted` is small enough to broadcast, all other rows are dropped in the scan.
-        """
-        if not fits_broadcast(wanted):
-            return self.read()
-        return self.read().join(F.broadcast(wanted), self._keys, "left_semi")
-
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace `rows`, which hold each key once.
 
@@ -128,9 +120,26 @@ class KeyedTable:
         )
 
 
-class CounterTable(KeyedTable):
-    """A keyed table of counts. An upsert adds to them, so it need not look at the stored rows."""
+class CombiningTable(KeyedTable, ABC):
+    """A keyed table in which an upserted row is combined with the stored one, in any order.
+
+    Rows are combined when the table is read or a snapshot is due. An upsert therefore costs only
+    as much as its own rows, however large the table has grown.
+    """
+
+    @abstractmethod
+    def combine(self, rows: DataFrame) -> DataFrame:
+        """Reduce rows to one per key."""
 
     def _merge(self, layers: list[DataFrame]) -> DataFrame:
-        totals = [F.sum(name).alias(name) for name in self._schema.names if name not in self._keys]
-        return reduce(DataFrame.union, layers).groupBy(*self._keys).agg(*totals)
+        if len(layers) == 1:
+            return layers[0]
+        return self.combine(reduce(DataFrame.union, layers)).to(self._schema)
+
+
+class CounterTable(CombiningTable):
+    """A keyed table of counts, to which an upsert adds."""
+
+    def combine(self, rows: DataFrame) -> DataFrame:
+        totals = [F.sum(name).alias(name) for name in rows.columns if name not in self._keys]
+        return rows.groupBy(*self._keys).agg(*totals)

@@ -112,9 +112,11 @@ def test_load_alters_no_value_and_doubles_no_row(spark, messy, tmp_path):
     assert (tmp_path / "facts/reviews/area=loaded/month_start=2025-03-01").is_dir()
 
 
+@pytest.mark.parametrize("session", ["spark", "spark_without_broadcast"])
 def test_merging_orders_in_any_order_and_again_gives_the_same_table(
-    spark, messy, tmp_path, monkeypatch
+    request, session, messy, tmp_path, monkeypatch
 ):
+    spark = request.getfixturevalue(session)
     deliveries = Warehouse.from_folder(spark, messy).deliveries([utc("2025-05-01")])
     early, late = [delivery.table("platform_orders") for delivery in deliveries]
     orders = CurrentOrders(spark, str(tmp_path))
