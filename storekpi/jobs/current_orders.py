@@ -78,11 +78,8 @@ class CurrentOrders:
         if not fits_broadcast(orders):
             return offered
         version = F.struct(*_PRECEDENCE)
-        stored = (
-            self._table.read()
-            .join(F.broadcast(orders), "external_id", "left_semi")
-            .select("external_id", version.alias("stored"))
-        )
+        rivals = self._table.read(only=F.broadcast(orders))
+        stored = rivals.select("external_id", version.alias("stored"))
         is_newer = F.isnull("stored") | (version > F.col("stored"))
         return offered.join(stored, "external_id", "left").where(is_newer)
 

@@ -52,12 +52,14 @@ class KeyedTable:
         """The number of the latest upsert, or -1 before the first."""
         return max((commit.version for commit in self._commits()), default=-1)
 
-    def read(self) -> DataFrame:
-        """The current rows. Later upserts do not affect the returned frame."""
-        live = self._live_commits()
-        if not live:
+    def read(self, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those whose keys are in `only`. Later upserts do not affect them."""
+        layers = [self._scan(commit) for commit in self._live_commits()]
+        if not layers:
             return literal_table(self._spark, [], self._schema)
-        return self._merge([self._scan(commit) for commit in live])
+        if only is not None:
+            layers = [rows.join(only, self._keys, "left_semi") for rows in layers]
+        return self._merge(layers)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
         """Insert or replace `rows`, which hold each key once.
