@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,6 +62,28 @@ def touch(spark: SparkSession, file: str) -> None:
     system.createNewFile(path)
 
 
+def write_file(spark: SparkSession, file: str, content: bytes) -> None:
+    """Create a small file, which must not exist yet."""
+    system, path = _locate(spark, file)
+    with closing(system.create(path, False)) as stream:
+        stream.write(content)
+
+
+def new_folder(spark: SparkSession, folder: str) -> str:
+    """Make a folder, unless it is there and empty, and return its full URI."""
+    system, path = _locate(spark, folder)
+    if system.exists(path) and len(system.listStatus(path)):
+        raise FileExistsError(f"{folder} is not empty")
+    system.mkdirs(path)
+    return full_uri(spark, folder)
+
+
+def full_uri(spark: SparkSession, location: str) -> str:
+    """A location with its file system spelled out, so that it means the same on every machine."""
+    system, path = _locate(spark, location)
+    return system.makeQualified(path).toUri().toASCIIString()
+
+
 def _locate(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location, with the session's storage settings."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
