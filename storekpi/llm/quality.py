@@ -55,6 +55,7 @@ RULES = (
     Rule("word_length", "word_chars / n_words", 0.6, has_lower=True),
     Rule("symbols", "n_symbols / n_words", 0.03),
     Rule("repeated_lines", "n_dup_lines / n_lines", 0.15),
+    Rule("doubled_words", "n_doubled_words / n_words", 0.06),
     Rule("letters", "n_letters / word_chars", 0.1, has_lower=True, has_upper=False),
 )
 
@@ -66,6 +67,7 @@ COUNTS = (
     "n_repeat_words",
     "n_lines",
     "n_letters",
+    "n_doubled_words",
 )
 _VERDICTS = ("base_failed", "kept", "failed_rules")
 
@@ -83,7 +85,8 @@ def judge_quality(
 
     Words are runs of anything but ASCII white space. `n_lines` counts lines with a word, and
     `n_dup_lines` those equal to an earlier one. `n_repeat_words` counts the words in 8-word
-    windows that occur twice or more. Characters outside ASCII count as letters.
+    windows that occur twice or more, and `n_doubled_words` those equal to the word before them.
+    Characters outside ASCII count as letters.
 
     `base_failed` marks fewer than 20 words or over 30% repeated ones, and so every null or empty
     text. The other documents set the thresholds of their `lang` and `source`: `spreads`
@@ -129,7 +132,8 @@ def count_features(texts: pa.Array) -> Columns:
     continuation_bytes = data.lengths - pc.utf8_length(texts).fill_null(0).to_numpy()
 
     line_starts, line_ends = find_runs(data, data.values != ord("\n"))
-    has_word = starts.values.searchsorted(line_ends) > starts.values.searchsorted(line_starts.values)
+    words_before = starts.values.searchsorted
+    has_word = words_before(line_ends) > words_before(line_starts.values)
     lines = Ragged(hash_spans(data.values, line_starts.values, line_ends), line_starts.offsets)
     lines = lines.where(has_word)
     is_copy = np.ones(len(lines.values), bool)
@@ -145,6 +149,7 @@ def count_features(texts: pa.Array) -> Columns:
         "n_repeat_words": words.sums(covered_by_windows(repeated, REPEAT_WINDOW, len(ends))),
         "n_lines": lines.lengths,
         "n_letters": data.sums(is_letter(data.values)) - continuation_bytes,
+        "n_doubled_words": words.sums(np.diff(_keyed_by_row(words), prepend=np.uint64(0)) == 0),
     }
 
 
