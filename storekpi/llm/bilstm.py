@@ -24,7 +24,7 @@ class _Pass(NamedTuple):
 
 
 class BiLstm(NamedTuple):
-    """The weights. Sequences are `Ragged` rows of feature vectors, one feature being a constant.
+    """The weights. Sequences are `Ragged` rows of feature vectors whose last feature is 1.
 
     The gates are in the order input, forget, output, candidate. `direct` weighs an element's own
     features, so that the recurrent layers have only the context to learn.
@@ -38,7 +38,10 @@ class BiLstm(NamedTuple):
     @classmethod
     def initial(cls, features: int, hidden: int, random: np.random.Generator) -> BiLstm:
         shapes = [(2, features, 4 * hidden), (2, hidden, 4 * hidden), (2, hidden), (features,)]
-        return cls(*[random.normal(0, 0.05, shape).astype(np.float32) for shape in shapes])
+        model = cls(*[random.normal(0, 0.05, shape).astype(np.float32) for shape in shapes])
+        # The forget gates start open, so that training sees what distant elements could tell.
+        model.inputs[:, -1, hidden : 2 * hidden] += 3
+        return model
 
     def logits(self, sequences: Ragged) -> np.ndarray:
         """The log-odds of a yes for every element."""
@@ -124,7 +127,9 @@ def _time_major(sequences: Ragged) -> tuple[np.ndarray, list[tuple[slice, slice]
     running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
     sequence = np.argsort(-lengths, kind="stable")[ranges(np.zeros_like(running), running)]
     time = np.repeat(np.arange(len(running)), running)
-    order = np.stack([sequences.offsets[sequence] + time, sequences.offsets[sequence + 1] - 1 - time])
+    order = np.stack(
+        [sequences.offsets[sequence] + time, sequences.offsets[sequence + 1] - 1 - time]
+    )
     starts = (np.cumsum(running) - running).tolist()
     return order, [
         (slice(start, start + size), slice(earlier, earlier + size))

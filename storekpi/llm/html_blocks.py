@@ -109,7 +109,9 @@ def split_blocks(html: str) -> list[Block]:
             raw = "".join(pieces)
             if words := raw.split():
                 _, bits, leaf_bit, *roles = tree.innermost
-                blocks.append(Block(" ".join(words), link_chars / len(raw), bits | leaf_bit, *roles))
+                blocks.append(
+                    Block(" ".join(words), link_chars / len(raw), bits | leaf_bit, *roles)
+                )
             pieces, link_chars = [], 0
         if tag.closes:
             tree.close(tag.name)
@@ -137,7 +139,7 @@ class _OpenElements:
         in_furniture = tag.name != "main" and (
             parent.in_furniture or (tag.is_furniture and not is_own_header)
         )
-        in_content = parent.in_content or tag.is_content
+        in_content = (parent.in_content or tag.is_content) and not in_furniture
         self._outer.append(parent)
         self._open[tag.name] += 1
         self.innermost = _Element(
@@ -159,7 +161,8 @@ def _read_tag(source: str) -> _Tag:
     words = {word.lower() for word in _CLASS_WORD.findall(_LAYOUT_CLASS.sub("", names))}
     if name in ("html", "body"):
         words = set()
-    is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    style = attributes.get("style", "").replace(" ", "")
+    is_hidden = "hidden" in attributes or "display:none" in style
     is_furniture = is_hidden or name in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS)
     return _Tag(
         name=name,

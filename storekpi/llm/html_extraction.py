@@ -30,7 +30,7 @@ _HASHED_PATH_WEIGHT = 0.3
 _ROLE_WEIGHT = 2.0
 
 _HIDDEN_UNITS = 16
-_RANDOM_LAYOUTS = 1024
+_RANDOM_LAYOUTS = 2048
 _PAGES_PER_STEP = 24
 _LEARNING_RATE = 0.03
 _WEIGHT_DECAY = 0.1

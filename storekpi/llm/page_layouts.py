@@ -32,7 +32,7 @@ class LabelledPage(NamedTuple):
 def label_by_markup(html: str) -> LabelledPage | None:
     """The labels that a page's own markup gives, or None if it marks no content."""
     blocks = split_blocks(html)
-    is_main = [block.in_content and not block.in_furniture for block in blocks]
+    is_main = [block.in_content for block in blocks]
     return LabelledPage(blocks, is_main) if any(is_main) else None
 
 
@@ -43,42 +43,44 @@ class _Layout:
         self._paragraphs = paragraphs
         self._random = random
         self._names_furniture = random.random() < 0.85
-        self._names_content = self._names_furniture and random.random() < 0.8
+        self._names_content = self._names_furniture and random.random() < 0.75
+        self._size = random.choice([1, 2, 2, 3, 4, 5])
         self._html, self._is_main = [], []
 
     def page(self) -> LabelledPage:
         wrappers = [self._start("div") for _ in range(self._random.randrange(3))]
-        self._html += ["<html><body>", *wrappers]
-        self._add_furniture(self._random.randrange(4))
+        self._html += [self._random.choice(["<html><body>", ""]), *wrappers]
+        self._add_furniture(self._random.randrange(self._size))
         self._add_article()
-        self._add_furniture(self._random.randrange(4))
+        self._add_furniture(self._random.randrange(self._size))
         return LabelledPage(split_blocks("".join(self._html)), self._is_main)
 
     def _add_article(self) -> None:
         random = self._random
         tag, word = self._pick(CONTENT_TAGS, CONTENT_WORDS) if self._names_content else ("div", "")
-        self._html.append(self._start(tag, word))
-        if random.random() < 0.7:
+        is_wrapped = self._names_content or random.random() < 0.5
+        self._html.append(self._start(tag, word) * is_wrapped)
+        if random.random() < 0.5:
             self._add_block("h1", True, words=random.randint(1, 10))
-        usual = "p" if random.random() < 0.8 else "div"
-        for _ in range(1 + int(random.expovariate(1 / 10))):
+        usual = random.choice(["p", "p", "p", "div", ""])
+        for _ in range(1 + int(random.expovariate(1 / self._size**1.7))):
             leaf = usual if random.random() < 0.8 else random.choice(_RARER_LEAVES)
             self._add_block(leaf, True, linked=self._names_content and random.random() < 0.05)
             if self._names_furniture and random.random() < 0.1:
                 self._add_furniture(1, always_named=True)
-        self._html.append(f"</{tag}>")
+        self._html.append(f"</{tag}>" * is_wrapped)
 
     def _add_furniture(self, sections: int, always_named: bool = False) -> None:
         random = self._random
         for _ in range(sections):
-            named = always_named or (self._names_furniture and random.random() < 0.75)
+            named = always_named or (self._names_furniture and random.random() < 0.55)
             tag, word = self._pick(FURNITURE_TAGS, FURNITURE_WORDS) if named else ("div", "")
             if always_named and tag == "header":
                 continue
             # Comments and teasers are often marked up as articles themselves.
             nested = named and random.random() < 0.2
             self._html.append(self._start(tag, word) + "<article>" * nested)
-            if random.random() < 0.4:
+            if random.random() < 0.25:
                 for _ in range(random.randint(1, 7)):
                     self._add_block("li", False, words=random.randint(1, 3), linked=True)
             elif named or self._names_content:
@@ -93,8 +95,9 @@ class _Layout:
         self, tag: str, is_main: bool, words: int | None = None, linked: bool = False
     ) -> None:
         text = escape(" ".join(self._random.choice(self._paragraphs).split()[:words]))
+        text = f"<a>{text}</a>" if linked else text
         start = self._start(tag) if self._random.random() < 0.2 else f"<{tag}>"
-        self._html.append(f"{start}<a>{text}</a></{tag}>" if linked else f"{start}{text}</{tag}>")
+        self._html.append(f"{start}{text}</{tag}>" if tag else f"{text}<hr>")
         self._is_main.append(is_main)
 
     def _pick(self, tags: Sequence[str], words: Sequence[str]) -> tuple[str, str]:
