@@ -118,7 +118,9 @@ class Segment:
             ranks[np.flatnonzero(continues)] |= higher << self._chunk_bits
 
         at, count = self._documents_at, self._documents
-        doc_ids = pa.array(self._array(at, count, "<i8"), mask=self._array(at + 8 * count, count, "?"))
+        doc_ids = pa.array(
+            self._array(at, count, "<i8"), mask=self._array(at + 8 * count, count, "?")
+        )
         offsets = np.concatenate([[0], self._array(at + 9 * count, count, "<i8")])
         return doc_ids, Ragged(self._array(self._symbols_at, self._symbols, "<u4")[ranks], offsets)
 

@@ -45,8 +45,9 @@ def rotate_perspectives(
     and white space in names becomes "_". Dialogues without participants, like empty tables, give
     no rows. Other columns are ignored.
     """
+    index = F.floor(F.col("turn") / turns_per_part).alias("index")
     rows = messages.select(
-        F.struct("conv_id", F.floor(F.col("turn") / turns_per_part).alias("index")).alias("section"),
+        F.struct("conv_id", index).alias("section"),
         F.isnull("turn").alias("unnumbered"),
         F.col("turn").cast("bigint"),
         F.md5(F.concat_ws("\n", "role", text_or_empty("text"))).alias("tie"),
@@ -84,7 +85,9 @@ def with_token_masks(rendered: DataFrame, tokenizer: str) -> DataFrame:
     """
     rendered = rendered.drop("token_ids", "loss_mask")
     added = StructType.fromDDL("token_ids array<int>, loss_mask array<boolean>")
-    return map_batches(rendered, partial(_tokenize, tokenizer), StructType([*rendered.schema, *added]))
+    return map_batches(
+        rendered, partial(_tokenize, tokenizer), StructType([*rendered.schema, *added])
+    )
 
 
 def _with_part(rows: DataFrame, part_bytes: int) -> DataFrame:
@@ -102,7 +105,7 @@ def _with_part(rows: DataFrame, part_bytes: int) -> DataFrame:
 
 
 def _line(message: Column, perspective: Column) -> Column:
-    """A message as `text`, with the length of its `header` and whether it is the speaker's `own`."""
+    """A message as `text`, the length of its `header`, and whether it is the speaker's `own`."""
     role = message["role"]
     own = role.eqNullSafe(perspective)
     name = F.concat(F.lit(" name="), F.regexp_replace(_defused(role), r"\s", "_"))
@@ -124,7 +127,8 @@ def _loss_spans(lines: Column) -> Column:
     def step(so_far: Column, line: Column) -> Column:
         end = so_far["at"] + F.length(line["text"])
         span = F.struct((so_far["at"] + line["header"]).alias("start"), (end - 1).alias("end"))
-        spans = F.when(line["own"], F.array_append(so_far["spans"], span)).otherwise(so_far["spans"])
+        earlier = so_far["spans"]
+        spans = F.when(line["own"], F.array_append(earlier, span)).otherwise(earlier)
         return F.struct(end.alias("at"), spans.alias("spans"))
 
     state = "struct<at: bigint, spans: array<struct<start: bigint, end: bigint>>>"

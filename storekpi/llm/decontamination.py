@@ -51,7 +51,9 @@ class SeedFilter:
     @classmethod
     def of(cls, seeds: DataFrame) -> SeedFilter:
         bits = min(cls.MOST_BITS, cls.BITS_PER_SEED << seeds.count().bit_length())
-        probes = ", ".join(f"shiftrightunsigned(seed, {shift}) & {bits - 1}" for shift in cls.SHIFTS)
+        probes = ", ".join(
+            f"shiftrightunsigned(seed, {shift}) & {bits - 1}" for shift in cls.SHIFTS
+        )
         filled = (
             seeds.selectExpr(f"explode(array({probes})) AS bit")
             .groupBy(F.expr("bit div 64 AS word"))
@@ -100,7 +102,9 @@ def find_overlaps(
         lambda texts: _excerpt(seed_filter.value, min_match, texts),
         "tokens array<bigint>, places array<bigint>, seeds array<bigint>",
     )
-    excerpts = excerpts.where("size(seeds) > 0").withColumn("excerpt", F.monotonically_increasing_id())
+    excerpts = excerpts.where("size(seeds) > 0").withColumn(
+        "excerpt", F.monotonically_increasing_id()
+    )
     excerpts = materialize(excerpts)
 
     found = excerpts.select("excerpt", F.explode(F.array_distinct("seeds")).alias("seed"))
@@ -154,11 +158,11 @@ def _seed_index(seeds: DataFrame, min_match: int, threshold: float) -> DataFrame
     step = F.col("place") - F.lag("place").over(commonest_first)
     covered = F.sum(F.least(F.abs(step), F.lit(min_match))).over(commonest_first)
     left_out = (F.col("count") > _COMMON_SEED) & (F.col("covered") / F.col("words") < threshold)
-    unindexed = F.max(F.when(left_out, F.col("covered")).otherwise(0)).over(Window.partitionBy("item"))
+    unindexed = F.max(F.when(left_out, F.col("covered")).otherwise(0))
     return (
         seeds.join(materialize(seeds.groupBy("seed").count()), "seed")
         .withColumn("covered", covered)
-        .withColumn("unindexed", unindexed)
+        .withColumn("unindexed", unindexed.over(Window.partitionBy("item")))
         .where(~left_out)
         .groupBy("item", "words", "unindexed", "seed")
         .agg(F.count("*").alias("places"))
@@ -174,7 +178,9 @@ def _words(texts: pa.Array) -> Ragged:
 def _describe_items(min_match: int, texts: pa.Array) -> Columns:
     words = _words(texts)
     seeds, _ = hash_windows(words, min_match)
-    return {"pattern": words.to_lists(), "seeds": Ragged(mix(seeds.values), seeds.offsets).to_lists()}
+    return {
+        "pattern": words.to_lists(), "seeds": Ragged(mix(seeds.values), seeds.offsets).to_lists()
+    }
 
 
 def _excerpt(seed_filter: SeedFilter, min_match: int, texts: pa.Array) -> Columns:

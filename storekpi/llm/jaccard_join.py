@@ -1,6 +1,6 @@
 """A self-join of documents on the Jaccard similarity of their word shingles.
 
-Exact copies are reduced to one representative, and an LSH forest proposes which of those to compare.
+Exact copies are reduced to one representative, and an LSH forest proposes which to compare.
 The candidate pairs are never listed. Instead, documents that share nodes of the forest live
 together in blocks of bounded size, and visit each other block with which they share a node. Every
 such meeting is one task's exact comparison, and no two documents meet twice.
@@ -46,7 +46,7 @@ class JaccardJoin:
     Words are lower-cased runs of anything but ASCII white space, from the whole `text`. A text
     with fewer than `width` words is one shingle. A null, empty or blank one is linked to nothing.
     Rows without a `doc_id` are left out, and repeated rows count once. If an id comes with several
-    texts, the one with the least hash is taken. Other columns are ignored, and no rows give no rows.
+    texts, the one with the least hash is taken. Other columns are ignored. No rows give no rows.
     """
 
     def __init__(
@@ -153,7 +153,9 @@ def hash_shingles(texts: pa.Array, width: int) -> Ragged:
 
 def _sign(forest: Forest, width: int, texts: pa.Array) -> Columns:
     shingles = hash_shingles(texts, width)
-    halves = [shingles.sums(hashes, np.uint64) for hashes in (shingles.values, mix(shingles.values))]
+    halves = [
+        shingles.sums(hashes, np.uint64) for hashes in (shingles.values, mix(shingles.values))
+    ]
     fingerprints = Ragged.of_lengths(np.column_stack(halves).ravel(), np.full(len(texts), 2))
     return {
         "fingerprint": fingerprints.to_binary(),
@@ -172,8 +174,9 @@ def _plan_meetings(nodes: DataFrame, originals: DataFrame, capacity: int) -> Dat
     """
     shared = nodes.groupBy("node").agg(F.expr("min(doc_id) AS cell"), F.expr("count(*) AS n"))
     nodes = materialize(nodes.join(materialize(shared.where("n > 1").drop("n")), "node"))
-    weights = originals.selectExpr("doc_id", "copies", f"greatest(shingles, {_LEAST_WEIGHT}) weight")
-    cells = materialize(nodes.groupBy("doc_id").agg(F.expr("min(cell) cell")).join(weights, "doc_id"))
+    weight = F.greatest("shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
+    cells = nodes.groupBy("doc_id").agg(F.min("cell").alias("cell"))
+    cells = materialize(cells.join(originals.select("doc_id", "copies", weight), "doc_id"))
 
     def loads(rows: DataFrame, key: str) -> DataFrame:
         totals = rows.groupBy(key).agg(F.sum("weight").alias("load"))
@@ -201,7 +204,11 @@ def _plan_meetings(nodes: DataFrame, originals: DataFrame, capacity: int) -> Dat
     )
     return materialize(
         away.union(at_home).selectExpr(
-            "doc_id", "copies", "xxhash64(block, lane) meeting", "host", "NOT host OR lane = 0 guest"
+            "doc_id",
+            "copies",
+            "xxhash64(block, lane) meeting",
+            "host",
+            "NOT host OR lane = 0 guest",
         )
     )
 

@@ -80,7 +80,9 @@ def identify_languages(
     # The model has a fixed number of buckets for each of a bounded number of languages.
     shared = docs.sparkSession.sparkContext.broadcast(model)
     scored = map_texts(
-        evidence, lambda texts: shared.value.score(texts), "has_letters boolean, scores array<double>"
+        evidence,
+        lambda texts: shared.value.score(texts),
+        "has_letters boolean, scores array<double>",
     )
     scored = scored.withColumn("best", F.array_max("scores")).withColumn(
         "odds", F.transform("scores", lambda score: F.exp(score - F.col("best")))
@@ -101,7 +103,9 @@ def identify_languages(
         }
     )
     for level in ("corpus", *_LEVELS):
-        others = F.zip_with(f"{level}_votes", "vote", lambda n, own: F.greatest(n - own, F.lit(0.0)))
+        others = F.zip_with(
+            f"{level}_votes", "vote", lambda n, own: F.greatest(n - own, F.lit(0.0))
+        )
         smoothed = F.zip_with(others, "prior", lambda n, wider: n + smoothing * wider)
         rows = _with_shares(rows.withColumn("smoothed", smoothed), "smoothed", "prior")
 
@@ -114,7 +118,10 @@ def identify_languages(
     winner = F.element_at(names, F.array_position("posterior", confidence).cast("int"))
     is_wanted = F.col("language").isin(list(model.languages if wanted is None else wanted))
     return rows.withColumns(
-        {"language": F.coalesce(winner, F.lit(UNDETERMINED)), "confidence": F.zeroifnull(confidence)}
+        {
+            "language": F.coalesce(winner, F.lit(UNDETERMINED)),
+            "confidence": F.zeroifnull(confidence),
+        }
     ).select(
         *carried.restore(),
         "language",
@@ -146,7 +153,9 @@ def _declaration_likelihoods(by_declaration: np.ndarray, smoothing: float) -> np
     counts = by_declaration[1:]
     classes = len(counts)
     assumed = _DECLARATION_TRUST * np.eye(classes) + (1 - _DECLARATION_TRUST) / classes
-    return np.vstack([np.ones(classes), (counts + smoothing * assumed) / (counts.sum(0) + smoothing)])
+    return np.vstack(
+        [np.ones(classes), (counts + smoothing * assumed) / (counts.sum(0) + smoothing)]
+    )
 
 
 def _total(column: str, size: int) -> Column:

@@ -58,7 +58,9 @@ class TextModel:
 
         # At most one row per language and bucket reaches this process.
         counted = (
-            map_batches(sample.drop("share").distinct(), _count, "lang string, bucket int, n bigint")
+            map_batches(
+                sample.drop("share").distinct(), _count, "lang string, bucket int, n bigint"
+            )
             .groupBy("lang", "bucket")
             .agg(F.sum("n").alias("n"))
             .toArrow()

@@ -2,7 +2,7 @@
 
 Each tree gives a document a label made of min-hashes. Sorted, the labels are the tree's prefix
 trie: every node is a run of neighbours. Similar documents share long prefixes, so the search starts
-at the leaves and shortens the prefix until the pairs that this corpus holds reach the target recall.
+at the leaves and shortens the prefix until the pairs of this corpus reach the target recall.
 
 A label is one 64-bit number. No prefix shorter than `root_depth` is ever needed, so those first
 min-hashes and the tree's number are hashed into the high bits. Each deeper level adds one digit.
@@ -125,7 +125,9 @@ class Forest:
             .agg(F.expr("sum(n - 1) AS weight"))
         )
         for side in "ab":
-            samples = samples.join(signatures.selectExpr(f"doc_id {side}", f"labels of_{side}"), side)
+            samples = samples.join(
+                signatures.selectExpr(f"doc_id {side}", f"labels of_{side}"), side
+            )
         masks = [((1 << _DIGIT_BITS) - 1) << (_DIGIT_BITS * digit) for digit in range(_DIGITS)]
         in_tree = " + ".join(f"int((x ^ y) & {mask} <> 0)" for mask in masks)
         unequal = F.expr(f"reduce(zip_with(of_a, of_b, (x, y) -> {in_tree}), 0, (m, n) -> m + n)")
@@ -147,4 +149,6 @@ class Forest:
             shared = np.pad(matched + self.root_depth - 1, 1, constant_values=self.leaf_depth)
             reach = np.maximum(shared[:-1], shared[1:])
             kept = reach >= self.root_depth
-            yield {"doc_id": batch["doc_id"].filter(kept), "label": labels[kept], "reach": reach[kept]}
+            yield {
+                "doc_id": batch["doc_id"].filter(kept), "label": labels[kept], "reach": reach[kept]
+            }

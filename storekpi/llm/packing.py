@@ -137,7 +137,9 @@ def _first_fit(capacity: int, first_sequence: int, batches: Batches) -> Iterator
     for batch in batches:
         places = []
         for length in batch["length"].to_pylist():
-            index = next((i for i, fill in enumerate(fills) if fill + length <= capacity), len(fills))
+            index = next(
+                (i for i, fill in enumerate(fills) if fill + length <= capacity), len(fills)
+            )
             if index == len(fills):
                 fills.append(0)
             places.append((first_sequence + index, fills[index]))

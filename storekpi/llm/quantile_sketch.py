@@ -31,7 +31,7 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
-    """Per sketch, its `weight` and, under each name, the least value with that share at or below."""
+    """Per sketch, its `weight` and for each level the least value with that share up to it."""
     whole = Window.partitionBy(*keys)
     middle = 2 * _SMALLEST * F.pow(F.lit(_GROWTH), "bucket") / (1 + _GROWTH)
     steps = sketches.withColumns(

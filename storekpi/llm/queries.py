@@ -34,7 +34,7 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 def stored_token_digests(
     spark: SparkSession, folder: str, tokenizers: str | None = None
 ) -> DataFrame:
-    """Write the documents to a token store, and give the place and checksum of each as read back."""
+    """Write the documents to a token store, and give each one's place and checksum as read back."""
     store = TokenStore.write(
         read_table(spark, folder, "documents"),
         scratch_folder(spark, "tokens"),

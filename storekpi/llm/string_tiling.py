@@ -43,7 +43,11 @@ def greedy_tiles(pattern: np.ndarray, text: np.ndarray, min_match: int) -> list[
 
 
 def _maximal_matches(
-    pattern: np.ndarray, free_pattern: np.ndarray, text: np.ndarray, free_text: np.ndarray, size: int
+    pattern: np.ndarray,
+    free_pattern: np.ndarray,
+    text: np.ndarray,
+    free_text: np.ndarray,
+    size: int,
 ) -> Iterator[Tile]:
     """The common runs of at least `size` unmarked tokens that cannot be extended either way."""
     table = defaultdict(lambda: defaultdict(list))

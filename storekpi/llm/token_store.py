@@ -58,9 +58,8 @@ class TokenStore:
         if chunk_bits not in CHUNK_WIDTHS:
             raise ValueError(f"chunk_bits must be one of {CHUNK_WIDTHS}")
         spark = docs.sparkSession
-        write = partial(
-            _write_file, new_folder(spark, folder), tokenizer, end_id, chunk_bits, segment_text_bytes
-        )
+        target = new_folder(spark, folder)
+        write = partial(_write_file, target, tokenizer, end_id, chunk_bits, segment_text_bytes)
         # The input partition, as last key, lets the copies of one row spread over several files.
         order = ["doc_id", "text_hash", "origin"]
         ordered = (
@@ -80,7 +79,8 @@ class TokenStore:
 
     def segments(self) -> DataFrame:
         """Each segment's `file`, its place `at` in it, its sizes, and the `start` of its tokens."""
-        return self._spark.read.schema(f"{_SEGMENTS}, start bigint").parquet(f"{self._folder}/index")
+        reader = self._spark.read.schema(f"{_SEGMENTS}, start bigint")
+        return reader.parquet(f"{self._folder}/index")
 
     def documents(self) -> DataFrame:
         """Each document's `doc_id`, the `start` of its tokens in the stream, `n_tokens` and `ids`.

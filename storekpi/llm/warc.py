@@ -86,11 +86,18 @@ def write_archives(
         responses = responses.unionByName(restored)
 
     records = stack([responses, revisits]).selectExpr(
-        "page.page_id", "page.url", "digest", "payload_bytes", "payload", "original.url AS refers_to"
+        "page.page_id",
+        "page.url",
+        "digest",
+        "payload_bytes",
+        "payload",
+        "original.url AS refers_to",
     )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_file, target, date, min_revisit_bytes, level)
-    return materialize(map_batches(records, write, "file string, responses bigint, revisits bigint"))
+    return materialize(
+        map_batches(records, write, "file string, responses bigint, revisits bigint")
+    )
 
 
 def read_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +146,9 @@ def deduplicate_archives(spark: SparkSession, source: str, target: str, **settin
     """
     missing = F.raise_error(F.concat(F.lit("No response for revisit "), text_or_empty("record_id")))
     pages = resolve_revisits(read_records(spark, source))
-    return write_archives(pages.withColumn("html", F.coalesce("payload", missing)), target, **settings)
+    return write_archives(
+        pages.withColumn("html", F.coalesce("payload", missing)), target, **settings
+    )
 
 
 def _find_revisits(headers: DataFrame) -> DataFrame:

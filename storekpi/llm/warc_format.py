@@ -41,7 +41,9 @@ def http_header(payload_bytes: int) -> bytes:
 
 def format_record(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
     """A compressed record with the non-null `fields`, and the digest and length of its block."""
-    header = "".join([f"{name}: {value}\r\n" for name, value in fields.items() if value is not None])
+    header = "".join(
+        [f"{name}: {value}\r\n" for name, value in fields.items() if value is not None]
+    )
     digest = hashlib.sha256(block).hexdigest()
     header += f"WARC-Block-Digest: sha256:{digest}\r\nContent-Length: {len(block)}\r\n"
     record = b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (header.encode(), block)
