@@ -2,7 +2,9 @@
 
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +44,31 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+@contextmanager
+def replacing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Yield a new path to write to, which takes the place of `folder` if the block completes.
+
+    A block that fails leaves `folder` as it was. The earlier contents are never deleted: they move
+    to `.replaced` beside the folder, which readers ignore and a retention policy may clear.
+    """
+    parent, _, name = folder.rstrip("/").rpartition("/")
+    stamp = f"{name}-{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    draft = f"{parent}/.draft-{stamp}"
+    system, target = _locate(spark, folder)
+    new, earlier = [_locate(spark, path)[1] for path in (draft, f"{parent}/.replaced/{stamp}")]
+    try:
+        yield draft
+        if system.exists(target):
+            system.mkdirs(earlier.getParent())
+            _move(system, target, earlier)
+        _move(system, new, target)
+    except BaseException:
+        if system.exists(earlier) and not system.exists(target):
+            _move(system, earlier, target)
+        system.delete(new, True)
+        raise
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths below `folder` that match a glob pattern, sorted and relative to `folder`."""
     system, path = _locate(spark, f"{folder}/{pattern}")
@@ -50,10 +77,13 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted("/".join(match.split("/")[-depth:]) for match in matches)
 
 
-def modified_at(spark: SparkSession, location: str) -> int | None:
-    """When a file or folder last changed, in epoch milliseconds, or None if there is none."""
+def file_version(spark: SparkSession, location: str) -> tuple[int, int] | None:
+    """A file's time of last change and its size, or None for a folder or if there is nothing."""
     system, path = _locate(spark, location)
-    return system.getFileStatus(path).getModificationTime() if system.exists(path) else None
+    if not system.isFile(path):
+        return None
+    status = system.getFileStatus(path)
+    return status.getModificationTime(), status.getLen()
 
 
 def touch(spark: SparkSession, file: str) -> None:
@@ -84,6 +114,11 @@ def full_uri(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toUri().toASCIIString()
 
 
+def _move(system, source, target) -> None:
+    if not system.rename(source, target):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def _locate(spark: SparkSession, location: str):
     """The Hadoop file system and path of a location, with the session's storage settings."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

@@ -107,7 +107,7 @@ FOREIGN_KEYS = {
 SHORT_LISTS = ("brands", "channels", "mar_reasons")
 
 
-def check_schema(table: str, found: T.StructType) -> None:
+def check_schema(table: str, found: T.StructType, file: str | None = None) -> None:
     """Raise `SchemaError` unless `found` has every declared column. Extra columns are fine."""
     stored = {field.name: field.dataType for field in found}
     problems = []
@@ -118,4 +118,4 @@ def check_schema(table: str, found: T.StructType) -> None:
             actual, declared = stored[field.name].simpleString(), field.dataType.simpleString()
             problems.append(f"{field.name} is {actual}, not {declared}")
     if problems:
-        raise SchemaError(f"{table}: {'; '.join(problems)}")
+        raise SchemaError(f"{table}: {'; '.join(problems)}" + (f" in {file}" if file else ""))

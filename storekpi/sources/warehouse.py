@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import lru_cache
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from storekpi.concurrency import map_concurrently
 from storekpi.rules import DEFAULT_RULES, Rules
-from storekpi.sources.folders import modified_at
+from storekpi.sources.footers import check_files
 from storekpi.sources.schemas import FACT_TABLES, FOREIGN_KEYS, SCHEMAS, SHORT_LISTS, check_schema
 from storekpi.sources.sizes import short_list
 
@@ -110,27 +109,20 @@ def table_path(folder: str | PathLike, table: str) -> str:
 
 
 def read_parquet(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read Parquet data with the declared schema of `table`, after checking it against that."""
-    _check_files(spark, path, table, modified_at(spark, path))
-    return spark.read.schema(SCHEMAS[table]).parquet(path)
+    """Read Parquet data with the declared schema of `table`, after checking every file."""
+    # The scan lists its files first, so that it can have none that the check has not seen.
+    rows = spark.read.schema(SCHEMAS[table]).parquet(path)
+    check_files(spark, path, table)
+    return rows
 
 
 def stream_parquet(spark: SparkSession, folder: str, table: str, batch_bytes: int) -> DataFrame:
-    """Stream a folder's table with its declared schema, after checking what has arrived so far."""
-    path = table_path(folder, table)
-    if not spark.read.schema(SCHEMAS[table]).parquet(path).isEmpty():
-        _check_files(spark, path, table, modified_at(spark, path))
+    """Stream a folder's table with its declared schema. An `ArrivalCheck` must guard each batch."""
     reader = spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", batch_bytes)
     # As a pattern, the path may also name a single file.
     return reader.parquet(table_path(folder, f"{{{table}}}"))
 
 
-@lru_cache
-def _check_files(spark: SparkSession, path: str, table: str, _modified_at: int | None) -> None:
-    """Reading a stored schema takes a Spark job, so it is repeated only if the files changed."""
-    check_schema(table, spark.read.parquet(path).schema)
-
-
 def _conform(frame: DataFrame, table: str) -> DataFrame:
     check_schema(table, frame.schema)
     return frame.select(*SCHEMAS[table].names)

@@ -6,12 +6,14 @@ from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import ClassVar
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from storekpi.concurrency import map_concurrently
 from storekpi.session import set_if_unset
 from storekpi.sources.folders import scratch_folder
+from storekpi.sources.footers import ArrivalCheck
 from storekpi.sources.keyed_table import KeyedTable
 from storekpi.sources.warehouse import Warehouse, stream_parquet, table_path
 
@@ -37,7 +39,8 @@ class LiveTable(ABC):
     New Parquet files of the `inputs` are picked up from `<inbox>/<table>.parquet`; all other
     tables come from the warehouse and are static. The table and the stream's progress are kept
     under `<output>/<name>`. Every batch is one upsert numbered by the batch, so a batch that
-    runs again after a failure is not applied twice.
+    runs again after a failure is not applied twice. A file with a missing or mistyped column
+    stops the stream before its batch changes anything.
     """
 
     name: ClassVar[str]
@@ -51,6 +54,9 @@ class LiveTable(ABC):
         self.inbox = inbox
         self.folder = f"{output}/{self.name}"
         self.table = self.storage(warehouse.spark, f"{self.folder}/table", self.schema, self.keys)
+        self._checks = [
+            ArrivalCheck(warehouse.spark, table_path(inbox, name), name) for name in self.inputs
+        ]
 
     @abstractmethod
     def stream(self, live: Warehouse) -> DataFrame:
@@ -88,10 +94,18 @@ class LiveTable(ABC):
                 spark.conf.unset(key)
 
     def catch_up(self) -> None:
-        """Process everything that has arrived, then stop."""
-        self.start().awaitTermination()
+        """Process everything that has arrived, then stop. A bad file raises `SchemaError`."""
+        try:
+            self.start().awaitTermination()
+        except StreamingQueryException:
+            self._check_arrivals()
+            raise
+
+    def _check_arrivals(self) -> None:
+        map_concurrently(self.warehouse.spark, ArrivalCheck.run, self._checks)
 
     def _apply_once(self, batch: DataFrame, batch_id: int) -> None:
+        self._check_arrivals()
         if batch_id > self.table.version():
             self.apply(batch, batch_id)
         else:
