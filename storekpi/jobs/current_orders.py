@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storekpi.concurrency import map_concurrently
-from storekpi.sources.folders import scratch_folder
-from storekpi.sources.keyed_table import CombiningTable
+from storekpi.sources.folders import materialize, replacing, scratch_folder
+from storekpi.sources.keyed_table import KeyedTable
 from storekpi.sources.schemas import SCHEMAS
-from storekpi.sources.sizes import fits_broadcast
 from storekpi.sources.warehouse import Source, Warehouse
 
 DEFAULT_BATCH_CUTOFFS = (datetime(2025, 7, 1, tzinfo=UTC), datetime(2026, 1, 1, tzinfo=UTC))
@@ -30,18 +29,12 @@ _PRECEDENCE = (
 )
 
 
-class _NewestVersions(CombiningTable):
-    def combine(self, rows: DataFrame) -> DataFrame:
-        newest = rows.groupBy("external_id").agg(F.max(F.struct(*_PRECEDENCE)).alias("newest"))
-        return newest.select("external_id", "newest.*")
-
-
 class CurrentOrders:
     """One row per order code, and a quarantine for the rows that have no code."""
 
     def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
-        self._table = _NewestVersions(spark, f"{output}/current_orders", _SCHEMA, ["external_id"])
+        self._table = KeyedTable(spark, f"{output}/current_orders", _SCHEMA, ["external_id"])
         self._quarantine = f"{output}/current_orders_quarantine"
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
@@ -52,11 +45,11 @@ class CurrentOrders:
         """
 
         def set_aside() -> None:
-            codeless = batch.where("external_id IS NULL")
-            codeless.write.mode("overwrite").parquet(f"{self._quarantine}/batch_id={batch_id:d}")
+            with replacing(self._spark, f"{self._quarantine}/batch_id={batch_id:d}") as draft:
+                batch.where("external_id IS NULL").write.parquet(draft)
 
         def upsert() -> None:
-            self._table.upsert(self._changes(batch.where("external_id IS NOT NULL")))
+            self._table.upsert(self._changes(materialize(newest_versions(batch))))
 
         map_concurrently(self._spark, lambda step: step(), [set_aside, upsert])
 
@@ -68,22 +61,24 @@ class CurrentOrders:
         """The rows without an order code, with the `batch_id` that brought them."""
         return self._spark.read.schema(_SCHEMA).parquet(self._quarantine)
 
-    def _changes(self, orders: DataFrame) -> DataFrame:
-        """Each order's newest version in a batch, less those that the table already beats.
-
-        Comparing a large batch would shuffle the whole table. Its versions are all kept instead,
-        and the table lets the newest win.
-        """
-        offered = self._table.combine(orders)
-        if not fits_broadcast(orders):
-            return offered
+    def _changes(self, offered: DataFrame) -> DataFrame:
+        """Those of the offered versions, one per order, that beat the stored one."""
         version = F.struct(*_PRECEDENCE)
-        rivals = self._table.read(only=F.broadcast(orders))
-        stored = rivals.select("external_id", version.alias("stored"))
+        stored = self._table.read(only=offered).select("external_id", version.alias("stored"))
         is_newer = F.isnull("stored") | (version > F.col("stored"))
         return offered.join(stored, "external_id", "left").where(is_newer)
 
 
+def newest_versions(orders: DataFrame) -> DataFrame:
+    """The newest platform row of each order code. Copies are combined before the shuffle."""
+    return (
+        orders.where("external_id IS NOT NULL")
+        .groupBy("external_id")
+        .agg(F.max(F.struct(*_PRECEDENCE)).alias("newest"))
+        .select("external_id", "newest.*")
+    )
+
+
 def current_orders_upsert(
     spark: SparkSession, source: Source, cutoffs: Sequence[datetime] = DEFAULT_BATCH_CUTOFFS
 ) -> DataFrame:

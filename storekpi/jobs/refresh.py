@@ -9,10 +9,10 @@ from storekpi.operators.periods import Periods, spread
 from storekpi.operators.totals import stack
 from storekpi.plans.calendar import report_months
 from storekpi.plans.populations import business_day
-from storekpi.plans.reports import MONTHLY_KPIS, MONTHLY_TABLES, monthly_lines
+from storekpi.plans.reports import MONTHLY_KPIS, MONTHLY_TABLES, monthly_lines, online_stores
 from storekpi.rules import DEFAULT_AS_OF, DEFAULT_YEAR
 from storekpi.sources.folders import find, scratch_folder, touch
-from storekpi.sources.keyed_table import KeyedTable
+from storekpi.sources.keyed_table import DELETED, KeyedTable
 from storekpi.sources.schemas import FACT_TABLES, FOREIGN_KEYS
 from storekpi.sources.warehouse import Source, Warehouse
 
@@ -32,7 +32,7 @@ class StoredMonthlyReport:
     """The monthly report as a table keyed by store id and month.
 
     A refresh is a single upsert: if it stops midway, the earlier version stays readable. The
-    lines of a store that has gone offline stay as they last were.
+    lines of a store that is no longer online are removed by that same upsert.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -55,7 +55,8 @@ class StoredMonthlyReport:
             months = self._stale_months(months, warehouse.synced(since=synced_since))
 
         version = latest + 1
-        stored = self._table.read().select(*_KEYS, F.struct(*_FIGURES).alias("stored"))
+        lines = self._table.read()
+        stored = lines.select(*_KEYS, F.struct(*_FIGURES).alias("stored"))
         changes = (
             monthly_lines(warehouse, months)
             .join(stored, _KEYS, "left")
@@ -63,7 +64,8 @@ class StoredMonthlyReport:
             .withColumn("last_action", F.expr("if(stored IS NULL, 'inserted', 'updated')"))
             .withColumn("changed_in", F.lit(version))
         )
-        self._table.upsert(changes, version)
+        offline = lines.join(online_stores(warehouse), "store_id", "left_anti")
+        self._table.upsert(stack([changes, offline.withColumn(DELETED, F.lit(True))]), version)
         touch(self._spark, f"{self._fingerprints}/{version}_{fingerprint}")
 
     def read(self) -> DataFrame:

@@ -12,12 +12,14 @@ from pyspark.sql.types import StructType
 
 from storekpi.sources.folders import find, touch
 from storekpi.sources.literals import literal_table
-from storekpi.sources.sizes import fits_broadcast
 
 _MARKER = "_COMMITTED"
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 
+# An upserted row in which this column is true removes its key from the table.
+DELETED = "_deleted"
+
 
 class _Commit(NamedTuple):
     version: int
@@ -45,6 +47,7 @@ class KeyedTable:
         self._spark = spark
         self._folder = folder
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._stored_schema = StructType([*self._schema]).add(DELETED, "boolean")
         self._keys = list(keys)
         self._max_changes = max_changes
 
@@ -59,10 +62,10 @@ class KeyedTable:
             return literal_table(self._spark, [], self._schema)
         if only is not None:
             layers = [rows.join(only, self._keys, "left_semi") for rows in layers]
-        return self._merge(layers)
+        return self._merge(layers).drop(DELETED)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace `rows`, which hold each key once.
+        """Insert, replace or, if marked as `DELETED`, remove `rows`, which hold each key once.
 
         `version` defaults to the next number. One that is already in is skipped, so a caller
         that numbers its batches can repeat them safely.
@@ -72,9 +75,11 @@ class KeyedTable:
         version = latest + 1 if version is None else version
         if version <= latest:
             return
-        rows = rows.to(self._schema)
+        rows = rows.to(self._stored_schema)
         kind = _CHANGES if 0 < len(live) <= self._max_changes else _SNAPSHOT
-        if live and kind == _SNAPSHOT:
+        if not live:
+            rows = _undeleted(rows)
+        elif kind == _SNAPSHOT:
             rows = self._merge([*map(self._scan, live), rows]).hint("rebalance")
         folder = f"{self._folder}/{version:010d}-{kind}-{uuid.uuid4().hex}"
         rows.write.parquet(folder)
@@ -99,15 +104,15 @@ class KeyedTable:
         return commits[snapshots[-1] :] if snapshots else []
 
     def _scan(self, commit: _Commit) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(commit.folder)
+        return self._spark.read.schema(self._stored_schema).parquet(commit.folder)
 
     def _merge(self, layers: list[DataFrame]) -> DataFrame:
-        """Each key's row from the last layer with one. If changes are few, only they shuffle."""
+        """Each key's row from the last layer with one. Only the changes are sorted by key."""
         base, *changes = layers
-        if changes and fits_broadcast(changed := reduce(DataFrame.union, changes)):
-            unchanged = base.join(F.broadcast(changed), self._keys, "left_anti")
-            return self._newest(changes).unionByName(unchanged)
-        return self._newest(layers)
+        if not changes:
+            return base
+        changed = self._newest(changes)
+        return _undeleted(changed).unionByName(base.join(changed, self._keys, "left_anti"))
 
     def _newest(self, layers: list[DataFrame]) -> DataFrame:
         if len(layers) == 1:
@@ -126,7 +131,7 @@ class CombiningTable(KeyedTable, ABC):
     """A keyed table in which an upserted row is combined with the stored one, in any order.
 
     Rows are combined when the table is read or a snapshot is due. An upsert therefore costs only
-    as much as its own rows, however large the table has grown.
+    as much as its own rows, however large the table has grown. Rows cannot be deleted.
     """
 
     @abstractmethod
@@ -136,7 +141,7 @@ class CombiningTable(KeyedTable, ABC):
     def _merge(self, layers: list[DataFrame]) -> DataFrame:
         if len(layers) == 1:
             return layers[0]
-        return self.combine(reduce(DataFrame.union, layers)).to(self._schema)
+        return self.combine(reduce(DataFrame.union, layers).drop(DELETED)).to(self._schema)
 
 
 class CounterTable(CombiningTable):
@@ -145,3 +150,7 @@ class CounterTable(CombiningTable):
     def combine(self, rows: DataFrame) -> DataFrame:
         totals = [F.sum(name).alias(name) for name in rows.columns if name not in self._keys]
         return rows.groupBy(*self._keys).agg(*totals)
+
+
+def _undeleted(rows: DataFrame) -> DataFrame:
+    return rows.where(f"{DELETED} IS NOT TRUE")
