@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from storekpi.plans.calendar import report_weeks
 from storekpi.plans.reports import WEEKLY_KPIS, WEEKLY_TABLES, weekly_lines
 from storekpi.plans.servings import servings_per_store
-from storekpi.sources.folders import find, scratch_folder, touch
+from storekpi.sources.folders import find, replacing, scratch_folder, touch
 from storekpi.sources.keyed_table import KeyedTable
 from storekpi.sources.literals import literal_table
 from storekpi.sources.warehouse import Source, Warehouse
@@ -58,7 +58,8 @@ class WeeklyHistory:
         for year in pending:
             weeks = report_weeks(warehouse, year, self._as_of)
             lines = weekly_lines(warehouse, weeks, self._store_servings(warehouse))
-            lines.write.mode("overwrite").parquet(self._partition(year))
+            with replacing(self._spark, self._partition(year)) as draft:
+                lines.write.parquet(draft)
             touch(self._spark, f"{self._progress}/{year}.complete")
         return pending
 

@@ -1,6 +1,7 @@
 """The weekly and monthly reports as CSV exports for spreadsheets.
 
 Every run covers the whole year again and replaces its last export, so late rows show up in it.
+A run that fails leaves the last export in place.
 """
 
 from datetime import date
@@ -32,7 +33,7 @@ def export_weekly_report(
     """Write the weekly report to `<output>/weekly_report`. `as_of` defaults to today in UTC."""
     warehouse = Warehouse.of(spark, source).require(WEEKLY_TABLES)
     lines = weekly_lines(warehouse, report_weeks(warehouse, year, as_of or today()))
-    return write_sheet(in_sheet_order(lines), f"{output}/weekly_report", "overwrite")
+    return write_sheet(in_sheet_order(lines), f"{output}/weekly_report", replace=True)
 
 
 def export_monthly_report(
@@ -40,7 +41,7 @@ def export_monthly_report(
 ) -> DataFrame:
     """Write the monthly report to `<output>/monthly_report`. `as_of` defaults to today in UTC."""
     lines = _monthly_lines(spark, source, year, as_of).drop("store_id")
-    return write_sheet(in_sheet_order(lines), f"{output}/monthly_report", "overwrite")
+    return write_sheet(in_sheet_order(lines), f"{output}/monthly_report", replace=True)
 
 
 def export_monthly_sheet(
@@ -62,7 +63,7 @@ def export_monthly_sheet(
         .agg(*months)
         .orderBy(F.asc_nulls_first("store"), "store_id", "kpi")
     )
-    return write_sheet(sheet, f"{output}/monthly_sheet", "overwrite")
+    return write_sheet(sheet, f"{output}/monthly_sheet", replace=True)
 
 
 def weekly_report(

@@ -1,5 +1,7 @@
 """Loading the fact tables by month, with a quarantine for rows that cannot be used."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -9,10 +11,12 @@ from storekpi.functions.clock import month_start
 from storekpi.operators.joins import lookup
 from storekpi.operators.totals import stack
 from storekpi.plans.populations import business_day, merchants_of_known
-from storekpi.sources.folders import scratch_folder
+from storekpi.sources.folders import replacing, scratch_folder
 from storekpi.sources.schemas import FACT_TABLES, SCHEMAS
 from storekpi.sources.warehouse import Source, Warehouse
 
+_PARTITIONS = ("area", "month_start")
+
 # Values that cannot be true. A null is never one of them.
 _IMPOSSIBLE = {
     "mar_items": "availability_percentage NOT BETWEEN 0 AND 100",
@@ -26,7 +30,7 @@ class LoadedFacts:
 
     `area=loaded` is the table to use. `area=quarantine` holds all other rows, unaltered, with
     the first `outcome` that applies: `no_time`, `no_store` or `bad_value`. One pass over the
-    source writes both, and it needs no shuffle because rows arrive roughly in order of time.
+    source writes both. Rows are rebalanced by folder, so files are few and of an even size.
     """
 
     def __init__(self, spark: SparkSession, output: str):
@@ -34,15 +38,15 @@ class LoadedFacts:
         self._folder = f"{output}/facts"
 
     def load(self, source: Source) -> None:
-        """Load all five tables side by side, in place of an earlier load."""
+        """Load all five tables side by side, and replace the earlier load once all are done."""
         warehouse = Warehouse.of(self._spark, source).require([*FACT_TABLES, "merchants", "stores"])
 
-        def write(table: str) -> None:
-            writer = _with_outcome(warehouse, table).write.partitionBy("area", "month_start")
-            writer.option("partitionOverwriteMode", "static").mode("overwrite")
-            writer.parquet(f"{self._folder}/{table}")
+        def write(draft: str, table: str) -> None:
+            rows = _with_outcome(warehouse, table).hint("rebalance", *_PARTITIONS)
+            rows.write.partitionBy(*_PARTITIONS).parquet(f"{draft}/{table}")
 
-        map_concurrently(self._spark, write, FACT_TABLES)
+        with replacing(self._spark, self._folder) as draft:
+            map_concurrently(self._spark, partial(write, draft), FACT_TABLES)
 
     def loaded(self, table: str) -> DataFrame:
         """The usable rows of a table, with their `month_start`."""

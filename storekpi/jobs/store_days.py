@@ -1,7 +1,7 @@
 """A daily table of KPI numerators and denominators per store, for dashboards.
 
 Sums and row counts can be added over days. The distinct counts are per day: an order code or
-review that appears on two days is in both.
+review that appears on two days is in both. A sum of seconds that no bigint can hold is null.
 """
 
 from calendar import monthrange
@@ -24,7 +24,7 @@ from storekpi.plans.populations import (
     transaction_rows,
 )
 from storekpi.plans.reports import MONTHLY_TABLES
-from storekpi.sources.folders import scratch_folder
+from storekpi.sources.folders import replacing, scratch_folder
 from storekpi.sources.schemas import EVENT_TIMES
 from storekpi.sources.warehouse import Source, Warehouse
 
@@ -56,14 +56,15 @@ class StoreDays:
         days = store_day_totals(Warehouse.of(self._spark, source).require(_TABLES))
         by_month = days.withColumn("month_start", month_start("local_day"))
         writer = by_month.hint("rebalance", "month_start").write.partitionBy("month_start")
-        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(self._folder)
+        with replacing(self._spark, self._folder) as draft:
+            writer.parquet(draft)
 
     def rebuild_month(self, source: Source, day: date) -> None:
         """Replace the month that holds `day`, reading only that month's facts."""
         warehouse = Warehouse.of(self._spark, source).require(_TABLES)
         first, last = day.replace(day=1), day.replace(day=monthrange(day.year, day.month)[1])
-        days = store_day_totals(warehouse, (first, last))
-        days.write.mode("overwrite").parquet(f"{self._folder}/month_start={first}")
+        with replacing(self._spark, f"{self._folder}/month_start={first}") as draft:
+            store_day_totals(warehouse, (first, last)).write.parquet(draft)
 
     def read(self) -> DataFrame:
         """The stored rows. A filter on `month_start` reads only those months."""
@@ -111,5 +112,5 @@ def store_day_totals(warehouse: Warehouse, days: tuple[date, date] | None = None
     availability = lookup(items, owners, "merchant_id").drop("merchant_id")
     totals = add_up(
         _KEYS, order_totals.drop("completed_rows"), transactions, complaints, availability
-    )
+    ).withColumn("prep_seconds", F.col("prep_seconds").try_cast("bigint"))
     return known(warehouse, totals.where(F.greatest(*_COUNTS) > 0), "stores")

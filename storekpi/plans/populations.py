@@ -169,7 +169,8 @@ def merchant_order_totals(warehouse: Warehouse, orders: DataFrame, *by: Column |
         F.count("*").alias("order_rows"),
         F.count_if(completed).alias("completed_rows"),
         F.count(prep).alias("prep_count"),
-        F.sum(prep).alias("prep_seconds"),
+        # A double adds whole numbers exactly up to 2^53, and beyond that cannot overflow.
+        F.sum(prep.cast("double")).alias("prep_seconds"),
         F.count_if(is_store_fault(warehouse.rules)).alias("cancellations"),
     )
 

@@ -1,10 +1,13 @@
 """CSV files for spreadsheets that read back exactly as they were written."""
 
 import uuid
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from storekpi.sources.folders import replacing
+
 # RFC 4180 quoting. A null is an empty field, an empty text is "", and outer spaces are kept.
 _DIALECT = {
     "header": True,
@@ -16,13 +19,14 @@ _DIALECT = {
 }
 
 
-def write_sheet(rows: DataFrame, folder: str, mode: str = "errorifexists") -> DataFrame:
-    """Write rows as CSV, with one of Spark's save modes, and return them as read back.
+def write_sheet(rows: DataFrame, folder: str, replace: bool = False) -> DataFrame:
+    """Write rows as CSV to a new folder, or in place of an earlier sheet, and read them back.
 
     Sorted rows stay sorted: a large sheet becomes several part files that follow one another in
     name order, each with a header.
     """
-    rows.write.mode(mode).csv(folder, **_DIALECT)
+    with replacing(rows.sparkSession, folder) if replace else nullcontext(folder) as target:
+        rows.write.csv(target, **_DIALECT)
     return read_sheet(rows.sparkSession, folder, rows.schema)
 
 
