@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storekpi.functions.clock import start_of_day
+from storekpi.models.convergence import ConvergenceError
 from storekpi.rules import DEFAULT_HOLDOUT_FROM
 from storekpi.sources.folders import materialize, scratch_folder
 from storekpi.sources.literals import literal_table
@@ -22,7 +23,6 @@ _HASHED_TERMS = 1 << 15
 
 # The ridge penalty, relative to the loss summed over all reviews.
 _PENALTY = 3.0
-_MAX_ITERATIONS = 20
 
 # A run of letters or digits in any script, or a single symbol such as an emoji.
 _WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
@@ -33,11 +33,15 @@ def complaint_validity_model(
     source: Source,
     holdout_from: date = DEFAULT_HOLDOUT_FROM,
     model_folder: str | None = None,
+    tolerance: float = 1e-6,
+    max_iterations: int = 1000,
 ) -> DataFrame:
     """The probability of being a valid complaint for each later, undated or unjudged warning.
 
     A logistic regression learns from the words and rating of the warnings that were written
-    before `holdout_from` and judged. It is saved to `model_folder`, which must be new.
+    before `holdout_from` and judged. It is saved to `model_folder`, which must be new. The fit
+    runs until its relative gain is below `tolerance`, and raises `ConvergenceError` if it reaches
+    `max_iterations` first.
     """
     warehouse = Warehouse.of(spark, source)
     is_earlier = F.col("first_at") < start_of_day(holdout_from, warehouse.rules.zone)
@@ -45,7 +49,7 @@ def complaint_validity_model(
     reviews = materialize(warning_reviews(warehouse))
 
     model_folder = model_folder or f"{scratch_folder(spark, 'model')}/validity"
-    _fit(reviews.where(is_example)).save(model_folder)
+    _fit(reviews.where(is_example), tolerance, max_iterations).save(model_folder)
     return score_reviews(reviews.where(~is_example), model_folder)
 
 
@@ -78,15 +82,20 @@ def score_reviews(reviews: DataFrame, model_folder: str) -> DataFrame:
     return scored.select("review_id", "verdict", probability.alias("valid_probability"))
 
 
-def _fit(judged: DataFrame) -> LogisticRegressionModel:
+def _fit(judged: DataFrame, tolerance: float, max_iterations: int) -> LogisticRegressionModel:
     # A wordless example of each verdict keeps the fit well defined if the real ones lack either.
     blanks = [([], 0.0), ([], 1.0)]
     prior = literal_table(judged.sparkSession, blanks, "terms array<string>, label double")
     examples = judged.selectExpr("terms", "double(verdict) AS label").union(prior.coalesce(1))
-    regression = LogisticRegression(
-        regParam=_PENALTY / examples.count(), standardization=False, maxIter=_MAX_ITERATIONS
-    )
-    return regression.fit(_with_features(examples))
+    model = LogisticRegression(
+        regParam=_PENALTY / examples.count(),
+        standardization=False,
+        tol=tolerance,
+        maxIter=max_iterations,
+    ).fit(_with_features(examples))
+    if model.summary.totalIterations >= max_iterations:
+        raise ConvergenceError(f"The review model did not converge in {max_iterations} iterations.")
+    return model
 
 
 def _with_features(reviews: DataFrame) -> DataFrame:

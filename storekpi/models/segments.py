@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from storekpi.functions.clock import local_hour
+from storekpi.models.convergence import ConvergenceError
 from storekpi.plans.populations import completed_sales, known
 from storekpi.sources.folders import materialize
 from storekpi.sources.literals import literal_column, literal_table
@@ -18,26 +19,27 @@ _HOURS = range(24)
 # Local hours of morning, midday, evening and night.
 _DAYPARTS = (range(5, 11), range(11, 16), range(16, 22), (22, 23, 0, 1, 2, 3, 4))
 
-# The search ends once no more than this share of the stores changes segment in a step.
-_SETTLED_SHARE = 0.001
-_MAX_STEPS = 100
 
-
-def store_daypart_segments(spark: SparkSession, source: Source, min_orders: int = 30) -> DataFrame:
+def store_daypart_segments(
+    spark: SparkSession, source: Source, min_orders: int = 30, max_steps: int = 1000
+) -> DataFrame:
     """Each store's segment, out of at most four, and its distance from the segment's mean profile.
 
-    Segments are numbered from 0 in the order of their lowest store id.
+    Segments are numbered from 0 in the order of their lowest store id. The search runs until no
+    store changes segment, and raises `ConvergenceError` if `max_steps` are not enough for that.
     """
     profiles = materialize(_profiles(Warehouse.of(spark, source), min_orders))
     cluster = _busiest_daypart()
     clusters = _summarize(profiles, cluster, cluster)
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         previous, cluster = cluster, _nearest([row.centre for row in clusters])
         clusters = _summarize(profiles, cluster, previous)
-        moved, stores = sum(row.moved for row in clusters), sum(row.stores for row in clusters)
-        if moved <= _SETTLED_SHARE * stores:
+        if not any(row.moved for row in clusters):
             break
+    else:
+        raise ConvergenceError(f"Stores were still changing segment after {max_steps} steps.")
 
+    clusters.sort(key=lambda row: row.first_store)
     segments = literal_table(
         spark,
         [(row.cluster, segment, row.centre) for segment, row in enumerate(clusters)],
@@ -65,7 +67,7 @@ def _profiles(warehouse: Warehouse, min_orders: int) -> DataFrame:
 
 
 def _summarize(profiles: DataFrame, cluster: Column, previous: Column) -> list[Row]:
-    """The centre and size of each of the few clusters, in the order of their lowest store id."""
+    """Each of the few clusters' centre, lowest store id and new stores, by cluster number."""
     # Rounding hides the order of summation, so that every run takes the same path.
     centre = ", ".join(f"round(avg(profile[{hour}]), 12)" for hour in _HOURS)
     clusters = (
@@ -74,11 +76,10 @@ def _summarize(profiles: DataFrame, cluster: Column, previous: Column) -> list[R
         .agg(
             F.expr(f"array({centre}) AS centre"),
             F.expr("min(store_id) AS first_store"),
-            F.expr("count(*) AS stores"),
             F.expr("count_if(cluster <> previous) AS moved"),
         )
     )
-    return sorted(clusters.collect(), key=lambda row: row.first_store)
+    return sorted(clusters.collect(), key=lambda row: row.cluster)
 
 
 def _busiest_daypart() -> Column:
