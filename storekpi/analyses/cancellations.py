@@ -82,11 +82,12 @@ def cancellation_bursts(
         .withColumn("slot", time_slot("ordered_at", gap))
     )
     merchants = merchants_of_known(warehouse, "stores").select("merchant_id", "store_id")
-    orders = lookup(rows, merchants, "merchant_id")
     cancelled, code = is_cancelled(), F.col("external_id")
-    episodes = materialize(_episode_slots(orders.where(cancelled), gap, min_orders))
+    slots = _episode_slots(lookup(rows.where(cancelled), merchants, "merchant_id"), gap, min_orders)
+    # The few episodes go to their stores' merchants, so that the many orders are joined only once.
+    episodes = materialize(lookup(merchants, materialize(slots), "store_id"))
     return (
-        lookup(orders, episodes, ["store_id", "slot"])
+        lookup(rows, episodes, ["merchant_id", "slot"])
         .where("ordered_at BETWEEN started_at AND ended_at")
         .groupBy("store_id", "started_at", "ended_at")
         .agg(

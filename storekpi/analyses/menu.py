@@ -15,18 +15,15 @@ from storekpi.sources.warehouse import Source, Warehouse
 def top_unavailable_items(spark: SparkSession, source: Source, top: int = 5) -> DataFrame:
     """The items that each store had off its menu for whole days most often in a month."""
     warehouse = Warehouse.of(spark, source)
-    outages = (
-        item_readings(warehouse)
-        .where("availability_percentage = 0")
-        .groupBy("merchant_id", month_start("date").alias("month_start"), "item_name")
-        .agg(days_where(F.lit(True), "date").alias("days"))
-    )
+    readings = item_readings(warehouse).where("availability_percentage = 0")
+    months = readings.groupBy("merchant_id", month_start("date").alias("month_start"), "item_name")
+    outages = months.agg(days_where(F.lit(True), "date").alias("days"))
     merchants = merchants_of_known(warehouse, "stores").select("merchant_id", "store_id")
     worst_first = Window.partitionBy("store_id", "month_start").orderBy(
         F.desc("out_days"), F.desc("merchant_days"), "item_name"
     )
     return (
-        lookup(outages, merchants, "merchant_id")
+        lookup(outages, merchants, "merchant_id", raw=readings)
         .groupBy("store_id", "month_start", "item_name")
         .agg(
             F.expr("bigint(bit_count(bit_or(days))) AS out_days"),
@@ -126,8 +123,9 @@ def cross_channel_menu_mismatch(spark: SparkSession, source: Source) -> DataFram
             days_where(availability != 0, "date").alias("not_off"),
         )
     )
+    merchants = warehouse.dimension("merchants").dropna()
     items = (
-        lookup(listings, warehouse.dimension("merchants").dropna(), "merchant_id")
+        lookup(listings, merchants, "merchant_id", raw=item_readings(warehouse))
         .groupBy(*item_month, "channel_id")
         .agg(
             F.expr("bit_or(not_on) & ~bit_or(not_off) AS off_days"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from storekpi.functions.conditions import is_completed, is_delivery, is_live
 from storekpi.functions.measures import speed_band, till_seconds
-from storekpi.operators.joins import join_facts
+from storekpi.operators.joins import join_facts, lookup
 from storekpi.operators.quantiles import cumulate, median
 from storekpi.operators.totals import add_up
 from storekpi.plans.populations import completed_sales
@@ -58,17 +58,14 @@ def serving_exclusion_funnel(spark: SparkSession, source: Source) -> DataFrame:
     # Rows whose outcome is settled need no partners. They trade their code for their store, so
     # that they shrink to a few rows per store and still spread over the join's partitions.
     code = F.expr("if(own_outcome IS NULL, reference_external_id, string(store_id))")
-    sales = (
+    rows = (
         warehouse.table("salesorders")
         .join(platforms.withColumn("is_platform", F.lit(True)), "channel_id", "left")
         .withColumn("own_outcome", own_outcome)
-        .groupBy(
-            "store_id",
-            "own_outcome",
-            code.alias("external_id"),
-            (till_seconds() > rules.serving_floor).alias("till_kept"),
-        )
-        .agg(F.count("*").alias("sales_rows"))
+        .withColumns({"external_id": code, "till_kept": till_seconds() > rules.serving_floor})
+    )
+    sales = rows.groupBy("store_id", "own_outcome", "external_id", "till_kept").agg(
+        F.count("*").alias("sales_rows")
     )
     kept_times = F.expr("if(till_kept IS NULL, platform_kept, int(till_kept) * platform_rows)")
     outcome = (
@@ -80,7 +77,7 @@ def serving_exclusion_funnel(spark: SparkSession, source: Source) -> DataFrame:
         .otherwise("kept")
     )
     return (
-        sales.join(code_partners(warehouse), "external_id", "left")
+        lookup(sales, code_partners(warehouse), "external_id", "left", raw=rows)
         .withColumn("kept_times", kept_times)
         .withColumn("outcome", outcome)
         .withColumn("weight", F.expr("if(outcome = 'kept', brand_rows * kept_times, 0)"))

@@ -36,24 +36,24 @@ class FactorModel:
         mean = self._mean()
         prior = prior_examples * mean
         factor = (F.sum("total") + prior) / (F.expr("sum(examples * prediction)") + prior)
-        cells = cells.withColumn("prediction", F.lit(mean))
+        scored = cells.withColumn("prediction", F.lit(mean))
         for feature in features:
-            factors = cells.groupBy(feature).agg(factor.alias("factor"))
+            factors = scored.groupBy(feature).agg(factor.alias("factor"))
             factors.write.parquet(f"{self._folder}/{feature}")
-            cells = self.adjust(cells, feature)
+            scored = self.adjust(scored, feature, raw=cells)
 
     def predict(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add a `prediction`: the saved mean times the saved factors of the given features."""
-        rows = rows.withColumn("prediction", F.lit(self._mean()))
+        scored = rows.withColumn("prediction", F.lit(self._mean()))
         for feature in features:
-            rows = self.adjust(rows, feature)
-        return rows
+            scored = self.adjust(scored, feature, raw=rows)
+        return scored
 
-    def adjust(self, rows: DataFrame, feature: str) -> DataFrame:
-        """Multiply each row's `prediction` by the saved factor of one more feature."""
+    def adjust(self, rows: DataFrame, feature: str, raw: DataFrame | None = None) -> DataFrame:
+        """Multiply each `prediction` by one more feature's factor. `raw` is as for `lookup`."""
         reader = self._spark.read.schema(f"{feature} bigint, factor double")
         return (
-            lookup(rows, reader.parquet(f"{self._folder}/{feature}"), feature, "left")
+            lookup(rows, reader.parquet(f"{self._folder}/{feature}"), feature, "left", raw)
             .withColumn("prediction", F.expr("prediction * ifnull(factor, 1)"))
             .drop("factor")
         )

@@ -58,7 +58,7 @@ def prep_time_model(
     mid_range = math.log(geometric_mean(rules.plausible_prep))
     model.fit(cells, ORDER_FEATURES, _PREP_PRIOR_ORDERS, prior_mean=mid_range)
 
-    scored = _scored(model, held_out, merchants)
+    scored = _scored(warehouse, model, held_out, merchants)
     return scored.selectExpr(*_ORDER, "actual_seconds", "exp(prediction) AS predicted_seconds")
 
 
@@ -81,7 +81,7 @@ def cancellation_risk_model(
     cells = _cells(training, F.col("was_cancelled").cast("int"), merchants)
     model.fit(cells, ORDER_FEATURES, _RISK_PRIOR_ORDERS, prior_mean=0.5)
 
-    scored = _scored(model, held_out, merchants)
+    scored = _scored(warehouse, model, held_out, merchants)
     return scored.selectExpr(*_ORDER, "was_cancelled", "least(prediction, 1D) AS risk")
 
 
@@ -108,7 +108,12 @@ def _cells(examples: DataFrame, target: Column, merchants: DataFrame) -> DataFra
     )
 
 
-def _scored(model: FactorModel, orders: DataFrame, merchants: DataFrame) -> DataFrame:
+def _scored(
+    warehouse: Warehouse, model: FactorModel, orders: DataFrame, merchants: DataFrame
+) -> DataFrame:
     """Merchants are scored first, so that the orders meet only one table that can be large."""
     usual = model.predict(merchants, MERCHANT_FEATURES).select("merchant_id", "prediction")
-    return model.adjust(lookup(orders, materialize(usual), "merchant_id"), "local_hour")
+    rows = warehouse.table("platform_orders")
+    rows = rows.withColumn("local_hour", local_hour("ordered_at", warehouse.rules.zone))
+    quoted = lookup(orders, materialize(usual), "merchant_id", raw=rows)
+    return model.adjust(quoted, "local_hour", raw=rows)

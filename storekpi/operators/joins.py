@@ -21,32 +21,39 @@ _STREAM_SALTS = 16
 
 
 def lookup(
-    facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    dimension: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    raw: DataFrame | None = None,
 ) -> DataFrame:
-    """Join fact rows to a dimension that grows, with an inner, left or left-semi join.
+    """Join fact rows to a dimension that grows, with an inner, left, semi or anti join.
 
     The dimension is broadcast only if its size allows. Otherwise both sides are shuffled, and
     the facts of each hot value of the first key are salted over as many tasks as their share of
-    the rows calls for.
+    the rows calls for. Finding those values takes a pass over the key column. If `facts` come
+    out of a shuffle, give the scanned rows behind them as `raw`, so that it does not run twice.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
-    salts = F.lit(_STREAM_SALTS) if facts.isStreaming else _salt_counts(facts, keys[0])
+    scanned = facts if raw is None else raw
+    salts = F.lit(_STREAM_SALTS) if facts.isStreaming else _salt_counts(scanned, keys[0])
     return _join_salted([facts, dimension], [F.lit(1) if salts is None else salts, None], keys, how)
 
 
 def join_facts(
-    frames: Sequence[DataFrame], key: str, raw: Sequence[DataFrame] | None = None
+    frames: Sequence[DataFrame], on: str | Sequence[str], raw: Sequence[DataFrame] | None = None
 ) -> DataFrame:
-    """Inner-join fact tables on a key that may be hot in any of them, in one shuffle each.
+    """Inner-join fact tables whose first key may be hot in any of them, in one shuffle each.
 
-    If the frames are aggregates, `raw` gives the rows behind each, where hot keys show at once.
+    If frames come out of a shuffle, `raw` gives the scanned rows behind each, as for `lookup`.
     """
+    keys = [on] if isinstance(on, str) else list(on)
     spark = frames[0].sparkSession
-    salts = map_concurrently(spark, lambda frame: _salt_counts(frame, key), raw or frames)
+    salts = map_concurrently(spark, lambda frame: _salt_counts(frame, keys[0]), raw or frames)
     # Repeated rows compress so well that a large fact table can look small enough to broadcast.
-    return _join_salted([frame.hint("merge") for frame in frames], salts, [key], "inner")
+    return _join_salted([frame.hint("merge") for frame in frames], salts, keys, "inner")
 
 
 def _salt_counts(frame: DataFrame, key: str) -> Column | None:

@@ -75,16 +75,13 @@ def servings_per_order(warehouse: Warehouse) -> DataFrame:
     They are doubles, because a product of three row counts can exceed a bigint.
     """
     is_slow = F.col("serving_seconds") > warehouse.rules.slow_above
-    sales = (
-        serving_candidates(warehouse)
-        .groupBy("external_id", "store_id")
-        .agg(
-            F.expr("count(serving_seconds) AS timed"),
-            F.expr("count_if(serving_seconds IS NULL) AS untimed"),
-            F.count_if(is_slow).alias("slow"),
-        )
+    rows = serving_candidates(warehouse)
+    sales = rows.groupBy("external_id", "store_id").agg(
+        F.expr("count(serving_seconds) AS timed"),
+        F.expr("count_if(serving_seconds IS NULL) AS untimed"),
+        F.count_if(is_slow).alias("slow"),
     )
-    matched = sales.join(code_partners(warehouse), "external_id")
+    matched = lookup(sales, code_partners(warehouse), "external_id", raw=rows)
     return matched.selectExpr("external_id", "store_id", *_SERVINGS)
 
 
@@ -124,8 +121,9 @@ def _servings(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     platform_rows = coded_rows(warehouse, "platform_orders").select(
         "external_id", "kitchen_preparation_duration"
     )
+    scanned = [serving_candidates(warehouse), platform_rows, brand_rows]
     return (
-        join_facts([sales, platform_rows, brand_rows], "external_id")
+        join_facts([sales, platform_rows, brand_rows], "external_id", scanned)
         .withColumn("serving_time", F.coalesce("serving_seconds", "kitchen_preparation_duration"))
         .where(F.col("serving_time") > warehouse.rules.serving_floor)
     )

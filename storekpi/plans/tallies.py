@@ -129,7 +129,7 @@ class Tallies:
         """Distinct order codes with a serving, `served_orders`, or a slow one, `slow_orders`."""
         sales = self._place(serving_candidates(self.warehouse), "ordered_at")
         seconds = F.col("serving_seconds")
-        orders = (
+        pooled = (
             lookup(sales, self.stores, "store_id")
             .groupBy("pool", "external_id", "last_period")
             .agg(
@@ -137,7 +137,9 @@ class Tallies:
                 first_period_where(seconds.isNull()).alias("untimed"),
                 first_period_where(seconds > self.warehouse.rules.slow_above).alias("slow"),
             )
-            .join(code_partners(self.warehouse), "external_id")
+        )
+        orders = (
+            lookup(pooled, code_partners(self.warehouse), "external_id", raw=sales)
             .where("brand_rows > 0 AND platform_rows > 0")
             .selectExpr(
                 "pool",
