@@ -10,6 +10,7 @@ from storekpi.functions.clock import HOUR, MINUTE, time_slot
 from storekpi.functions.conditions import is_store_fault
 from storekpi.operators.joins import lookup
 from storekpi.plans.populations import merchants_of_known
+from storekpi.sources.folders import materialize
 from storekpi.sources.warehouse import Source, Warehouse
 from storekpi.streaming.ledger import Ledger
 from storekpi.streaming.live_table import DEFAULT_RESTARTS, LiveTable, cached, replay
@@ -22,8 +23,8 @@ _LATER_SLOTS = HOUR // _SLOT - 1
 class LiveCancellationAlerts(LiveTable):
     """One row per store and window with at least `min_cancellations` distinct cancelled orders.
 
-    The ledger holds each order once per slot, not once per window. A batch finds the alerting
-    windows from the cancellations alone, and counts all orders only for those that it touched.
+    The ledger holds each order once per slot, not once per window. A batch looks only at the
+    windows that it touched, finds the alerting ones from the cancellations, and counts those.
     """
 
     name = "cancellation_alerts"
@@ -56,9 +57,12 @@ class LiveCancellationAlerts(LiveTable):
             .groupBy("store_id", "slot", "external_id")
             .agg(F.bool_or("cancelled").alias("cancelled"))
         )
-        self._ledger.record(sightings, F.timestamp_seconds(F.col("slot") * _SLOT), batch_id)
+        fresh = materialize(sightings)
+        nearby = self._ledger.record(fresh, F.timestamp_seconds(F.col("slot") * _SLOT), batch_id)
 
-        orders = self._ledger.around(batch_id)
+        reach = f"explode(sequence(slot - {_LATER_SLOTS}, slot + {_LATER_SLOTS})) AS slot"
+        touched = fresh.selectExpr("store_id", reach).distinct()
+        orders = nearby.join(touched, ["store_id", "slot"], "left_semi")
         window_start = F.timestamp_seconds(F.col("window") * _SLOT).alias("window_start")
         with cached(self._alerting_slots(orders)) as slots:
             alerts = (

@@ -1,4 +1,4 @@
-"""Evidence that a stream has seen, kept on shared storage by month."""
+"""Evidence that a stream has seen, kept on shared storage by day."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,38 +7,28 @@ from storekpi.functions.clock import DAY, time_slot
 from storekpi.sources.folders import find
 from storekpi.sources.literals import literal_table
 
-# The ledger's months are plain blocks of days, so that neighbours are found by adding one.
-_MONTH = 30 * DAY
-
 
 class Ledger:
-    """Rows in `<folder>/month=<n>/batch_id=<n>`. Writing a batch again replaces its first try."""
+    """Rows in `<folder>/day=<n>/batch_id=<n>`. Writing a batch again replaces its first try."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark = spark
         self._folder = folder
-        self._schema = f"{schema}, month bigint, batch_id bigint"
-
-    def record(self, rows: DataFrame, instant: Column, batch_id: int) -> None:
-        """Store a batch's rows under the month of `instant`."""
-        filed = rows.withColumns({"month": time_slot(instant, _MONTH), "batch_id": F.lit(batch_id)})
-        writer = filed.write.partitionBy("month", "batch_id")
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._folder)
+        self._schema = f"{schema}, day bigint, batch_id bigint"
 
-    def of_batch(self, batch_id: int) -> DataFrame:
-        """The rows that one batch recorded."""
-        return self._read(self._folders_of(batch_id))
+    def record(self, rows: DataFrame, instant: Column, batch_id: int) -> DataFrame:
+        """Store a batch's rows under the UTC day of `instant`, and return what they may concern.
 
-    def around(self, batch_id: int) -> DataFrame:
-        """The rows of all batches in the months that this one touched and in their neighbours."""
-        touched = {int(name.split("/")[0].split("=")[1]) for name in self._folders_of(batch_id)}
-        wanted = {f"month={month + step}" for month in touched for step in (-1, 0, 1)}
-        return self._read(sorted(wanted.intersection(find(self._spark, self._folder, "month=*"))))
-
-    def _folders_of(self, batch_id: int) -> list[str]:
-        return find(self._spark, self._folder, f"month=*/batch_id={batch_id}")
+        That is the rows of all batches on the days that this one touched and on their neighbours.
+        `rows` are read twice, so they should be a stored table.
+        """
+        filed = rows.withColumns({"day": time_slot(instant, DAY), "batch_id": F.lit(batch_id)})
+        writer = filed.hint("rebalance", "day").write.partitionBy("day", "batch_id")
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._folder)
 
-    def _read(self, folders: list[str]) -> DataFrame:
+        touched = filed.select("day").distinct().collect()
+        wanted = {f"day={day + step}" for (day,) in touched for step in (-1, 0, 1)}
+        folders = sorted(wanted.intersection(find(self._spark, self._folder, "day=*")))
         if not folders:
             return literal_table(self._spark, [], self._schema)
         reader = self._spark.read.schema(self._schema).option("basePath", self._folder)

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from storekpi.functions.clock import DAY, HOUR, local_day, shifted, time_slot
 from storekpi.functions.conditions import is_delivery
+from storekpi.operators.joins import join_facts
 from storekpi.operators.totals import stack
 from storekpi.plans.populations import completed_sales
 from storekpi.rules import Rules
+from storekpi.sources.folders import materialize
 from storekpi.sources.keyed_table import CounterTable
-from storekpi.sources.sizes import fits_broadcast
 from storekpi.sources.warehouse import Source, Warehouse
 from storekpi.streaming.ledger import Ledger
 from storekpi.streaming.live_table import DEFAULT_RESTARTS, LiveTable, replay
@@ -73,12 +74,10 @@ class LiveSlowServing(LiveTable):
             .agg(F.min("ordered_at").alias("first_at"), F.max("ordered_at").alias("last_at"))
             .drop("slot")
         )
-        self._ledger.record(sightings, F.col("first_at"), batch_id)
-
-        evidence = self._ledger.around(batch_id)
-        fresh = self._ledger.of_batch(batch_id)
-        if fits_broadcast(fresh):
-            evidence = evidence.join(F.broadcast(fresh), "external_id", "left_semi")
+        fresh = materialize(sightings)
+        nearby = self._ledger.record(fresh, F.col("first_at"), batch_id)
+        codes = fresh.select("external_id").distinct()
+        evidence = materialize(nearby.join(codes, "external_id", "left_semi"))
         # An order is added in the first batch after which it has a match, and likewise a slow one.
         increments = (
             _matches(evidence)
@@ -118,7 +117,8 @@ def _speed(seconds: Column, rules: Rules) -> Column:
 def _matches(evidence: DataFrame) -> DataFrame:
     """Sales sightings with the `speed` of each match and the batch that completed it.
 
-    The join is by code and day, so a code that recurs all year is spread over many tasks.
+    The join is by code and day, so a code that recurs all year is spread over many tasks, and
+    one that many stores share is salted.
     """
     earliest, latest = shifted("first_at", -_MATCH_WITHIN), shifted("last_at", _MATCH_WITHIN)
     days = F.sequence(time_slot(earliest, DAY), time_slot(latest, DAY))
@@ -129,7 +129,7 @@ def _matches(evidence: DataFrame) -> DataFrame:
         F.struct("speed", "first_at", "last_at", "batch_id").alias("platform"),
     )
     return (
-        sales.join(platform, ["external_id", "day"])
+        join_facts([sales, platform], ["external_id", "day"])
         .where((F.col("platform.last_at") >= earliest) & (F.col("platform.first_at") <= latest))
         .selectExpr(
             "store_id",

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from storekpi.functions.clock import DAY, shifted
 from storekpi.functions.conditions import is_completed
 from storekpi.operators.totals import stack
+from storekpi.sources.keyed_table import DELETED
 from storekpi.sources.warehouse import Source, Warehouse
 from storekpi.streaming.live_table import DEFAULT_RESTARTS, LiveTable, cached, replay
 
@@ -19,9 +20,9 @@ _CASE = ["external_id", "first_seen_at", "booked_at"]
 class LiveUnbookedOrders(LiveTable):
     """The state has each code's first completed row and first booking, by time of arrival.
 
-    The table holds only the cases that ever needed watching: `waiting` until the deadline, then
-    `overdue`, or `booked` if a booking came in time. The clock is the latest arrival in either
-    table, so a pause in the feed raises no false alarms.
+    The table holds only the open cases: `waiting` until the deadline, then `overdue`. A case whose
+    booking turns out to be in time is deleted. The clock is the latest arrival in either table,
+    so a pause in the feed raises no false alarms.
     """
 
     name = "unbooked_orders"
@@ -57,12 +58,11 @@ class LiveUnbookedOrders(LiveTable):
                 .otherwise("waiting")
             )
             touched = batch.dropna(subset=["external_id", "first_seen_at"]).select(*_CASE)
-            watched = self.table.read().where("status <> 'booked'")
-            # What changes: open cases with news, cases that were settled, and those now due.
             still_open = touched.where(status != "booked")
-            booked = touched.where(status == "booked")
-            settled = booked.join(watched.select("external_id"), "external_id")
-            due = watched.where((F.col("status") == "waiting") & (status == "overdue"))
+            booked = touched.where(status == "booked").select("external_id")
+            settled = self.table.read(only=booked).withColumn(DELETED, F.lit(True))
+            # The filter on the stored status reaches the scan, so overdue cases are never joined.
+            due = self.table.read().where((F.col("status") == "waiting") & (status == "overdue"))
             changes = stack([still_open, settled, due.join(touched, "external_id", "left_anti")])
             self.table.upsert(changes.withColumn("status", status), batch_id)
 
