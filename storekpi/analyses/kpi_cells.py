@@ -14,7 +14,7 @@ from storekpi.plans.populations import (
     merchants_of_known,
     transaction_rows,
 )
-from storekpi.plans.servings import servings_per_brand
+from storekpi.plans.servings import coded_rows, servings_per_brand
 from storekpi.sources.warehouse import Warehouse
 
 DIMENSIONS = ("store_id", "brand_id", "channel_id", "local_hour", "item_name", "reason")
@@ -86,7 +86,10 @@ def _preparation_events(warehouse: Warehouse) -> DataFrame:
 
 
 def _cancellation_events(warehouse: Warehouse) -> list[DataFrame]:
-    """Cancellations and transactions. An order of several brands goes to the lowest brand id."""
+    """Cancellations and transactions, both under the brand of the merchant that took the order.
+
+    A transaction that no platform order accounts for keeps its own brand, if it has just one.
+    """
     rules = warehouse.rules
     when = _when(warehouse, "ordered_at")
     cancellations = (
@@ -96,12 +99,19 @@ def _cancellation_events(warehouse: Warehouse) -> list[DataFrame]:
         .withColumns(when)
     )
     cancellations = lookup(cancellations, merchants_of_known(warehouse, "channels"), "merchant_id")
-    transactions = (
-        transaction_rows(warehouse)
-        .where(is_delivery(rules))
-        .withColumns(when)
-        .groupBy("month_start", "store_id", "external_id")
-        .agg(*[F.min(name).alias(name) for name in ("brand_id", "channel_id", "local_hour")])
+    lines = transaction_rows(warehouse).where(is_delivery(rules)).withColumns(when)
+    sold = lines.groupBy("month_start", "store_id", "external_id").agg(
+        F.expr("if(min(brand_id) = max(brand_id), min(brand_id), NULL) AS only_brand"),
+        *[F.min(name).alias(name) for name in ("channel_id", "local_hour")],
+    )
+    taken = coded_rows(warehouse, "platform_orders").select("external_id", "merchant_id")
+    takers = (
+        lookup(taken, warehouse.dimension("merchants"), "merchant_id")
+        .groupBy("external_id", "store_id")
+        .agg(F.min_by("brand_id", "merchant_id").alias("brand_id"))
+    )
+    transactions = sold.join(takers, ["external_id", "store_id"], "left").withColumn(
+        "brand_id", F.coalesce("brand_id", "only_brand")
     )
     return [
         _events("cancellation_rate", cancellations, F.lit(1), F.lit(0)),
@@ -110,11 +120,12 @@ def _cancellation_events(warehouse: Warehouse) -> list[DataFrame]:
 
 
 def _complaint_events(warehouse: Warehouse) -> DataFrame:
+    """Complaints and transactions by store alone, as a review's hour is not that of its order."""
     rows = (
         complaint_rate_events(warehouse)
         .withColumns(_when(warehouse, "at"))
-        .groupBy("month_start", "store_id", "is_complaint", "item")
-        .agg(F.min("local_hour").alias("local_hour"))
+        .select("month_start", "store_id", "is_complaint", "item")
+        .distinct()
     )
     complaint = F.col("is_complaint").cast("int")
     return _events("complaint_rate", rows, complaint, 1 - complaint)

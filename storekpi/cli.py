@@ -95,7 +95,8 @@ def _live(warehouse: Warehouse, args: argparse.Namespace) -> None:
 def _query(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run any query and write its result to OUTPUT/NAME, which must be new."""
     query = QUERIES[args.name]
-    rows = query(warehouse.spark, warehouse, **_period_options(query, args))
+    defaults = {"as_of": today()} if "as_of" in signature(query).parameters else {}
+    rows = query(warehouse.spark, warehouse, **defaults | _period_options(query, args))
     folder = f"{args.output}/{args.name}"
     if args.format == "csv":
         write_sheet(rows, folder)

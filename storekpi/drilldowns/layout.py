@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from storekpi.functions.measures import display_name
 from storekpi.operators.periods import SPAN, totals_per_period
-from storekpi.plans.calendar import report_weeks
+from storekpi.plans.calendar import report_weeks, single_weeks, weekly_periods
 from storekpi.plans.populations import business_day
 from storekpi.plans.reports import in_sheet_order, online_stores, store_grid
 from storekpi.plans.tallies import Tallies, combine
@@ -16,6 +16,7 @@ from storekpi.rules import DEFAULT_AS_OF, DEFAULT_YEAR
 from storekpi.sources.folders import scratch_folder
 from storekpi.sources.schemas import FACT_TABLES
 from storekpi.sources.sheets import write_sheet
+from storekpi.sources.sizes import short_list
 from storekpi.sources.warehouse import Source, Warehouse
 
 
@@ -57,10 +58,13 @@ def weekly_store_transactions(
 def weekly_row_volumes(
     spark: SparkSession, source: Source, year: int = DEFAULT_YEAR, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """How many rows of each fact table lie in each week, to spot a feed that has stopped."""
+    """How many rows of each fact table lie in each week, to spot a feed that has stopped.
+
+    A week has only its own days here, and one without rows shows zeros.
+    """
     warehouse = Warehouse.of(spark, source).require(FACT_TABLES)
-    weeks = report_weeks(warehouse, year, as_of)
-    volumes = []
+    weeks = single_weeks(warehouse, year, as_of)
+    volumes = [weeks.place(warehouse.table("reference_dates"), "date").select(*SPAN)]
     for table in FACT_TABLES:
         days = warehouse.table(table).select(business_day(warehouse, table).alias("day"))
         volumes.append(weeks.place(days, "day").selectExpr(*SPAN, f"1 AS {table}"))
@@ -70,8 +74,11 @@ def weekly_row_volumes(
 def sorted_prep_times(
     spark: SparkSession, source: Source, year: int = DEFAULT_YEAR, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The weekly preparation times by store name, nulls first, for reading on their own."""
-    return avg_prep_time(spark, source, year, as_of).orderBy("store_name", "week_year")
+    """The weekly preparation times by store name, nulls first, and then by date."""
+    warehouse = Warehouse.of(spark, source)
+    times = avg_prep_time(spark, warehouse, year, as_of)
+    dated = times.join(short_list(weekly_periods(spark, warehouse, year, as_of)), "week_year")
+    return dated.orderBy("store_name", "until_date", "from_date").select(times.columns)
 
 
 def prep_time_sheet(

@@ -4,5 +4,5 @@ SELECT week_year,
        count(*) FILTER (source_table = 'salesorders') AS salesorders,
        count(*) FILTER (source_table = 'salesorder_brands') AS salesorder_brands,
        count(*) FILTER (source_table = 'reviews') AS reviews
-FROM ($fact_days) JOIN ($weekly_periods) ON day BETWEEN from_date AND until_date
+FROM ($single_weeks) LEFT JOIN ($fact_days) ON day BETWEEN from_date AND until_date
 GROUP BY ALL

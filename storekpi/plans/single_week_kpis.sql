@@ -1,8 +1,2 @@
-WITH periods(label, from_date, until_date) AS (
-    SELECT month_week || ' ' || year, min(date), max(date)
-    FROM reference_dates
-    WHERE year = 2025
-    GROUP BY month_week, year
-    HAVING min(date) < DATE '2025-12-31'
-)
+WITH periods(label, from_date, until_date) AS ($single_weeks)
 SELECT * FROM ($store_kpis)
