@@ -85,7 +85,7 @@ def cancellation_bursts(
     cancelled, code = is_cancelled(), F.col("external_id")
     slots = _episode_slots(lookup(rows.where(cancelled), merchants, "merchant_id"), gap, min_orders)
     # The few episodes go to their stores' merchants, so that the many orders are joined only once.
-    episodes = materialize(lookup(merchants, materialize(slots), "store_id"))
+    episodes = materialize(lookup(materialize(slots), merchants, "store_id"))
     return (
         lookup(rows, episodes, ["merchant_id", "slot"])
         .where("ordered_at BETWEEN started_at AND ended_at")

@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from storekpi import build_session
+from storekpi.catalog import QUERIES
+from tests.support.comparison import assert_same_rows, rows_of
 from tests.support.messy import write_messy_tables
 from tests.support.tables import write_tables
 
@@ -60,3 +62,14 @@ def no_facts(tmp_path_factory) -> str:
 def tables(tmp_path_factory):
     """A function that writes the given tables, and defaults for the others, to a new folder."""
     return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
+
+
+@pytest.fixture
+def expect(spark, tables):
+    """A function that checks a query's rows, or those that meet `where`, on the given tables."""
+
+    def check(name: str, expected: list[tuple], where="true", options=None, **rows) -> None:
+        result = QUERIES[name](spark, tables(**rows), **options or {})
+        assert_same_rows(rows_of(result.where(where)), expected)
+
+    return check

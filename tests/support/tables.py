@@ -147,8 +147,12 @@ def read_rows(folder: str, table: str) -> list[dict]:
     return pq.read_table(Path(folder, f"{table}.parquet")).to_pylist()
 
 
-def write_tables(folder: Path, **rows: list[dict]) -> str:
-    """Write all source tables: the given rows, else the default dimensions and empty facts."""
+def write_tables(folder: Path, **rows: list[dict] | None) -> str:
+    """Write all source tables: the given rows, else the default dimensions and empty facts.
+
+    A table given as None is left for the caller to write.
+    """
     for table in SCHEMAS:
-        write_rows(folder / f"{table}.parquet", table, rows.get(table, DIMENSIONS.get(table, [])))
+        if (content := rows.get(table, DIMENSIONS.get(table, []))) is not None:
+            write_rows(folder / f"{table}.parquet", table, content)
     return str(folder)

@@ -4,11 +4,13 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from storekpi import Warehouse
 from storekpi.jobs import backfill
 from storekpi.jobs.backfill import WeeklyHistory
 from storekpi.jobs.current_orders import CurrentOrders
+from storekpi.jobs.exports import export_monthly_report
 from storekpi.jobs.load import LoadedFacts
 from storekpi.jobs.refresh import StoredMonthlyReport
 from storekpi.jobs.store_days import StoreDays
@@ -97,6 +99,62 @@ def test_refresh_revisits_quiet_months_only_after_a_dimension_changed(spark, tab
     assert refreshed("Renamed", 200) == [("Renamed", 200, "updated")]
 
 
+def test_refresh_drops_the_lines_of_a_store_that_went_offline(spark, tables, tmp_path):
+    report = StoredMonthlyReport(spark, str(tmp_path))
+
+    def refreshed(second_is_online: bool) -> list[tuple]:
+        folder = tables(stores=[store(1, "A", "A"), store(2, "B", "B", second_is_online)])
+        report.refresh(folder, 2025, date(2025, 2, 1), synced_since=utc("2025-02-01"))
+        return sorted(rows_of(report.read().select("store_id", "refresh_action")))
+
+    assert refreshed(True) == [(1, "inserted"), (2, "inserted")]
+    assert refreshed(False) == [(1, "unchanged")]
+    assert refreshed(True) == [(1, "unchanged"), (2, "inserted")]
+
+
+REPLACING_JOBS = {
+    "export": lambda spark, source, output: export_monthly_report(spark, source, output, 2025),
+    "load": lambda spark, source, output: LoadedFacts(spark, output).load(source),
+    "days": lambda spark, source, output: StoreDays(spark, output).build(source),
+    "month": lambda spark, source, to: StoreDays(spark, to).rebuild_month(source, date(2025, 1, 1)),
+}
+
+
+@pytest.mark.parametrize("adaptive", ["true", "false"])
+@pytest.mark.parametrize("job", REPLACING_JOBS)
+def test_a_failure_inside_the_write_keeps_the_earlier_output(
+    spark, tables, tmp_path, monkeypatch, job, adaptive
+):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", adaptive)
+    source = tables(platform_orders=[order("A")])
+    REPLACING_JOBS[job](session, source, str(tmp_path))
+    earlier = {file: file.read_bytes() for file in tmp_path.rglob("part-*")}
+
+    def fail_midway(write):
+        def run(writer, folder, **options):
+            if str(tmp_path) not in folder:
+                return write(writer, folder, **options)
+            failing = session.range(8).selectExpr("if(id < 7, id, raise_error('disk full')) AS id")
+            write(failing.write.mode("overwrite"), folder)
+
+        return run
+
+    for method in ("csv", "parquet"):
+        monkeypatch.setattr(DataFrameWriter, method, fail_midway(getattr(DataFrameWriter, method)))
+    with pytest.raises(Exception, match="disk full"):
+        REPLACING_JOBS[job](session, source, str(tmp_path))
+    assert earlier and all(file.read_bytes() == content for file, content in earlier.items())
+
+
+def test_load_writes_one_file_per_small_folder_however_many_tasks_hold_its_rows(
+    spark_without_broadcast, messy, tmp_path
+):
+    LoadedFacts(spark_without_broadcast, str(tmp_path)).load(messy)
+    files = files_in(tmp_path)
+    assert len(files) == len({file.parent for file in files}) > 20
+
+
 def test_load_alters_no_value_and_doubles_no_row(spark, messy, tmp_path):
     facts = LoadedFacts(spark, str(tmp_path))
     facts.load(messy)
@@ -125,7 +183,9 @@ def test_merging_orders_in_any_order_and_again_gives_the_same_table(
         patch.setattr(keyed_table, "touch", stop)
         orders.merge(early, 0)
     orders.merge(early, 0)
+    stored = files_in(tmp_path / "current_orders")
     orders.merge(late, 1)
+    assert spark.read.parquet(*map(str, files_in(tmp_path / "current_orders") - stored)).isEmpty()
     assert_matches_definition(orders.read(), "current_orders_upsert", messy)
     codeless = [row for row in read_rows(messy, "platform_orders") if row["external_id"] is None]
     assert orders.quarantined().count() == len(codeless) > 0

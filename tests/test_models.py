@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from storekpi.definitions import definition_sql
+from storekpi.models.convergence import ConvergenceError
 from storekpi.models.demand import store_demand_forecast
 from storekpi.models.effects import prep_time_store_brand_effects
 from storekpi.models.factors import FactorModel
@@ -84,6 +85,40 @@ def test_held_out_outcomes_do_not_move_risks(spark, messy, altered):
     assert_same_rows(rows_of(before.drop("was_cancelled")), rows_of(after.drop("was_cancelled")))
 
 
+def test_held_out_times_do_not_move_quotes(spark, altered):
+    quotes = [
+        prep_time_model(
+            spark, altered("platform_orders", "ordered_at", HOLDOUT, kitchen_preparation_duration=n)
+        ).drop("actual_seconds")
+        for n in (21, 3600)
+    ]
+    assert_same_rows(*map(rows_of, quotes))
+    assert not quotes[0].isEmpty()
+
+
+def test_a_review_model_that_runs_out_of_iterations_is_not_saved(spark, supplied, tmp_path):
+    with pytest.raises(ConvergenceError, match="2 iterations"):
+        complaint_validity_model(
+            spark, supplied, model_folder=f"{tmp_path}/model", max_iterations=2
+        )
+    assert not list(tmp_path.iterdir())
+
+
+def test_segments_settle_completely_or_raise(spark, tables):
+    # Stores 1 and 3 peak at midday, but store 1 is much more like the morning store 2.
+    hours = {1: [9] * 19 + [12] * 21, 2: [9] * 21 + [12] * 19, 3: [15] * 40}
+    sales = [
+        sale("A", utc(f"2025-01-02 {hour - 7:02d}:00"), store_id=store_id)
+        for store_id in hours
+        for hour in hours[store_id]
+    ]
+    folder = tables(salesorders=sales)
+    with pytest.raises(ConvergenceError, match="after 1 steps"):
+        store_daypart_segments(spark, folder, max_steps=1)
+    segments = store_daypart_segments(spark, folder).select("store_id", "segment")
+    assert sorted(rows_of(segments)) == [(1, 0), (2, 0), (3, 1)]
+
+
 def test_an_unseen_merchant_is_quoted_from_its_store_by_the_saved_model(spark, tables, tmp_path):
     history = [order(str(n), prep=900) for n in range(300)]
     history += [order(str(n), prep=100, merchant_id=20) for n in range(300)]

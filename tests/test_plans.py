@@ -6,10 +6,13 @@ import pytest
 
 from storekpi import Warehouse
 from storekpi.catalog import QUERIES
+from storekpi.jobs.current_orders import CurrentOrders
+from storekpi.operators import joins
 from storekpi.plans.calendar import report_months, report_weeks
 from storekpi.plans.reports import monthly_lines, weekly_lines
 from storekpi.plans.weekly import avg_prep_time
 from storekpi.rules import DEFAULT_AS_OF, DEFAULT_YEAR
+from storekpi.sources.keyed_table import KeyedTable
 
 SLOW_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|SinglePartition")
 
@@ -78,3 +81,43 @@ def test_nothing_that_grows_is_broadcast_beyond_the_threshold(
 )
 def test_questions_about_ranges_need_no_range_join(spark, supplied, plan_of, name):
     assert not SLOW_OPERATORS.search(plan_of(QUERIES[name](spark, supplied)))
+
+
+def test_merging_orders_never_joins_or_broadcasts_raw_rows(
+    spark, messy, tmp_path, plan_of, monkeypatch
+):
+    batch = Warehouse.from_folder(spark, messy).table("platform_orders")
+    orders, plans = CurrentOrders(spark, str(tmp_path)), []
+    orders.merge(batch, 0)
+    monkeypatch.setattr(KeyedTable, "upsert", lambda _, rows: plans.append(plan_of(rows)))
+    orders.merge(batch, 1)
+    [plan] = plans
+    assert "Join" in plan and not scans_of(plan, "platform_orders")
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cancellation_bursts",
+        "serving_time_detail",
+        "slow_serving_share",
+        "weekly_report_by_store_id",
+        "serving_exclusion_funnel",
+        "top_unavailable_items",
+        "cross_channel_menu_mismatch",
+        "prep_time_model",
+        "cancellation_risk_model",
+    ],
+)
+def test_looking_for_hot_keys_repeats_no_shuffle(
+    spark_without_broadcast, messy, monkeypatch, plan_of, name
+):
+    sketched, frequent_values = [], joins.frequent_values
+
+    def watch(rows, column, share):
+        sketched.append(rows)
+        return frequent_values(rows, column, share)
+
+    monkeypatch.setattr(joins, "frequent_values", watch)
+    QUERIES[name](spark_without_broadcast, messy)
+    assert sketched and not any("hashpartitioning" in plan_of(rows) for rows in sketched)

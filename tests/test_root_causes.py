@@ -6,9 +6,11 @@ from random import Random
 
 import pytest
 
+from storekpi import Warehouse
+from storekpi.analyses.kpi_cells import kpi_cells
 from storekpi.analyses.root_causes import kpi_drop_root_causes
 from storekpi.definitions import definition_sql
-from tests.support.comparison import sql_rows
+from tests.support.comparison import rows_of, sql_rows
 from tests.support.tables import (
     cancellation,
     item,
@@ -110,3 +112,27 @@ def test_causes_of_one_month_share_no_condition(spark, request, data):
     conditions = [(c.kpi, c.month_start, part) for c in causes for part in c.slice.split(", ")]
     assert len(conditions) == len(set(conditions))
     assert bool(causes) == (data == "messy")
+
+
+def test_more_orders_of_several_brands_put_no_blame_on_a_brand(spark, tables):
+    """Store 2 cancels more in February, when brand 26's orders also begin to include brand 1."""
+    listings = dict(enumerate(product((1, 2), (1, 26))))
+    orders, lines = [], []
+    for (listing, (store_id, brand_id)), month, n in product(listings.items(), (1, 2), range(500)):
+        code, at = f"{listing}-{month}-{n}", utc(f"2025-0{month}-10")
+        brands = {brand_id, 1} if month == 2 else {brand_id}
+        lines += [line(code, at, store_id=store_id, brand_id=brand) for brand in brands]
+        orders.append(order(code, at, merchant_id=listing))
+        if n < (200 if (month, store_id) == (2, 2) else 100):
+            orders.append(cancellation("X", at, merchant_id=listing))
+    merchants = [merchant(listing, *where) for listing, where in listings.items()]
+    folder = tables(merchants=merchants, platform_orders=orders, salesorder_brands=lines)
+    causes = sorted(kpi_drop_root_causes(spark, folder).collect(), key=lambda c: c.cause_rank)
+    assert causes[0].slice == "store_id=2"
+    assert [c.explained_share for c in causes if c.brand_id] in ([], [pytest.approx(0.5)])
+
+
+def test_complaints_are_not_cut_by_the_hour_at_which_they_were_written(spark, tables):
+    folder = tables(salesorder_brands=[line("A")], reviews=[review(1, utc("2025-01-02 15:00"))])
+    cells = kpi_cells(Warehouse.from_folder(spark, folder)).where("kpi = 'complaint_rate'")
+    assert rows_of(cells.select("local_hour", "numerator", "denominator")) == [(None, 1, 1)]

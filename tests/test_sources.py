@@ -11,13 +11,16 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from storekpi import Rules, SchemaError, Warehouse
-from storekpi.jobs.exports import export_weekly_report
-from storekpi.sources.folders import materialize, shared_folder
-from storekpi.sources.keyed_table import CounterTable, KeyedTable
+from storekpi.jobs.exports import export_monthly_report, export_weekly_report
+from storekpi.jobs.load import LoadedFacts
+from storekpi.sources import folders
+from storekpi.sources.folders import materialize, replacing, shared_folder
+from storekpi.sources.keyed_table import DELETED, CounterTable, KeyedTable
 from storekpi.sources.literals import literal_table
 from storekpi.sources.sheets import write_sheet
+from storekpi.streaming.prep_time import LivePrepTime
 from tests.support.comparison import rows_of
-from tests.support.tables import order, utc
+from tests.support.tables import order, utc, write_rows
 
 PAIRS = "key bigint, value string"
 
@@ -43,6 +46,75 @@ def test_mistyped_column_is_named_even_if_the_table_passed_before(spark, tables)
         Warehouse.from_folder(spark, folder).table("stores")
 
 
+def orders_in_files(tables, subfolder: str) -> Path:
+    """A source's folder of platform orders, with a few good files in the subfolder."""
+    orders = Path(tables(platform_orders=None), "platform_orders.parquet")
+    for name in "klm":
+        write_rows(orders / subfolder / f"{name}.parquet", "platform_orders", [order(name)])
+    return orders
+
+
+def add_file_without_durations(file: Path) -> None:
+    write_rows(file, "platform_orders", [order("bad")])
+    pq.write_table(pq.ParquetFile(file).read().drop_columns("kitchen_preparation_duration"), file)
+
+
+@pytest.mark.parametrize(
+    "good, bad", [("", "a"), ("", "z [1]"), ("day=1", "day=1/x"), ("d=1", "d=2/x")]
+)
+def test_one_bad_file_stops_every_job_even_after_a_clean_run(spark, tables, tmp_path, good, bad):
+    orders = orders_in_files(tables, good)
+    source, output = str(orders.parent), str(tmp_path)
+    assert Warehouse.from_folder(spark, source).table("platform_orders").count() == 3
+
+    add_file_without_durations(orders / f"{bad}.parquet")
+    for job in (
+        lambda: export_weekly_report(spark, source, output, 2025),
+        lambda: export_monthly_report(spark, source, output, 2025),
+        lambda: LoadedFacts(spark, output).load(source),
+    ):
+        with pytest.raises(SchemaError, match="kitchen_preparation_duration is missing") as error:
+            job()
+        assert str(error.value).endswith(f"/{bad}.parquet")
+    assert not list(tmp_path.iterdir())
+
+
+def test_files_may_differ_in_extra_columns_but_not_in_types(spark, tables):
+    orders = orders_in_files(tables, "")
+    rows = pq.read_table(orders / "k.parquet")
+    pq.write_table(rows.add_column(0, "note", rows["status"]), orders / "extra.parquet")
+    assert Warehouse.from_folder(spark, orders.parent).table("platform_orders").count() == 4
+    pq.write_table(rows.set_column(1, "merchant_id", rows["status"]), orders / "l.parquet")
+    with pytest.raises(SchemaError, match="merchant_id is string, not bigint in .*/l.parquet"):
+        Warehouse.from_folder(spark, orders.parent).table("platform_orders")
+
+
+def test_a_bad_file_that_arrives_later_stops_a_stream(spark, tables, tmp_path):
+    orders = orders_in_files(tables, "")
+    source = str(orders.parent)
+    live = LivePrepTime(Warehouse.from_folder(spark, source), source, str(tmp_path))
+    live.catch_up()
+    add_file_without_durations(orders / "late.parquet")
+    with pytest.raises(SchemaError, match="kitchen_preparation_duration is missing in .*/late"):
+        live.catch_up()
+    assert live.table.version() == 0
+
+
+def test_a_folder_is_put_back_if_its_replacement_cannot_be_moved_in(spark, tmp_path, monkeypatch):
+    folder, move = str(tmp_path / "output"), folders._move
+    spark.range(1).write.parquet(folder)
+
+    def refuse_drafts(system, source, target):
+        if "draft" in source.getName():
+            raise OSError("refused")
+        move(system, source, target)
+
+    monkeypatch.setattr(folders, "_move", refuse_drafts)
+    with pytest.raises(OSError, match="refused"), replacing(spark, folder) as draft:
+        spark.range(5).write.parquet(draft)
+    assert spark.read.parquet(folder).count() == 1 and not list(tmp_path.glob(".draft*"))
+
+
 def test_extra_columns_are_ignored(spark, tables):
     folder = tables()
     rewrite(folder, "channels", lambda rows: rows.add_column(0, "note", rows["name"]))
@@ -115,6 +187,17 @@ def test_keyed_table_behaves_like_a_dictionary_across_snapshots(request, tmp_pat
     assert len(table.superseded_folders()) == 3
 
 
+def test_deleted_keys_stay_gone_can_return_and_leave_the_next_snapshot(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), PAIRS, ["key"], max_changes=2)
+    for changes, keys in [
+        ({1: 0, 2: 0, 3: 1}, [1, 2]), ({1: 1}, [2]), ({1: 0, 2: 1}, [1]), ({}, [1])
+    ]:
+        rows = [(key, "value", bool(deleted)) for key, deleted in changes.items()]
+        table.upsert(literal_table(spark, rows, f"{PAIRS}, {DELETED} boolean"))
+        assert sorted(rows_of(table.read())) == [(key, "value") for key in keys]
+    assert spark.read.parquet(*table.read().inputFiles()).count() == 1
+
+
 def test_counter_table_adds_up_across_snapshots(spark, tmp_path):
     schema = "key string, total bigint"
     table = CounterTable(spark, str(tmp_path), schema, ["key"], max_changes=1)

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from storekpi import Warehouse
 from storekpi.catalog import LIVE_TABLES
 from storekpi.streaming.cancellation_alerts import LiveCancellationAlerts
+from storekpi.streaming.ledger import Ledger
 from storekpi.streaming.menu_status import LiveMenuStatus
 from storekpi.streaming.slow_serving import LiveSlowServing
 from storekpi.streaming.unbooked_orders import LiveUnbookedOrders
@@ -29,7 +30,7 @@ from tests.support.tables import (
 HOUR = timedelta(hours=1)
 MINUTE = timedelta(minutes=1)
 
-# An instant at which the ledger begins a new block of 30 days.
+# An instant at which the ledger begins a new day.
 LEDGER_EDGE = utc("2025-01-12 00:00")
 
 
@@ -120,9 +121,10 @@ def test_an_order_falls_due_with_the_clock_and_is_booked_late(feed):
     assert unbooked.result_after() == overdue
     bookings = [sale("A", late), sale("B", deadline)]
     assert unbooked.result_after(salesorders=bookings) == [("A", MORNING, late)]
+    assert rows_of(unbooked.deliver().table.read().select("external_id")) == [("A",)]
 
 
-def test_a_late_cancellation_completes_an_alert_across_ledger_blocks(feed):
+def test_a_late_cancellation_completes_an_alert_across_ledger_days(feed):
     alerts = feed(LiveCancellationAlerts)
     start = LEDGER_EDGE - 30 * MINUTE
     two = [cancellation("A", start), cancellation("A", start), cancellation("B", start)]
@@ -141,3 +143,22 @@ def test_a_sale_waits_for_its_platform_row_and_can_turn_slow(feed):
     day = LEDGER_EDGE.date()
     assert shares.result_after(platform_orders=[order("A", ordered + HOUR)]) == [(1, day, 1, 0, 0)]
     assert shares.result_after(platform_orders=[order("A", ordered, 900)]) == [(1, day, 1, 1, 1)]
+
+
+@pytest.mark.parametrize("kind", [LiveCancellationAlerts, LiveSlowServing])
+def test_a_small_batch_after_a_year_reads_only_its_days_and_their_neighbours(
+    feed, monkeypatch, kind
+):
+    live = feed(kind)
+    live.result_after(platform_orders=[order(str(n), MORNING + 24 * n * HOUR) for n in range(365)])
+    read, record = [], Ledger.record
+
+    def watch(*arguments):
+        read.append(record(*arguments))
+        return read[-1]
+
+    monkeypatch.setattr(Ledger, "record", watch)
+    live.result_after(platform_orders=[order("late", MORNING + 24 * n * HOUR) for n in (100, 364)])
+    first_day = (MORNING - utc("1970-01-01")).days
+    days = {int(file.split("day=")[1].split("/")[0]) - first_day for file in read[0].inputFiles()}
+    assert days == {99, 100, 101, 363, 364}
