@@ -27,6 +27,9 @@ _BUCKETS = 1 << _BUCKET_BITS
 # The share of a language's trigrams that is expected to be unlike any seen in training.
 _NOVELTY = 0.01
 
+# In a language with this many examples, what only one of them holds is put down to a wrong label.
+_EXAMPLES_TO_OUTVOTE = 10
+
 # Every byte lies in three trigrams, which are therefore far from independent.
 _OVERLAP = 3
 
@@ -56,18 +59,18 @@ class TextModel:
         shares = literal_table(labelled.sparkSession, shares, "lang string, share double")
         sample = rows.join(F.broadcast(shares), "lang").where(unit_hash("text") < F.col("share"))
 
+        schema = "lang string, bucket int, n bigint, texts bigint"
         # At most one row per language and bucket reaches this process.
         counted = (
-            map_batches(
-                sample.drop("share").distinct(), _count, "lang string, bucket int, n bigint"
-            )
+            map_batches(sample.drop("share").distinct(), _count, schema)
             .groupBy("lang", "bucket")
-            .agg(F.sum("n").alias("n"))
+            .agg(F.sum("n").alias("n"), F.sum("texts").alias("texts"))
             .toArrow()
         )
         languages, which = np.unique(counted["lang"].to_numpy(), return_inverse=True)
-        counts = np.zeros((len(languages), _BUCKETS), np.float32)
-        counts[which, counted["bucket"].to_numpy()] = counted["n"].to_numpy()
+        counts, texts = tables = np.zeros((2, len(languages), _BUCKETS), np.float32)
+        tables[:, which, counted["bucket"].to_numpy()] = counted["n"], counted["texts"]
+        counts[(texts == 1) & (texts.max(axis=1, keepdims=True) >= _EXAMPLES_TO_OUTVOTE)] = 0
         odds = _NOVELTY + (1 - _NOVELTY) * _BUCKETS * counts / counts.sum(axis=1, keepdims=True)
         return cls(tuple(languages), np.log(odds) / _OVERLAP)
 
@@ -101,7 +104,13 @@ def _count(batches: Batches) -> Iterator[Columns]:
     for batch in text_slices(batches):
         labels = batch["lang"].dictionary_encode()
         trigrams = _trigrams(batch["text"])
-        cells = np.repeat(labels.indices.to_numpy(), trigrams.lengths) * _BUCKETS + trigrams.values
-        cells, counts = np.unique(cells, return_counts=True)
-        which, buckets = np.divmod(cells, _BUCKETS)
-        yield {"lang": labels.dictionary.take(which), "bucket": buckets, "n": counts}
+        in_text, counts = np.unique_counts(trigrams.owners * _BUCKETS + trigrams.values)
+        rows, buckets = np.divmod(in_text, _BUCKETS)
+        cells = labels.indices.to_numpy()[rows] * _BUCKETS + buckets
+        cells, cell_of, texts = np.unique(cells, return_inverse=True, return_counts=True)
+        yield {
+            "lang": labels.dictionary.take(cells // _BUCKETS),
+            "bucket": cells % _BUCKETS,
+            "n": np.bincount(cell_of, counts).astype(np.int64),
+            "texts": texts,
+        }
