@@ -9,10 +9,21 @@ from storekpi.analyses import (
     root_causes,
     serving,
     stores,
+    supply,
 )
 from storekpi.audits import order_records, report_rules, tables
 from storekpi.drilldowns import availability, feedback, layout, platform, sales
-from storekpi.jobs import backfill, current_orders, exports, load, refresh, store_days
+from storekpi.jobs import (
+    backfill,
+    current_orders,
+    exports,
+    load,
+    order_master,
+    refresh,
+    review_history,
+    sales_linkage,
+    store_days,
+)
 from storekpi.models import demand, effects, orders, reviews, segments
 from storekpi.plans import calendar, monthly, servings, weekly
 from storekpi.sketches import overview, transactions
@@ -52,6 +63,9 @@ _QUERIES = (
     load.load_source_tables,
     current_orders.current_orders_upsert,
     store_days.store_day_facts,
+    order_master.order_master_table,
+    sales_linkage.orphan_sales_linkage,
+    review_history.review_verdict_history,
     tables.source_column_profile,
     tables.dangling_reference_audit,
     tables.repeated_key_audit,
@@ -75,6 +89,7 @@ _QUERIES = (
     menu.item_outage_spells,
     menu.cross_channel_menu_mismatch,
     menu.outage_order_impact,
+    supply.brand_wide_outages,
     preparation.store_cohort_ramp_up,
     preparation.prep_time_change_attribution,
     preparation.prep_time_change_points,

@@ -11,7 +11,10 @@ from storekpi.jobs.backfill import WeeklyHistory
 from storekpi.jobs.current_orders import CurrentOrders
 from storekpi.jobs.exports import export_monthly_report, export_monthly_sheet, export_weekly_report
 from storekpi.jobs.load import LoadedFacts
+from storekpi.jobs.order_master import OrderMaster
 from storekpi.jobs.refresh import StoredMonthlyReport
+from storekpi.jobs.review_history import ReviewHistory
+from storekpi.jobs.sales_linkage import SalesLinks
 from storekpi.jobs.store_days import StoreDays
 from storekpi.rules import DEFAULT_RULES, Rules
 from storekpi.session import build_session
@@ -80,6 +83,22 @@ def _merge_orders(warehouse: Warehouse, args: argparse.Namespace) -> None:
     CurrentOrders(warehouse.spark, args.output).merge(batch, args.batch_id)
 
 
+def _merge_reviews(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Merge a batch of reviews into their history."""
+    batch = warehouse.synced(args.synced_since, args.synced_before).table("reviews")
+    ReviewHistory(warehouse.spark, args.output, warehouse.rules).merge(batch)
+
+
+def _order_master(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Build the table with one row per order."""
+    OrderMaster(warehouse.spark, args.output).build(warehouse)
+
+
+def _link_sales(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Link sales without a usable order code to their platform orders."""
+    SalesLinks(warehouse.spark, args.output).build(warehouse)
+
+
 def _sketch_transactions(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Merge transactions into a stored sketch for each store and day."""
     TransactionSketches(warehouse.spark, args.output).add(warehouse.synced(args.synced_since))
@@ -148,6 +167,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--synced-since", type=_instant, help="only months with rows synced since")
 
     command("load", _load)
+    command("order-master", _order_master)
+    command("link-sales", _link_sales)
 
     sketch = command("sketch-transactions", _sketch_transactions)
     sketch.add_argument("--synced-since", type=_instant, help="only rows that arrived since")
@@ -155,10 +176,11 @@ def _parser() -> argparse.ArgumentParser:
     store_days = command("store-days", _store_days)
     store_days.add_argument("--month-of", type=date.fromisoformat, help="a day of the one month")
 
-    merge = command("merge-orders", _merge_orders)
-    merge.add_argument("--batch-id", type=int, required=True, help="the same when run again")
-    merge.add_argument("--synced-since", type=_instant, help="first time of arrival in the batch")
-    merge.add_argument("--synced-before", type=_instant, help="first time of arrival after it")
+    orders = command("merge-orders", _merge_orders)
+    orders.add_argument("--batch-id", type=int, required=True, help="the same when run again")
+    for merge in (orders, command("merge-reviews", _merge_reviews)):
+        merge.add_argument("--synced-since", type=_instant, help="first arrival in the batch")
+        merge.add_argument("--synced-before", type=_instant, help="first arrival after the batch")
 
     live = with_period(command("live", _live), needs_year=False)
     live.add_argument("name", choices=LIVE_TABLES)

@@ -17,7 +17,12 @@ def has_definition(name: str) -> bool:
 
 def definition_sql(name: str) -> str:
     """The complete statement for the named query."""
-    template = Template(_files()[name].read_text(encoding="utf-8"))
+    return expand_sql(_files()[name].read_text(encoding="utf-8"))
+
+
+def expand_sql(text: str) -> str:
+    """A statement with each `$name` replaced by that definition."""
+    template = Template(text)
     return template.substitute({part: definition_sql(part) for part in template.get_identifiers()})
 
 

@@ -18,7 +18,7 @@ _SCHEMA = SCHEMAS["platform_orders"]
 
 # Versions compare by these columns in turn, with null least. As these are all the columns,
 # the winner does not depend on the order in which versions arrive.
-_PRECEDENCE = (
+PRECEDENCE = (
     "synced_at",
     "ordered_at",
     "merchant_id",
@@ -49,7 +49,7 @@ class CurrentOrders:
                 batch.where("external_id IS NULL").write.parquet(draft)
 
         def upsert() -> None:
-            self._table.upsert(self._changes(materialize(newest_versions(batch))))
+            self._table.upsert(self._changes(materialize(_newest_versions(batch))))
 
         map_concurrently(self._spark, lambda step: step(), [set_aside, upsert])
 
@@ -63,18 +63,18 @@ class CurrentOrders:
 
     def _changes(self, offered: DataFrame) -> DataFrame:
         """Those of the offered versions, one per order, that beat the stored one."""
-        version = F.struct(*_PRECEDENCE)
+        version = F.struct(*PRECEDENCE)
         stored = self._table.read(only=offered).select("external_id", version.alias("stored"))
         is_newer = F.isnull("stored") | (version > F.col("stored"))
         return offered.join(stored, "external_id", "left").where(is_newer)
 
 
-def newest_versions(orders: DataFrame) -> DataFrame:
+def _newest_versions(orders: DataFrame) -> DataFrame:
     """The newest platform row of each order code. Copies are combined before the shuffle."""
     return (
         orders.where("external_id IS NOT NULL")
         .groupBy("external_id")
-        .agg(F.max(F.struct(*_PRECEDENCE)).alias("newest"))
+        .agg(F.max(F.struct(*PRECEDENCE)).alias("newest"))
         .select("external_id", "newest.*")
     )
 

@@ -11,7 +11,7 @@ from storekpi.plans.calendar import report_months
 from storekpi.plans.populations import business_day
 from storekpi.plans.reports import MONTHLY_KPIS, MONTHLY_TABLES, monthly_lines, online_stores
 from storekpi.rules import DEFAULT_AS_OF, DEFAULT_YEAR
-from storekpi.sources.folders import find, scratch_folder, touch
+from storekpi.sources.folders import find, replacing, scratch_folder, touch
 from storekpi.sources.keyed_table import DELETED, KeyedTable
 from storekpi.sources.schemas import FACT_TABLES, FOREIGN_KEYS
 from storekpi.sources.warehouse import Source, Warehouse
@@ -32,13 +32,15 @@ class StoredMonthlyReport:
     """The monthly report as a table keyed by store id and month.
 
     A refresh is a single upsert: if it stops midway, the earlier version stays readable. The
-    lines of a store that is no longer online are removed by that same upsert.
+    lines of a store that is no longer online are removed by that same upsert. What each refresh
+    inserted, updated and deleted is kept in a log.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         self._spark = spark
         self._table = KeyedTable(spark, f"{output}/monthly_report_table", _SCHEMA, _KEYS)
         self._fingerprints = f"{output}/monthly_report_table/fingerprints"
+        self._log = f"{output}/monthly_report_table/log"
 
     def refresh(
         self, source: Source, year: int, as_of: date, synced_since: datetime | None = None
@@ -65,7 +67,13 @@ class StoredMonthlyReport:
             .withColumn("changed_in", F.lit(version))
         )
         offline = lines.join(online_stores(warehouse), "store_id", "left_anti")
-        self._table.upsert(stack([changes, offline.withColumn(DELETED, F.lit(True))]), version)
+        removals = offline.withColumns(
+            {"last_action": F.lit("deleted"), "changed_in": F.lit(version)}
+        )
+        with replacing(self._spark, f"{self._log}/{version}") as draft:
+            stack([changes, removals]).select(lines.columns).write.parquet(draft)
+        logged = self._logged(version).withColumn(DELETED, F.col("last_action") == "deleted")
+        self._table.upsert(logged, version)
         touch(self._spark, f"{self._fingerprints}/{version}_{fingerprint}")
 
     def read(self) -> DataFrame:
@@ -74,6 +82,14 @@ class StoredMonthlyReport:
         action = F.when(just_changed, F.col("last_action")).otherwise("unchanged")
         return self._table.read().select(*_KEYS, *_FIGURES, action.alias("refresh_action"))
 
+    def changes(self, version: int | None = None) -> DataFrame:
+        """The lines changed by a refresh, by default the latest. Deleted ones are as they were."""
+        logged = self._logged(self._table.version() if version is None else version)
+        return logged.select(*_KEYS, *_FIGURES, F.col("last_action").alias("refresh_action"))
+
+    def _logged(self, version: int) -> DataFrame:
+        return self._spark.read.schema(_SCHEMA).parquet(f"{self._log}/{version}")
+
     def _stale_months(self, months: Periods, arrivals: Warehouse) -> Periods:
         """The months that hold the day of a newly arrived row, or are not stored yet."""
         days = stack(

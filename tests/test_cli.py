@@ -1,5 +1,6 @@
 """The command line, run in the tests' session."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -17,6 +18,9 @@ COMMANDS = {
     "load": "facts/mar_items/area=loaded/month_start=2025-01-01/*.parquet",
     "store-days --month-of 2025-01-20": "store_day_facts/month_start=2025-01-01/*.parquet",
     "merge-orders --batch-id 3 --synced-before 2025-02-01": "current_orders/*/_COMMITTED",
+    "merge-reviews": "review_history/*/_COMMITTED",
+    "order-master": "order_master/month_start=2025-01-01/*.parquet",
+    "link-sales": "sales_links/_SUCCESS",
     "sketch-transactions": "transaction_sketches/**/*.parquet",
     "live month_to_date_prep_time --year 2025": "month_to_date_prep_time/table/*/_COMMITTED",
     "query order_reconciliation": "order_reconciliation/*.parquet",
@@ -52,6 +56,13 @@ def test_query_as_csv_with_other_rules(run, tmp_path):
     ]
 
 
+def test_a_query_takes_the_periods_that_have_begun_by_today(run, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "today", lambda: date(2026, 1, 5))
+    run("query weekly_periods --year 2026 --format csv")
+    [sheet] = tmp_path.glob("weekly_periods/*.csv")
+    assert sheet.read_text().splitlines()[1:] == ["W1 Jan 2026,2026-01-01,2026-01-04"]
+
+
 def test_an_option_that_a_query_lacks_is_refused(run):
     with pytest.raises(SystemExit, match="takes no --year"):
         run("query order_reconciliation --year 2025")

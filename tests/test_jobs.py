@@ -109,6 +109,7 @@ def test_refresh_drops_the_lines_of_a_store_that_went_offline(spark, tables, tmp
 
     assert refreshed(True) == [(1, "inserted"), (2, "inserted")]
     assert refreshed(False) == [(1, "unchanged")]
+    assert rows_of(report.changes()) == [(2, "January 2025", "B", 0, 0, 0, 0, "deleted")]
     assert refreshed(True) == [(1, "unchanged"), (2, "inserted")]
 
 

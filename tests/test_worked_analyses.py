@@ -107,6 +107,25 @@ def test_unavailability_by_reason(expect):
     )
 
 
+def test_brand_wide_outages(expect):
+    days = {2: [0, 0, 50, 100, 100, 100], 3: [100, 0, 0, 0], 4: [0] * 3 + [100] * 4, 5: [0] * 3}
+    readings = [
+        item(f"2025-01-0{day}", value, merchant_id=n, mar_reason_id=1 if day == 2 else 2)
+        for day, values in (days | {6: [0] * 3}).items()
+        for n, value in enumerate(values)
+    ]
+    expect(
+        "brand_wide_outages",
+        [
+            (1, "Tea", date(2025, 1, 2), date(2025, 1, 3), 4, 5.5, 2.5),
+            (1, "Tea", date(2025, 1, 5), date(2025, 1, 5), 3, 3, 0),
+        ],
+        stores=[store(n, "Name", None) for n in range(7)],
+        merchants=[merchant(n, n) for n in range(7)],
+        mar_items=[*readings, item("2025-01-06", 100, merchant_id=0)],
+    )
+
+
 def test_store_cohort_ramp_up(expect):
     march = utc("2025-02-28 17:00")
     expect(
