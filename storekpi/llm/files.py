@@ -14,7 +14,7 @@ def publish(uri: str) -> Iterator[pa.NativeFile]:
 
     An attempt that dies leaves nothing that readers see, and a repeated one replaces the file.
     """
-    system, path = FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     draft = f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}.draft"
     with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream
@@ -23,5 +23,10 @@ def publish(uri: str) -> Iterator[pa.NativeFile]:
 
 def open_file(uri: str) -> pa.NativeFile:
     """Open a file for reading at any position."""
-    system, path = FileSystem.from_uri(uri)
+    system, path = _locate(uri)
     return system.open_input_file(path)
+
+
+def _locate(uri: str) -> tuple[FileSystem, str]:
+    # Hadoop and PyArrow have different schemes for S3.
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://"))

@@ -183,10 +183,11 @@ def _thresholds(
     margin = spreads * F.greatest(chosen["high"] - chosen["low"], "least_spread")
     lower = F.when(F.col("has_lower"), chosen["low"] - margin).otherwise(-np.inf)
     upper = F.when(F.col("has_upper"), chosen["high"] + margin).otherwise(np.inf)
+    one_per_rule = F.broadcast(quartiles("of_corpus", "rule").join(settings, "rule"))
     return (
         quartiles("own", "rule", "language", "group")
         .join(quartiles("of_language", "rule", "language"), ["rule", "language"])
-        .join(F.broadcast(quartiles("of_corpus", "rule").join(settings, "rule")), "rule")
+        .join(one_per_rule, "rule")
         .groupBy("group")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("rule", lower))).alias("lower"),

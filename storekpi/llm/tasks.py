@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code inside Spark tasks, on batches of bounded size."""
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -22,6 +23,7 @@ Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, object]
 
 _supplied_contexts = weakref.WeakSet()
+_supply_lock = threading.Lock()
 
 
 def map_batches(
@@ -85,14 +87,18 @@ def run_edges(values: np.ndarray) -> list[int]:
 def _supply_library(spark: SparkSession) -> None:
     """Send the library to the executors once, so that they need not have it installed."""
     context = spark.sparkContext
-    if context in _supplied_contexts:
-        return
+    with _supply_lock:
+        if context not in _supplied_contexts:
+            file = f"{scratch_folder(spark, 'library')}/storekpi-modules.zip"
+            write_file(spark, file, _zipped_library())
+            context.addPyFile(file)
+            _supplied_contexts.add(context)
+
+
+def _zipped_library() -> bytes:
     package = Path(__file__).resolve().parents[1]
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(str(module.relative_to(package.parent)), module.read_bytes())
-    file = f"{scratch_folder(spark, 'library')}/{package.name}-modules.zip"
-    write_file(spark, file, content.getvalue())
-    context.addPyFile(file)
-    _supplied_contexts.add(context)
+    return content.getvalue()

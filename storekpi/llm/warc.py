@@ -78,12 +78,12 @@ def write_archives(
     revisits = materialize(_find_revisits(headers))
 
     revisiting = revisits.select("digest", "page").distinct()
-    responses = lookup(captures, revisiting, ["digest", "page"], "left_anti")
+    responses = lookup(captures, revisiting, ["digest", "page"], "left_anti", raw=revisits)
     # The anti-join also drops a response whose very row repeats, so one of those is put back.
     repeated = materialize(revisits.where("page = original").select("digest", "page").distinct())
     if not repeated.isEmpty():
-        restored = lookup(captures, repeated, ["digest", "page"], "left_semi").distinct()
-        responses = responses.unionByName(restored)
+        restored = lookup(captures, repeated, ["digest", "page"], "left_semi", raw=revisits)
+        responses = responses.unionByName(restored.distinct())
 
     records = stack([responses, revisits]).selectExpr(
         "page.page_id",
