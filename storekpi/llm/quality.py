@@ -29,7 +29,6 @@ from storekpi.llm.ragged import (
 from storekpi.llm.tasks import Columns, map_texts
 from storekpi.operators.joins import lookup
 from storekpi.sources.folders import materialize
-from storekpi.sources.literals import literal_table
 
 SYMBOLS = "#*$%&|<>"
 REPEAT_WINDOW = 8
@@ -109,12 +108,7 @@ def judge_quality(
     counted = materialize(counted.withColumn("base_failed", F.expr(base_failed)))
 
     thresholds = materialize(_thresholds(counted, rules, spreads, min_group))
-    crossed = [
-        F.when(
-            ~_measure(rule).between(F.col("lower")[rule.name], F.col("upper")[rule.name]), rule.name
-        )
-        for rule in rules
-    ]
+    crossed = [F.when(~_is_within(rule, F.col("limits")[rule.name]), rule.name) for rule in rules]
     return (
         lookup(counted, thresholds, "group", "left")
         .withColumn("failed_rules", F.array_compact(F.array(*crossed)))
@@ -157,42 +151,42 @@ def _measure(rule: Rule) -> Column:
     return F.when(~F.col("base_failed"), F.expr(rule.measure).cast("double"))
 
 
+def _is_within(rule: Rule, limits: Column) -> Column:
+    return _measure(rule).between(limits["lower"], limits["upper"])
+
+
 def _thresholds(
     counted: DataFrame, rules: Sequence[Rule], spreads: float, min_group: int
 ) -> DataFrame:
-    """One row per `group`, with maps from rule names to `lower` and `upper` thresholds."""
+    """One row per `group`, with its `limits`: a `lower` and an `upper` one for each rule."""
     measures = [F.struct(F.lit(r.name).alias("rule"), _measure(r).alias("value")) for r in rules]
     values = counted.select("language", "group", F.inline(F.array(*measures)))
-    sketches = materialize(quantile_sketch.sketch(values, ["rule", "language", "group"], "value"))
-
-    def quartiles(name: str, *keys: str) -> DataFrame:
-        merged = quantile_sketch.merge(sketches, keys)
-        found = quantile_sketch.quantiles(merged, keys, {"low": 0.25, "high": 0.75})
-        return found.select(*keys, F.struct("weight", "low", "high").alias(name))
-
-    settings = literal_table(
-        counted.sparkSession,
-        rules,
-        "rule string, measure string, least_spread double, has_lower boolean, has_upper boolean",
-    )
-    chosen = (
-        F.when(F.col("own.weight") >= min_group, F.col("own"))
-        .when(F.col("of_language.weight") >= min_group, F.col("of_language"))
-        .otherwise(F.col("of_corpus"))
+    keys = ["rule", "language", "group"]
+    # Each sketch is also merged into those of its language and of the corpus, named by empty keys.
+    scopes = "stack(3, language, `group`, language, '', '', '') AS (language, `group`)"
+    sketches = quantile_sketch.sketch(values, keys, "value")
+    merged = quantile_sketch.merge(sketches.selectExpr("rule", "bucket", "weight", scopes), keys)
+    quartiles = quantile_sketch.quantiles(merged, keys, {"low": 0.25, "high": 0.75})
+
+    def limits(rule: Rule) -> Column:
+        margin = spreads * F.greatest(F.col("high") - F.col("low"), F.lit(rule.least_spread))
+        lower = F.col("low") - margin if rule.has_lower else F.lit(-np.inf)
+        upper = F.col("high") + margin if rule.has_upper else F.lit(np.inf)
+        both = F.struct(lower.alias("lower"), upper.alias("upper"))
+        return F.max(F.when(F.col("rule") == rule.name, both)).alias(rule.name)
+
+    by_scope = materialize(
+        quartiles.groupBy("language", "group").agg(
+            (F.min("weight") >= min_group).alias("is_large"),
+            F.struct(*map(limits, rules)).alias("limits"),
+        )
     )
-    margin = spreads * F.greatest(chosen["high"] - chosen["low"], "least_spread")
-    lower = F.when(F.col("has_lower"), chosen["low"] - margin).otherwise(-np.inf)
-    upper = F.when(F.col("has_upper"), chosen["high"] + margin).otherwise(np.inf)
-    one_per_rule = F.broadcast(quartiles("of_corpus", "rule").join(settings, "rule"))
+    languages = by_scope.where("`group` = '' AND is_large").selectExpr("language", "limits wider")
+    corpus = by_scope.where("language = ''").select("limits")
     return (
-        quartiles("own", "rule", "language", "group")
-        .join(quartiles("of_language", "rule", "language"), ["rule", "language"])
-        .join(one_per_rule, "rule")
-        .groupBy("group")
-        .agg(
-            F.map_from_entries(F.collect_list(F.struct("rule", lower))).alias("lower"),
-            F.map_from_entries(F.collect_list(F.struct("rule", upper))).alias("upper"),
-        )
+        lookup(by_scope.where("`group` <> ''"), languages, "language", "left")
+        .withColumn("widest", corpus.scalar())
+        .selectExpr("`group`", "if(is_large, limits, coalesce(wider, widest)) AS limits")
     )
 
 
