@@ -91,5 +91,5 @@ def _check_listed(files: DataFrame, base: str, table: str) -> int:
 @lru_cache
 def _check_file(spark: SparkSession, base: str, file: str, table: str, _version: tuple) -> None:
     """Typing a file takes a Spark job, so it is repeated only if that very file has changed."""
-    reader = spark.read if base == file else spark.read.option("basePath", base)
+    reader = spark.read if file_version(spark, base) else spark.read.option("basePath", base)
     check_schema(table, reader.parquet(re.sub(r"[][{}*?\\]", r"\\\g<0>", file)).schema, file)
