@@ -14,6 +14,7 @@ from storekpi.llm.ragged import Ragged, is_space, ranges
 ENCODING_SLICE_BYTES = 3 << 20
 
 _CACHED_WORDS = 600_000
+_CACHED_WORD_BYTES = 48
 _WORDS_PER_CALL = 2048
 
 # The last byte but one in the UTF-8 form of every white-space character outside ASCII.
@@ -78,7 +79,9 @@ class Encoder:
             indexes = missing[start : start + _WORDS_PER_CALL]
             found = self._tokenize([words[index].decode() for index in indexes]).to_binary()
             for index, ids in zip(indexes, found.to_numpy(zero_copy_only=False)):
-                packed[index] = self._cache[words[index]] = ids
+                packed[index] = ids
+                if len(words[index]) <= _CACHED_WORD_BYTES:
+                    self._cache[words[index]] = ids
         if len(self._cache) > _CACHED_WORDS:
             # The words that turned up last are the rarest.
             while len(self._cache) > 0.8 * _CACHED_WORDS:

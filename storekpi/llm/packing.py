@@ -1,8 +1,8 @@
 """Harmonic packing (Lee and Lee, 1985) of tokenized documents into sequences of a fixed length.
 
 A piece longer than 1/(j + 1) of a sequence, and no longer than 1/j, is of class j, and every j
-pieces of class j make a sequence. No piece is compared with another, so each task fills its
-sequences alone and no token needs to move for it to be placed.
+pieces of class j make a sequence. No piece is compared with another, so each task assigns its own
+pieces, knowing only how many of each class the tasks before it have.
 """
 
 from collections.abc import Iterator
