@@ -21,6 +21,7 @@ from storekpi.llm.lsh_forest import Forest
 from storekpi.llm.ragged import Ragged, hash_windows, hash_words, is_space, mix
 from storekpi.llm.tasks import Batches, Columns, map_batches, map_texts, sorted_groups
 from storekpi.operators.components import connected_components
+from storekpi.operators.joins import lookup
 from storekpi.sources.folders import materialize
 
 # A document counts as at least this many shingles, which bounds the documents in a block.
@@ -99,14 +100,10 @@ class JaccardJoin:
         # Each meeting has merged what it saw, so only documents that sat in several leave edges.
         bridges = tallies.join(linked, "first").select("local_root", "node").distinct()
         roots = linked.join(connected_components(bridges), "node", "left")
-        return (
-            self._everyone()
-            .join(roots, "first", "left")
-            .selectExpr(
-                "doc_id",
-                "coalesce(root, node, first) AS class_id",
-                "copies - 1 + zeroifnull(links) AS n_links",
-            )
+        return lookup(self._everyone(), roots, "first", "left").selectExpr(
+            "doc_id",
+            "coalesce(root, node, first) AS class_id",
+            "copies - 1 + zeroifnull(links) AS n_links",
         )
 
     def survivors(self) -> DataFrame:
