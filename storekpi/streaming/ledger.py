@@ -9,12 +9,15 @@ from storekpi.sources.literals import literal_table
 
 
 class Ledger:
-    """Rows in `<folder>/day=<n>/batch_id=<n>`. Writing a batch again replaces its first try."""
+    """Rows with their `batch_id` in `<folder>/day=<n>`.
+
+    A batch that runs again appends its rows again, so readers must not count repeats.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark = spark
         self._folder = folder
-        self._schema = f"{schema}, day bigint, batch_id bigint"
+        self._schema = f"{schema}, batch_id bigint, day bigint"
 
     def record(self, rows: DataFrame, instant: Column, batch_id: int) -> DataFrame:
         """Store a batch's rows under the UTC day of `instant`, and return what they may concern.
@@ -22,9 +25,9 @@ class Ledger:
         That is the rows of all batches on the days that this one touched and on their neighbours.
         `rows` are read twice, so they should be a stored table.
         """
-        filed = rows.withColumns({"day": time_slot(instant, DAY), "batch_id": F.lit(batch_id)})
-        writer = filed.hint("rebalance", "day").write.partitionBy("day", "batch_id")
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._folder)
+        batch = F.lit(batch_id).cast("bigint")
+        filed = rows.withColumns({"batch_id": batch, "day": time_slot(instant, DAY)})
+        filed.hint("rebalance", "day").write.parquet(self._folder, "append", partitionBy="day")
 
         touched = filed.select("day").distinct().collect()
         wanted = {f"day={day + step}" for (day,) in touched for step in (-1, 0, 1)}
