@@ -82,7 +82,8 @@ def _join_salted(
             continue
         # The partition number separates exact copies. Unlike a random number or a row number, it
         # is the same when a lost task runs again. Null keys match nothing and can go anywhere.
-        scatter = F.hash(*frames[side].columns, F.spark_partition_id())
+        hashable = [name for name, kind in frames[side].dtypes if "map<" not in kind]
+        scatter = F.hash(*hashable, F.spark_partition_id())
         picked = F.when(F.isnull(keys[0]), scatter).otherwise(F.pmod(scatter, count))
         every = F.explode(F.sequence(F.lit(0), count - 1))
         on.append(f"_salt{side}")
