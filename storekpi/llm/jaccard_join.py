@@ -6,7 +6,7 @@ together in blocks of bounded size, and visit each other block with which they s
 such meeting is one task's exact comparison, and no two documents meet twice.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -123,7 +123,7 @@ class JaccardJoin:
         wordless = self._signatures.where("shingles = 0").selectExpr("doc_id", "doc_id", "1L")
         return self._members.select("doc_id", "first", "copies").union(wordless)
 
-    def _verify(self, report, schema: str) -> DataFrame:
+    def _verify(self, report: Callable[[_Links], Columns], schema: str) -> DataFrame:
         texts = self._texts.groupBy("doc_id").agg(F.min_by("text", "version").alias("text"))
         meetings = (
             texts.join(self._seats, "doc_id")
@@ -167,7 +167,7 @@ def _plan_meetings(nodes: DataFrame, originals: DataFrame, capacity: int) -> Dat
     A document's home is the cell of the least id that it shares a node with, and a cell above
     `capacity` is split into blocks. Of two blocks, that of the smaller cell sends the visitors.
     If these exceed `capacity` too, they are split into lanes, each with a copy of the hosts.
-    Every input of a join here is a stored table, so that adaptive execution can split hot keys.
+    Totals are stored before they are joined back, so that adaptive execution can split hot keys.
     """
     shared = nodes.groupBy("node").agg(F.expr("min(doc_id) AS cell"), F.expr("count(*) AS n"))
     nodes = materialize(nodes.join(materialize(shared.where("n > 1").drop("n")), "node"))

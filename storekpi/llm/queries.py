@@ -20,10 +20,20 @@ from storekpi.operators.totals import stack
 from storekpi.sources.folders import scratch_folder
 from storekpi.sources.warehouse import table_path
 
+_COLUMN_TYPES = {
+    **dict.fromkeys(["doc_id", "page_id", "item_id", "conv_id", "turn", "n_chars"], "bigint"),
+    **dict.fromkeys(["text", "lang", "source", "url", "html", "role"], "string"),
+}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The Parquet table `<folder>/<name>.parquet`, a file or a folder of files."""
-    return spark.read.parquet(table_path(folder, name))
+    """The Parquet table `<folder>/<name>.parquet`, a file or a folder of files.
+
+    Known columns get their usual type, which a writer may have lost if they hold only nulls.
+    """
+    rows = spark.read.parquet(table_path(folder, name))
+    known = _COLUMN_TYPES.keys() & rows.columns
+    return rows.withColumns({column: F.col(column).cast(_COLUMN_TYPES[column]) for column in known})
 
 
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -33,8 +33,8 @@ def prose(words: int, seed: int, vocabulary: int = 5000) -> str:
 
 
 def table(spark: SparkSession, rows, schema: str = "doc_id bigint, text string") -> DataFrame:
-    """The rows, in a few partitions and with extra columns under clashing names."""
-    frame = literal_table(spark, rows, schema).coalesce(3)
+    """The rows, in a few partitions and with a map and extra columns under clashing names."""
+    frame = literal_table(spark, rows, schema).coalesce(3).withColumn("notes", F.expr("map(1, 2)"))
     return frame.select("*", *[F.lit(f"my {name}").alias(name) for name in CLASHING])
 
 
