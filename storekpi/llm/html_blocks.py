@@ -15,10 +15,11 @@ PATH_BITS = 128
 # Elements that hold a page's furniture, and words in a class, id or role that say so.
 FURNITURE_TAGS = ("aside", "button", "dialog", "footer", "form", "header", "menu", "nav", "select")
 FURNITURE_WORDS = tuple(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs byline
-    comment comments complementary consent contentinfo cookie cookies copyright disclaimer foot
-    footer header masthead menu modal nav navbar navigation newsletter notice pagination popup promo
-    related replies reply share side sidebar social sponsor sponsored subscribe widget""".split()
+    """ad ads advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs
+    byline comment comments complementary consent contentinfo cookie cookies copyright disclaimer
+    foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice
+    pagination popup promo recommended related replies reply share side sidebar signup social
+    sponsor sponsored subscribe teaser toolbar topbar trending widget""".split()
 )
 
 # The same for a page's content.
@@ -71,6 +72,7 @@ class _Tag(NamedTuple):
     is_empty: bool
     bits: int
     leaf_bit: int
+    is_header: bool
     is_furniture: bool
     is_content: bool
 
@@ -135,7 +137,7 @@ class _OpenElements:
             self.close(self.innermost.name)
         parent = self.innermost
         # A main element is content even in a page-wide form, and so is an article's own header.
-        is_own_header = tag.name == "header" and self._open["article"] > 0
+        is_own_header = tag.is_header and self._open["article"] > 0
         in_furniture = tag.name != "main" and (
             parent.in_furniture or (tag.is_furniture and not is_own_header)
         )
@@ -163,7 +165,8 @@ def _read_tag(source: str) -> _Tag:
         words = set()
     style = attributes.get("style", "").replace(" ", "")
     is_hidden = "hidden" in attributes or "display:none" in style
-    is_furniture = is_hidden or name in FURNITURE_TAGS or not words.isdisjoint(FURNITURE_WORDS)
+    signs = {name}.intersection(FURNITURE_TAGS) | words.intersection(FURNITURE_WORDS)
+    is_furniture = is_hidden or bool(signs)
     return _Tag(
         name=name,
         closes=source[0] == "/",
@@ -171,6 +174,7 @@ def _read_tag(source: str) -> _Tag:
         is_empty=name in _VOID or (source.endswith("/") and name != "a"),
         bits=sum({1 << zlib.crc32(word.encode()) % ANCESTOR_BITS for word in {f"<{name}", *words}}),
         leaf_bit=1 << ANCESTOR_BITS + zlib.crc32(name.encode()) % (PATH_BITS - ANCESTOR_BITS),
+        is_header=signs == {"header"} and not is_hidden,
         is_furniture=is_furniture,
         is_content=name in CONTENT_TAGS or not words.isdisjoint(CONTENT_WORDS),
     )
