@@ -51,9 +51,10 @@ def _maximal_matches(
 ) -> Iterator[Tile]:
     """The common runs of at least `size` unmarked tokens that cannot be extended either way."""
     table = defaultdict(lambda: defaultdict(list))
-    for p, window, before in _free_windows(pattern, free_pattern, size):
+    wanted = karp_rabin(pattern, size)
+    for p, window, before in _free_windows(pattern, free_pattern, size, wanted):
         table[window][before].append(p)
-    for t, window, before in _free_windows(text, free_text, size):
+    for t, window, before in _free_windows(text, free_text, size, wanted):
         for pattern_before, starts in table.get(window, {}).items():
             if before is not None and before == pattern_before:
                 continue
@@ -67,10 +68,12 @@ def _maximal_matches(
 
 
 def _free_windows(
-    tokens: np.ndarray, free: np.ndarray, size: int
+    tokens: np.ndarray, free: np.ndarray, size: int, wanted: np.ndarray
 ) -> Iterator[tuple[int, int, int | None]]:
-    """Each unmarked window's start and hash, and the token before it if that is unmarked too."""
-    hashes, values, is_free = karp_rabin(tokens, size).tolist(), tokens.tolist(), free.tolist()
+    """Each unmarked window with a `wanted` hash: its start, its hash, any unmarked token before."""
+    hashes = karp_rabin(tokens, size)
     marked_before = np.concatenate([[0], np.cumsum(~free)])
-    for start in np.flatnonzero(marked_before[size:] == marked_before[:-size]).tolist():
-        yield start, hashes[start], values[start - 1] if start and is_free[start - 1] else None
+    unmarked = marked_before[size:] == marked_before[:-size]
+    for start in np.flatnonzero(unmarked & np.isin(hashes, wanted)).tolist():
+        before = int(tokens[start - 1]) if start and free[start - 1] else None
+        yield start, int(hashes[start]), before
