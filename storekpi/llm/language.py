@@ -79,15 +79,8 @@ def identify_languages(
     )
     # The model has a fixed number of buckets for each of a bounded number of languages.
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    scored = map_texts(
-        evidence,
-        lambda texts: shared.value.score(texts),
-        "has_letters boolean, scores array<double>",
-    )
-    scored = scored.withColumn("best", F.array_max("scores")).withColumn(
-        "odds", F.transform("scores", lambda score: F.exp(score - F.col("best")))
-    )
-    scored = materialize(_with_shares(scored, "odds", "vote").drop("scores", "best", "odds"))
+    fields = "has_letters boolean, vote array<double>"
+    scored = materialize(map_texts(evidence, lambda texts: shared.value.vote(texts), fields))
 
     votes = materialize(
         scored.where("has_letters").groupBy("host", "declared").agg(_total("vote", classes))
@@ -96,37 +89,27 @@ def identify_languages(
     for position, vote in votes.groupBy("declared").agg(_total("vote", classes)).collect():
         by_declaration[position] = vote
 
-    rows = lookup(scored, materialize(_group_votes(votes, classes)), "host", "left").withColumns(
-        {
-            "corpus_votes": literal_column(by_declaration.sum(axis=0).tolist(), "array<double>"),
-            "prior": F.array_repeat(F.lit(1 / classes), classes),
-        }
-    )
-    for level in ("corpus", *_LEVELS):
-        others = F.zip_with(
-            f"{level}_votes", "vote", lambda n, own: F.greatest(n - own, F.lit(0.0))
-        )
-        smoothed = F.zip_with(others, "prior", lambda n, wider: n + smoothing * wider)
-        rows = _with_shares(rows.withColumn("smoothed", smoothed), "smoothed", "prior")
-
+    corpus_votes = F.lit(by_declaration.sum(axis=0).tolist())
+    prior = F.lit([1 / classes] * classes)
+    for group_votes in (corpus_votes, *[F.col(f"{level}_votes") for level in _LEVELS]):
+        prior = _smoothed(group_votes, prior, smoothing)
     likelihoods = _declaration_likelihoods(by_declaration, smoothing).tolist()
     of_declaration = literal_column(likelihoods, "array<array<double>>")[F.col("declared")]
-    joint = F.zip_with(F.zip_with("vote", "prior", _times), of_declaration, _times)
-    rows = _with_shares(rows.withColumn("joint", joint), "joint", "posterior")
+    joint = F.zip_with(F.zip_with("vote", prior, _times), of_declaration, _times)
 
-    confidence = F.when(F.col("has_letters"), F.array_max("posterior"))
-    winner = F.element_at(names, F.array_position("posterior", confidence).cast("int"))
-    is_wanted = F.col("language").isin(list(model.languages if wanted is None else wanted))
-    return rows.withColumns(
-        {
-            "language": F.coalesce(winner, F.lit(UNDETERMINED)),
-            "confidence": F.zeroifnull(confidence),
-        }
-    ).select(
+    # Unlike a projection, a generator is computed once however often a later filter refers to it.
+    rows = lookup(scored, materialize(_group_votes(votes, classes)), "host", "left").select(
+        *carried.aliases, F.explode(F.array(F.when(F.col("has_letters"), joint))).alias("joint")
+    )
+    winner = F.element_at(names, F.array_position("joint", F.array_max("joint")).cast("int"))
+    language = F.coalesce(winner, F.lit(UNDETERMINED))
+    confidence = F.zeroifnull(F.array_max("joint") / _sum(F.col("joint")))
+    is_wanted = language.isin(list(model.languages if wanted is None else wanted))
+    return rows.select(
         *carried.restore(),
-        "language",
-        "confidence",
-        (is_wanted & (F.col("confidence") >= min_confidence)).alias("kept"),
+        language.alias("language"),
+        confidence.alias("confidence"),
+        (is_wanted & (confidence >= min_confidence)).alias("kept"),
     )
 
 
@@ -162,11 +145,15 @@ def _total(column: str, size: int) -> Column:
     return F.array(*[F.sum(F.col(column)[index]) for index in range(size)]).alias(column)
 
 
-def _with_shares(rows: DataFrame, weights: str, result: str) -> DataFrame:
-    """Add `result`: an array of weights scaled to a sum of 1."""
-    total = F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
-    scales = F.array_repeat(1 / total, F.size(weights))
-    return rows.withColumn(result, F.zip_with(weights, scales, _times))
+def _smoothed(votes: Column, wider: Column, smoothing: float) -> Column:
+    """The shares of a group's other votes, with `smoothing` more cast as in the wider group."""
+    others = F.zip_with(votes, "vote", lambda cast, own: F.greatest(cast - own, F.lit(0.0)))
+    scales = F.array_repeat(1 / (_sum(others) + smoothing), F.size(votes))
+    return F.zip_with(F.zip_with(others, wider, lambda n, p: n + smoothing * p), scales, _times)
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
 
 def _times(left: Column, right: Column) -> Column:

@@ -74,18 +74,20 @@ class TextModel:
         odds = _NOVELTY + (1 - _NOVELTY) * _BUCKETS * counts / counts.sum(axis=1, keepdims=True)
         return cls(tuple(languages), np.log(odds) / _OVERLAP)
 
-    def score(self, texts: pa.Array) -> Columns:
-        """Whether each text `has_letters`, and its `scores`: log-likelihoods relative to chance.
+    def vote(self, texts: pa.Array) -> Columns:
+        """Whether each text `has_letters`, and its `vote`: the likelihoods, scaled to a sum of 1.
 
-        The last score, always 0, is that of `UNDETERMINED`.
+        The last one is that of `UNDETERMINED`, under which all trigrams are equally likely.
         """
         trigrams = _trigrams(texts)
         buckets = trigrams.values.astype(np.intp)
         scores = np.zeros((len(texts), len(self.languages) + 1))
         for column, log_odds in enumerate(self.log_odds):
             scores[:, column] = trigrams.sums(log_odds.take(buckets), np.float64)
-        rows = Ragged.of_lengths(scores.ravel(), np.full(len(texts), scores.shape[1]))
-        return {"has_letters": trigrams.lengths > 0, "scores": rows.to_lists()}
+        odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+        shares = odds / odds.sum(axis=1, keepdims=True)
+        rows = Ragged.of_lengths(shares.ravel(), np.full(len(texts), shares.shape[1]))
+        return {"has_letters": trigrams.lengths > 0, "vote": rows.to_lists()}
 
 
 def _trigrams(texts: pa.Array) -> Ragged:
