@@ -7,7 +7,7 @@ merge by adding their counts, so neither partitioning nor the order of merging c
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 RELATIVE_ERROR = 0.01
@@ -31,19 +31,13 @@ def merge(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def quantiles(sketches: DataFrame, keys: Sequence[str], levels: Mapping[str, float]) -> DataFrame:
-    """Per sketch, its `weight` and for each level the least value with that share up to it."""
-    whole = Window.partitionBy(*keys)
+    """Each sketch's `weight`, and under each name its interpolated quantile at that level."""
     middle = 2 * _SMALLEST * F.pow(F.lit(_GROWTH), "bucket") / (1 + _GROWTH)
-    steps = sketches.withColumns(
-        {
-            "share": F.sum("weight").over(whole.orderBy("bucket")) / F.sum("weight").over(whole),
-            "value": F.when(F.col("bucket") > 0, middle).otherwise(0.0),
-        }
-    )
-    return steps.groupBy(*keys).agg(
+    value = F.when(F.col("bucket") > 0, middle).otherwise(0.0)
+    return sketches.groupBy(*keys).agg(
         F.sum("weight").alias("weight"),
         *[
-            F.min(F.when(F.col("share") >= level, F.col("value"))).alias(name)
+            F.percentile(value, level, F.col("weight")).alias(name)
             for name, level in levels.items()
         ],
     )

@@ -61,7 +61,7 @@ def test_merged_sketches_give_quantiles_within_their_relative_error(spark):
     assert sorted(rows_of(merged)) == sorted(rows_of(quantile_sketch.sketch(rows, [], "v")))
     levels = {"a": 0.05, "b": 0.25, "c": 0.5, "d": 0.99, "e": 1.0}
     weight, *found = quantile_sketch.quantiles(merged, [], levels).first()
-    exact = np.quantile(values, list(levels.values()), method="inverted_cdf")
+    exact = np.quantile(values, list(levels.values()))
     assert weight == 3000 and found == pytest.approx(exact, rel=quantile_sketch.RELATIVE_ERROR)
 
 
