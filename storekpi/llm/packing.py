@@ -9,10 +9,8 @@ from collections.abc import Iterator
 from functools import cache, partial
 from itertools import accumulate
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from storekpi.llm.encoding import ENCODING_SLICE_BYTES, load_encoder
 from storekpi.llm.frames import Carried, Numbering
@@ -21,7 +19,6 @@ from storekpi.llm.tasks import Batches, Columns, map_batches, text_slices
 from storekpi.sources.literals import literal_table
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, ids binary"
-_PLACE = "sequence_id bigint, offset bigint"
 
 
 def cut_pieces(
@@ -46,7 +43,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
     Each `length` must be from 1 to `capacity`, or the job fails. Other columns are kept, but for
     ones named like the added two, and repeated rows are separate pieces. The last, incomplete
-    sequence of every class is dissolved, and those few pieces are packed first fit decreasing.
+    sequences of the classes are merged with each other, first fit decreasing.
     """
     carried = Carried(pieces, None, ["sequence_id", "offset"])
     fits = F.col("length").between(1, capacity)
@@ -57,28 +54,18 @@ def place_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
         F.when(fits, F.expr(f"{capacity} div length")).otherwise(problem).alias("class"),
     )
     numbering = Numbering(classed, "class")
-    counts = sorted(numbering.counts().items())
-    *firsts, full_sequences = accumulate((count // size for size, count in counts), initial=0)
-    classes = literal_table(
-        pieces.sparkSession,
-        [(size, count - count % size, first) for (size, count), first in zip(counts, firsts)],
-        "class bigint, in_full bigint, first bigint",
-    )
+    plan = _plan_classes(numbering.counts(), capacity)
+    fields = "class bigint, in_full bigint, first bigint, shared bigint"
     # There are fewer than 2 * sqrt(capacity) classes.
-    numbered = numbering.rows().join(F.broadcast(classes), "class")
-
-    earlier = "PARTITION BY sequence_id ORDER BY position"
-    full = (
-        numbered.where("position < in_full")
-        .withColumn("sequence_id", F.expr("first + position div class"))
-        .withColumn("offset", F.expr(f"sum(length) OVER ({earlier}) - length"))
+    classes = F.broadcast(literal_table(pieces.sparkSession, plan, fields))
+    sequence = "if(position < in_full, first + position div class, shared)"
+    end = "sum(length) OVER (PARTITION BY sequence_id ORDER BY class, position)"
+    return (
+        numbering.rows()
+        .join(classes, "class")
+        .withColumn("sequence_id", F.expr(sequence))
+        .select(*carried.restore(), "sequence_id", F.expr(f"{end} - length AS offset"))
     )
-    # Less than one sequence per class, whatever the size of the corpus.
-    rest = numbered.where("position >= in_full").repartition(1)
-    rest = rest.sortWithinPartitions(F.desc("length"), "position")
-    schema = StructType([*rest.schema, *StructType.fromDDL(_PLACE)])
-    mixed = map_batches(rest, partial(_first_fit, capacity, full_sequences), schema)
-    return full.unionByName(mixed).select(*carried.restore(), "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, capacity: int = 1024) -> DataFrame:
@@ -132,18 +119,13 @@ def _cut(
         }
 
 
-def _first_fit(capacity: int, first_sequence: int, batches: Batches) -> Iterator[Columns]:
-    fills = []
-    for batch in batches:
-        places = []
-        for length in batch["length"].to_pylist():
-            index = next(
-                (i for i, fill in enumerate(fills) if fill + length <= capacity), len(fills)
-            )
-            if index == len(fills):
-                fills.append(0)
-            places.append((first_sequence + index, fills[index]))
-            fills[index] += length
-        sequence_ids, offsets = np.array(places, np.int64).reshape(-1, 2).T
-        columns = dict(zip(batch.column_names, batch.columns))
-        yield {**columns, "sequence_id": sequence_ids, "offset": offsets}
+def _plan_classes(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int]]:
+    """Per class: its pieces in full sequences, the first of those, and where the rest goes."""
+    *firsts, full = accumulate((count // j for j, count in sorted(counts.items())), initial=0)
+    rests = {j: count % j * (capacity // j) for j, count in sorted(counts.items())}
+    fills, shared = [0] * len(rests), {}
+    for j in sorted(rests, key=rests.get, reverse=True):
+        index = next(index for index, fill in enumerate(fills) if fill + rests[j] <= capacity)
+        fills[index] += rests[j]
+        shared[j] = full + index
+    return [(j, counts[j] // j * j, first, shared[j]) for j, first in zip(rests, firsts)]
