@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from storekpi.llm.tasks import Measure, map_texts
 from storekpi.session import shuffle_partitions
 from storekpi.sources.folders import materialize
 
@@ -27,6 +28,22 @@ class Carried:
     def restore(self) -> list[Column]:
         return [F.col(alias).alias(name) for name, alias in zip(self._names, self.aliases)]
 
+    def measure_texts(
+        self, rows: DataFrame, measure: Measure, added: str
+    ) -> tuple[DataFrame, DataFrame]:
+        """`map_texts` for two uses: as a stored table for statistics, and with the carried columns.
+
+        These are the same table unless the text itself is carried. Then it is measured a second
+        time, which costs less than storing a copy of the corpus.
+        """
+        if "text" not in self._names:
+            stored = materialize(map_texts(rows, measure, added))
+            return stored, stored
+        alias = self.aliases[self._names.index("text")]
+        stored = materialize(map_texts(rows.drop(*self.aliases), measure, added))
+        again = map_texts(rows.drop(alias), measure, added, keep_text=True)
+        return stored, again.withColumnRenamed("text", alias)
+
 
 def text_or_empty(column: str | Column) -> Column:
     return F.coalesce(column, F.lit(""))

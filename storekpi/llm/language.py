@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from storekpi.llm.frames import Carried, text_or_empty
 from storekpi.llm.language_model import UNDETERMINED, TextModel
-from storekpi.llm.tasks import map_texts
 from storekpi.operators.joins import lookup
 from storekpi.sources.folders import materialize
 from storekpi.sources.literals import literal_column
@@ -80,7 +79,7 @@ def identify_languages(
     # The model has a fixed number of buckets for each of a bounded number of languages.
     shared = docs.sparkSession.sparkContext.broadcast(model)
     fields = "has_letters boolean, vote array<double>"
-    scored = materialize(map_texts(evidence, lambda texts: shared.value.vote(texts), fields))
+    scored, rows = carried.measure_texts(evidence, lambda texts: shared.value.vote(texts), fields)
 
     votes = materialize(
         scored.where("has_letters").groupBy("host", "declared").agg(_total("vote", classes))
@@ -98,7 +97,7 @@ def identify_languages(
     joint = F.zip_with(F.zip_with("vote", prior, _times), of_declaration, _times)
 
     # Unlike a projection, a generator is computed once however often a later filter refers to it.
-    rows = lookup(scored, materialize(_group_votes(votes, classes)), "host", "left").select(
+    rows = lookup(rows, materialize(_group_votes(votes, classes)), "host", "left", scored).select(
         *carried.aliases, F.explode(F.array(F.when(F.col("has_letters"), joint))).alias("joint")
     )
     winner = F.element_at(names, F.array_position("joint", F.array_max("joint")).cast("int"))

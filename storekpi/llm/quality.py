@@ -26,7 +26,7 @@ from storekpi.llm.ragged import (
     is_space,
     mix,
 )
-from storekpi.llm.tasks import Columns, map_texts
+from storekpi.llm.tasks import Columns
 from storekpi.operators.joins import lookup
 from storekpi.sources.folders import materialize
 
@@ -104,13 +104,16 @@ def judge_quality(
         "text",
     )
     base_failed = f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words"
-    counted = map_texts(texts, count_features, ", ".join(f"{name} bigint" for name in COUNTS))
-    counted = materialize(counted.withColumn("base_failed", F.expr(base_failed)))
+    fields = ", ".join(f"{name} bigint" for name in COUNTS)
+    counted, rows = [
+        frame.withColumn("base_failed", F.expr(base_failed))
+        for frame in carried.measure_texts(texts, count_features, fields)
+    ]
 
     thresholds = materialize(_thresholds(counted, rules, spreads, min_group))
     crossed = [F.when(~_is_within(rule, F.col("limits")[rule.name]), rule.name) for rule in rules]
     return (
-        lookup(counted, thresholds, "group", "left")
+        lookup(rows, thresholds, "group", "left", raw=counted)
         .withColumn("failed_rules", F.array_compact(F.array(*crossed)))
         .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
         .select(*carried.restore(), *COUNTS, *_VERDICTS)

@@ -21,6 +21,7 @@ SLICE_BYTES = 1 << 20
 
 Batches = Iterator[pa.RecordBatch]
 Columns = Mapping[str, object]
+Measure = Callable[[pa.Array], Columns]
 
 _supplied_contexts = weakref.WeakSet()
 _supply_lock = threading.Lock()
@@ -41,9 +42,9 @@ def map_batches(
     return frame.mapInArrow(run, schema)
 
 
-def map_texts(frame: DataFrame, measure: Callable[[pa.Array], Columns], added: str) -> DataFrame:
-    """Replace the column `text` by the columns `added`, which `measure` computes row for row."""
-    others = frame.drop("text").schema
+def map_texts(frame: DataFrame, measure: Measure, added: str, keep_text: bool = False) -> DataFrame:
+    """Add the columns `added`, which `measure` computes row for row, in place of `text`."""
+    others = frame.schema if keep_text else frame.drop("text").schema
 
     def work(batches: Batches) -> Iterator[Columns]:
         for batch in text_slices(batches):
