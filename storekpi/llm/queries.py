@@ -112,7 +112,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write the pages to web archives, and describe each page's record as read back."""
     archives = scratch_folder(spark, "archives")
     write_archives(read_table(spark, folder, "pages"), archives)
-    return resolve_revisits(read_records(spark, archives).drop("payload")).select(
+    return resolve_revisits(read_records(spark, archives).drop("payload", "http_header")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
 

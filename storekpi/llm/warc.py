@@ -38,6 +38,8 @@ _RECORD_COLUMNS = {
     "record_id": "string",
     "refers_to_record": "string",
     "stated_digest": "string",
+    "date": "string",
+    "http_header": "binary",
     "payload": "binary",
 }
 
@@ -51,6 +53,7 @@ def write_archives(
     min_revisit_bytes: int = 100,
     captured_at: datetime | None = None,
     level: int = 3,
+    as_captured: bool = False,
 ) -> DataFrame:
     """Write one record per row of `page_id`, `url` and `html` to `.warc.gz` files in a new folder.
 
@@ -58,17 +61,27 @@ def write_archives(
     is a response and the others revisit it. Only headers are grouped by digest to find them.
     `html` may be text or bytes. Returns each `file` with its number of `responses` and `revisits`.
 
+    Records are dated `captured_at`, by default now, and get the HTTP header of a UTF-8 page. With
+    `as_captured`, they keep a non-null `date` and `http_header` as `read_records` gives them, and
+    of equal ids the earliest capture comes first.
+
     A null page is empty, a null address is "about:blank", and characters that a URI may not hold
     are percent-encoded. Null ids come last and equal ids are ordered by address; of repeated rows
     just one can be the response. Other columns are ignored, and no rows give no files.
     """
     target = new_folder(pages.sparkSession, folder)
     payload = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
+    own_date, own_header = [
+        (F.col(name) if as_captured else F.lit(None)).cast(_RECORD_COLUMNS[name]).alias(name)
+        for name in ("date", "http_header")
+    ]
     captures = pages.select(
         F.struct(
             F.isnull("page_id").alias("unnumbered"),
             F.col("page_id").cast("bigint").alias("page_id"),
+            own_date,
             F.coalesce("url", F.lit(UNKNOWN_URL)).alias("url"),
+            own_header,
         ).alias("page"),
         F.sha2(payload, 256).alias("digest"),
         F.length(payload).cast("bigint").alias("payload_bytes"),
@@ -88,10 +101,13 @@ def write_archives(
     records = stack([responses, revisits]).selectExpr(
         "page.page_id",
         "page.url",
+        "page.date",
+        "page.http_header",
         "digest",
         "payload_bytes",
         "payload",
         "original.url AS refers_to",
+        "original.date AS refers_to_date",
     )
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_file, target, date, min_revisit_bytes, level)
@@ -104,8 +120,8 @@ def read_records(spark: SparkSession, folder: str) -> DataFrame:
     """The response and revisit records of a folder's `.warc` and `.warc.gz` files, streamed.
 
     Returns `page_id`, `url`, `record_type`, `record_id`, `refers_to_record`, the header's
-    `stated_digest`, and for responses the `payload` with its measured `payload_bytes` and
-    `payload_digest` (SHA-256 in hex). Fields that a record lacks are null.
+    `stated_digest` and `date`, the `http_header`, and for responses the `payload` with its measured
+    `payload_bytes` and `payload_digest` (SHA-256 in hex). Fields that a record lacks are null.
     """
     listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
     schema = ", ".join(f"{name} {kind}" for name, kind in _RECORD_COLUMNS.items())
@@ -142,13 +158,14 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
 def deduplicate_archives(spark: SparkSession, source: str, target: str, **settings) -> DataFrame:
     """Rewrite the archives in `source` with `write_archives`, so that they share their payloads.
 
-    The job fails if a revisit's response is not among them, since its payload would be lost.
+    Responses and revisits get fresh WARC headers, but keep their date and HTTP header. Other
+    records are left out. The job fails if a revisit's response is not among the archives, since
+    its payload would be lost.
     """
     missing = F.raise_error(F.concat(F.lit("No response for revisit "), text_or_empty("record_id")))
     pages = resolve_revisits(read_records(spark, source))
-    return write_archives(
-        pages.withColumn("html", F.coalesce("payload", missing)), target, **settings
-    )
+    pages = pages.withColumn("html", F.coalesce("payload", missing))
+    return write_archives(pages, target, as_captured=True, **settings)
 
 
 def _find_revisits(headers: DataFrame) -> DataFrame:
@@ -189,7 +206,7 @@ def _write_file(
     with publish(f"{folder}/{file}") as stream:
         stream.write(format_record(info, b"format: WARC File Format 1.1\r\n", level))
         for number, row in enumerate(chain([first], rows)):
-            page_id, url, digest, size, payload, refers_to = row
+            page_id, url, own_date, header, digest, size, payload, refers_to, refers_to_date = row
             kind = "response" if refers_to is None else "revisit"
             # A response that can be revisited is named after its digest, which every task knows.
             is_original = kind == "response" and size >= min_revisit_bytes
@@ -197,7 +214,7 @@ def _write_file(
                 "WARC-Type": kind,
                 "WARC-Record-ID": record_id(digest if is_original else f"{file} {number}"),
                 "WARC-Warcinfo-ID": info["WARC-Record-ID"],
-                "WARC-Date": date,
+                "WARC-Date": own_date or date,
                 "WARC-Target-URI": escape_uri(url),
                 "WARC-Payload-Digest": f"sha256:{digest}",
                 "Page-ID": page_id,
@@ -207,8 +224,9 @@ def _write_file(
                 fields["WARC-Profile"] = IDENTICAL_PAYLOAD_PROFILE
                 fields["WARC-Refers-To"] = record_id(digest)
                 fields["WARC-Refers-To-Target-URI"] = escape_uri(refers_to)
-                fields["WARC-Refers-To-Date"] = date
-            stream.write(format_record(fields, http_header(size) + (payload or b""), level))
+                fields["WARC-Refers-To-Date"] = refers_to_date or date
+            block = (header or http_header(size)) + (payload or b"")
+            stream.write(format_record(fields, block, level))
             written[kind] += 1
     yield {"file": [file], "responses": [written["response"]], "revisits": [written["revisit"]]}
 
@@ -238,5 +256,7 @@ def _record_row(record: Record) -> tuple:
         field("warc-record-id"),
         field("warc-refers-to"),
         field("warc-payload-digest"),
+        field("warc-date"),
+        record.http_header or None,
         record.payload if field("warc-type") == "response" else None,
     )

@@ -1,6 +1,7 @@
 """Records of the WARC 1.1 format (ISO 28500), each compressed as a gzip member of its own."""
 
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import BinaryIO, NamedTuple
@@ -13,6 +14,9 @@ _URI_MARKS = "!#$%&'()*+,/:;=?@[]"
 
 _GZIP_CONTAINER = 16 + zlib.MAX_WBITS
 
+# Some servers end their header lines with a bare line feed.
+_BLANK_LINE = re.compile(rb"\n\r?\n")
+
 
 class Record(NamedTuple):
     """A record's header fields by lower-case name, and its content block."""
@@ -20,12 +24,19 @@ class Record(NamedTuple):
     fields: dict[str, str]
     block: bytes
 
+    @property
+    def http_header(self) -> bytes:
+        """The block's HTTP header with its closing blank line, or nothing if it has none."""
+        if not self.fields.get("content-type", "").startswith("application/http"):
+            return b""
+        if end := _BLANK_LINE.search(self.block):
+            return self.block[: end.end()]
+        return self.block and self.block.rstrip(b"\r\n") + b"\r\n\r\n"
+
     @property
     def payload(self) -> bytes:
         """The block without its HTTP header, if it has one."""
-        if self.fields.get("content-type", "").startswith("application/http"):
-            return self.block.partition(b"\r\n\r\n")[2]
-        return self.block
+        return self.block[len(self.http_header) :]
 
 
 def escape_uri(uri: str) -> str:
@@ -58,7 +69,7 @@ def parse_records(stream: BinaryIO) -> Iterator[Record]:
         if not line.startswith(b"WARC/"):
             raise ValueError(f"Expected the start of a WARC record, found {line[:40]!r}")
         fields, name = {}, ""
-        while line := stream.readline().decode().rstrip():
+        while line := stream.readline().decode(errors="replace").rstrip():
             if line[0] in " \t":
                 fields[name] += " " + line.lstrip()
             else:

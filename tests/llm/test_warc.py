@@ -9,7 +9,7 @@ import pytest
 
 from storekpi.llm.queries import archived_pages
 from storekpi.llm.warc import deduplicate_archives, read_records, resolve_revisits, write_archives
-from storekpi.llm.warc_format import format_record, parse_records
+from storekpi.llm.warc_format import Record, format_record, parse_records
 from tests.llm.support import assert_matches_sql, prose, table
 from tests.support.comparison import assert_same_rows, rows_of
 from tests.support.tables import utc
@@ -97,6 +97,48 @@ def test_archives_of_another_writer_are_deduplicated_across_files(spark, tmp_pat
     ]
 
 
+@pytest.mark.parametrize("session", ["spark", "spark_without_broadcast"])
+def test_rewritten_captures_keep_their_dates_and_http_headers(request, session, tmp_path):
+    def record(url: str, date: str, header: bytes) -> bytes:
+        fields = {"WARC-Type": "response", "Content-Type": "application/http"}
+        fields |= {"WARC-Target-URI": url, "WARC-Date": date}
+        return format_record(fields, header + TRICKY.encode(), 1)
+
+    earlier = "z", "2020-01-01T00:00:00Z", b"HTTP/1.0 404 Not Found\nContent-Type: text/plain\n\n"
+    later = "a", "2021-01-01T00:00:00Z", b"HTTP/1.1 410 Gone\r\n\r\n"
+    spark, source, target = request.getfixturevalue(session), tmp_path / "in", tmp_path / "out"
+    source.mkdir()
+    (source / "a.warc.gz").write_bytes(record(*later) + record(*earlier))
+    deduplicate_archives(spark, str(source), str(target))
+
+    found = resolve_revisits(read_records(spark, str(target)))
+    assert_same_rows(
+        rows_of(found.select("url", "date", "http_header", "record_type", "payload")),
+        [(*earlier, "response", TRICKY.encode()), (*later, "revisit", TRICKY.encode())],
+    )
+    referred = {record.fields.get("warc-refers-to-date") for record in records_in(target)}
+    assert referred == {None, earlier[1]}
+
+
+@pytest.mark.parametrize(
+    "block, header, payload",
+    [
+        (b"HTTP/1.1 200 OK\r\n\r\na\n\nb", b"HTTP/1.1 200 OK\r\n\r\n", b"a\n\nb"),
+        (b"HTTP/1.0 200 OK\n\na\r\n\r\nb", b"HTTP/1.0 200 OK\n\n", b"a\r\n\r\nb"),
+        (b"HTTP/1.1 204 No Content\r\n", b"HTTP/1.1 204 No Content\r\n\r\n", b""),
+        (b"", b"", b""),
+    ],
+)
+def test_the_payload_starts_after_the_first_blank_line(block, header, payload):
+    record = Record({"content-type": "application/http"}, block)
+    assert (record.http_header, record.payload) == (header, payload)
+
+
+def test_a_header_that_is_not_utf8_is_still_read():
+    [record] = parse_records(io.BytesIO(b"WARC/1.0\r\nA: caf\xe9\r\nContent-Length: 1\r\n\r\nx"))
+    assert (record.fields["a"], record.block) == ("caf\ufffd", b"x")
+
+
 @pytest.mark.parametrize("damaged", [b"<html>", b"WARC/1.1\r\nContent-Length: 9\r\n\r\ncut"])
 def test_a_damaged_archive_is_an_error(damaged):
     with pytest.raises(ValueError, match="WARC record"):
