@@ -7,48 +7,111 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storekpi.plans.populations import item_readings
+from storekpi.sources.keyed_table import CombiningTable
 from storekpi.sources.warehouse import Source, Warehouse
 from storekpi.streaming.live_table import DEFAULT_RESTARTS, LiveTable, replay
 
 # The greatest reading is the current one: the latest day, then the latest sync, then the lowest
 # availability, then the lowest reason with none last. Both signs flip back without loss.
 _READING = """
-    struct(date, synced_at, -availability_percentage AS minus_availability,
+    struct(status_day, synced_at, -availability_percentage AS minus_availability,
            ~mar_reason_id AS inverted_reason)
 """
 
+# So many low bits of a day (11 years) and of a sync's microseconds (35 years) share one bigint.
+_DAY_BITS, _SYNC_BITS = 12, 50
 
-class LiveMenuStatus(LiveTable):
-    """One row of state per merchant and item. A late row for an older day changes no status."""
+# Every double from 1 to 100 is a whole number of these steps, and fewer than `_STEP_LIMIT`.
+_STEPS_PER_PERCENT = 2**52
+_FULL_STEPS = 100 * _STEPS_PER_PERCENT
+_STEP_LIMIT = 10**18
 
-    name = "menu_status"
-    inputs = ("mar_items",)
-    schema = """
-        merchant_id bigint, item_name string, status_day date, availability_percentage double,
-        mar_reason_id bigint, last_available_day date
-    """
-    keys = ("merchant_id", "item_name")
 
-    def stream(self, live: Warehouse) -> DataFrame:
+class _StatusTable(CombiningTable):
+    """An upsert keeps each item's greater reading and its later available day."""
+
+    def combine(self, rows: DataFrame) -> DataFrame:
         return (
-            item_readings(live)
-            .groupBy(*self.keys)
+            rows.groupBy(*self._keys)
             .agg(
                 F.expr(f"max({_READING}) AS latest"),
-                F.expr("max(if(availability_percentage > 0, date, NULL)) AS last_available_day"),
+                F.expr("max(last_available_day) AS last_available_day"),
             )
             .selectExpr(
-                *self.keys,
-                "latest.date AS status_day",
+                *self._keys,
+                "latest.status_day",
                 "-latest.minus_availability AS availability_percentage",
                 "~latest.inverted_reason AS mar_reason_id",
                 "last_available_day",
+                "latest.synced_at",
             )
         )
 
 
+class LiveMenuStatus(LiveTable):
+    """One row per merchant and item. A late row for an older day changes no status."""
+
+    name = "menu_status"
+    inputs = ("mar_items",)
+    schema = """
+        merchant_id bigint, item_name string, status_day date, availability_percentage double,
+        mar_reason_id bigint, last_available_day date, synced_at timestamp
+    """
+    keys = ("merchant_id", "item_name")
+    storage = _StatusTable
+
+    def stream(self, live: Warehouse) -> DataFrame:
+        return item_readings(live)
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        available_day = F.expr("if(availability_percentage > 0, status_day, NULL)")
+        statuses = _contenders(batch).withColumn("last_available_day", available_day)
+        self.table.upsert(self.table.combine(statuses), batch_id)
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("synced_at")
+
+
 def stream_menu_status(
     spark: SparkSession, source: Source, restarts: Sequence[datetime] = DEFAULT_RESTARTS
 ) -> DataFrame:
     """Every item's latest availability and when it could last be ordered, after streaming all."""
     return replay(LiveMenuStatus, Warehouse.of(spark, source), restarts)
+
+
+def _contenders(readings: DataFrame) -> DataFrame:
+    """A few readings of each item, among them its greatest and its latest available one.
+
+    To take the `max` of a struct, a task sorts every row that it reads. For a number it keeps
+    only one hash entry per group. So day, sync and availability are packed into one decimal that
+    orders as they do, and what does not fit is grouped by, which loses nothing: the reason, the
+    high bits of both times, and an availability outside 1 to 100.
+    """
+    day, sync = "bigint(unix_date(date))", "unix_micros(synced_at)"
+    days, syncs = 1 << _DAY_BITS, 1 << _SYNC_BITS
+    fits = "availability_percentage BETWEEN 1 AND 100"
+    steps = f"bigint(availability_percentage * {_STEPS_PER_PERCENT})"
+    labels = ["merchant_id", "item_name", "mar_reason_id"]
+    return (
+        readings.selectExpr(
+            *labels,
+            f"shiftright({day}, {_DAY_BITS}) AS day_era",
+            f"shiftright({sync}, {_SYNC_BITS}) AS sync_era",
+            f"if({fits}, NULL, availability_percentage) AS outside",
+            f"pmod({day}, {days}) * {syncs} + coalesce(pmod({sync}, {syncs}), 0) AS moment",
+            f"if({fits}, {_FULL_STEPS} - {steps}, 0) AS shortfall",
+        )
+        .groupBy(*labels, "day_era", "sync_era", "outside")
+        .agg(F.expr(f"max(CAST(moment AS decimal(19)) * {_STEP_LIMIT} + shortfall) AS packed"))
+        .selectExpr(
+            "*",
+            f"packed DIV {_STEP_LIMIT} AS moment",
+            f"({_FULL_STEPS} - bigint(packed % {_STEP_LIMIT})) / {_STEPS_PER_PERCENT} AS inside",
+        )
+        .selectExpr(
+            *labels,
+            f"date_from_unix_date(int(day_era * {days} + moment DIV {syncs})) AS status_day",
+            f"timestamp_micros(sync_era * {syncs} + moment % {syncs}) AS synced_at",
+            "coalesce(outside, inside) AS availability_percentage",
+        )
+    )

@@ -13,6 +13,7 @@ from storekpi.plans.reports import monthly_lines, weekly_lines
 from storekpi.plans.weekly import avg_prep_time
 from storekpi.rules import DEFAULT_AS_OF, DEFAULT_YEAR
 from storekpi.sources.keyed_table import KeyedTable
+from storekpi.streaming.menu_status import LiveMenuStatus
 
 SLOW_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|SinglePartition")
 
@@ -95,6 +96,19 @@ def test_merging_orders_never_joins_or_broadcasts_raw_rows(
     assert "Join" in plan and not scans_of(plan, "platform_orders")
 
 
+def test_the_menu_board_never_sorts_or_shuffles_raw_readings(
+    spark, messy, tmp_path, plan_of, monkeypatch
+):
+    warehouse = Warehouse.from_folder(spark, messy)
+    live, plans = LiveMenuStatus(warehouse, messy, str(tmp_path)), []
+    monkeypatch.setattr(live.table, "upsert", lambda rows, _: plans.append(plan_of(rows)))
+    live.apply(live.stream(warehouse), 0)
+    [plan] = plans
+    steps = re.findall(r"^\(\d+\) (Scan|Sort|Exchange|\w+Aggregate)\b", plan, re.MULTILINE)
+    assert steps[:4] == ["Scan", "HashAggregate", "Exchange", "HashAggregate"]
+    assert steps.count("Scan") == 1
+
+
 @pytest.mark.parametrize(
     "name",
     [

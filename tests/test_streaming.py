@@ -1,6 +1,8 @@
 """Live tables give the same result however their rows arrive and wherever they stop."""
 
 from datetime import date, timedelta
+from itertools import product
+from math import inf, nextafter
 from pathlib import Path
 from random import Random
 from uuid import uuid4
@@ -111,6 +113,38 @@ def test_a_running_stream_starts_on_an_empty_inbox_and_splits_a_backlog(spark, n
     assert rows_of(live.read()) == [(10, "Tea", date(2025, 1, 3), 0, None, date(2025, 1, 2))]
 
 
+def test_the_menu_board_ranks_close_and_extreme_readings_exactly(feed):
+    days = ["0001-01-01", "1969-12-31", "1970-01-01", "2026-01-26", "2026-01-27", "9999-12-31"]
+    micros = [-(2**55), -1, 0, 1, 2**51 - 1, 2**51, 2**57]
+    syncs = [None, *(utc("1970-01-01") + timedelta(microseconds=n) for n in micros)]
+    close = [near for x in (1, 100 / 3, 100) for near in (nextafter(x, 0), x, nextafter(x, inf))]
+    values = [-inf, -5, 0, 5e-324, *close, 1e300, inf]
+    reasons = [-(2**63), 0, 1, 2**63 - 1, None]
+    # Each pair is two neighbours in one column. The later columns favour the one that must lose.
+    ranked = [days, syncs, values[::-1], reasons[::-1]]
+    random, pairs = Random(5), []
+    for (n, column), _ in product(enumerate(ranked), range(8)):
+        for lesser, greater in zip(column, column[1:]):
+            tied, later = [random.choice(earlier) for earlier in ranked[:n]], ranked[n + 1 :]
+            loser = (*tied, lesser, *(choices[-1] for choices in later))
+            pairs.append((loser, (*tied, greater, *(choices[0] for choices in later))))
+
+    batches, expected = ([], []), []
+    for merchant, (pair, arrivals) in enumerate(product(pairs, [(0, 0), (0, 1), (1, 0)])):
+        for (day, sync, value, reason), batch in zip(pair, arrivals):
+            row = item(day, value, merchant_id=merchant, synced_at=sync, mar_reason_id=reason)
+            batches[batch].append(row)
+        available = [date.fromisoformat(day) for day, _, value, _ in pair if value > 0]
+        day, _, value, reason = pair[1]
+        status = (date.fromisoformat(day), value, reason, max(available, default=None))
+        expected.append((merchant, "Tea", *status))
+
+    board = feed(LiveMenuStatus)
+    board.result_after(mar_items=batches[0])
+    assert board.result_after(mar_items=batches[1]) == expected
+    assert board.result_after(mar_items=batches[0]) == expected
+
+
 def test_an_order_falls_due_with_the_clock_and_is_booked_late(feed):
     unbooked = feed(LiveUnbookedOrders)
     deadline, late = MORNING + 24 * HOUR, MORNING + 30 * HOUR
