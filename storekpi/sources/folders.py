Stop rereading each batch in stream_slow_serving_share

Symptom: stream_slow_serving_share read 28.4 million rows for 3.0 million rows of input.
Evidence: each batch was stored three times and scanned eight times: once just to list its days, once back from the ledger, and in full for each side of the join and of its hot-key search.
Fix: the ledger notes the days while it writes, only earlier batches' rows are recalled from it, and sales and platform rows are stored apart so that each side reads only its own.
Effect: at 1 GB of input CPU 1054 -> 810 s, shuffle 4.05 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 3.63 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 352 -> 252 MB; at 6 GB of input CPU 3909 -> 3132 s, shuffle 25.41 -> 19.60 GB, spill 0.00 -> 0.00 GB, read 30.66 -> 21.87 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 738 -> 738 MB; with hot keys, at 1 GB of input CPU 1190 -> 766 s, shuffle 4.02 -> 3.17 GB, spill 0.00 -> 0.00 GB, read 5.01 -> 3.63 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 352 -> 252 MB.

@@ -8,8 +8,13 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from storekpi.session import set_if_unset
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A task sorts its rows only once it has this many files open, so it writes two parts unsorted.
+_SPLIT_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data. Only a local session may fall back to a temporary one."""
@@ -32,15 +37,21 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, split_by: str | None = None) -> DataFrame:
     """Compute a frame once, into a table on shared storage.
 
     This cuts its lineage in a way that survives lost executors, and lets later joins go by its
-    real size instead of an estimate.
+    real size instead of an estimate. The two values of a `split_by` column are stored apart, so
+    that a filter on it reads only the rows that it keeps. That column comes back last.
     """
     spark = frame.sparkSession
     folder = f"{scratch_folder(spark, 'step')}/rows"
-    frame.write.parquet(folder)
+    borrowed = set_if_unset(spark, _SPLIT_SETTINGS) if split_by else []
+    try:
+        frame.write.parquet(folder, partitionBy=split_by)
+    finally:
+        for key in borrowed:
+            spark.conf.unset(key)
     return spark.read.schema(frame.schema).parquet(folder)
 
 

@@ -1,6 +1,6 @@
 """Evidence that a stream has seen, kept on shared storage by day."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from storekpi.functions.clock import DAY, time_slot
@@ -23,14 +23,15 @@ class Ledger:
         """Store a batch's rows under the UTC day of `instant`, and return what they may concern.
 
         That is the rows of all batches on the days that this one touched and on their neighbours.
-        `rows` are read twice, so they should be a stored table.
+        `rows` are read once: their days are noted while they are written.
         """
         batch = F.lit(batch_id).cast("bigint")
         filed = rows.withColumns({"batch_id": batch, "day": time_slot(instant, DAY)})
-        filed.hint("rebalance", "day").write.parquet(self._folder, "append", partitionBy="day")
+        touched = Observation()
+        by_day = filed.hint("rebalance", "day").observe(touched, F.collect_set("day").alias("days"))
+        by_day.write.parquet(self._folder, "append", partitionBy="day")
 
-        touched = filed.select("day").distinct().collect()
-        wanted = {f"day={day + step}" for (day,) in touched for step in (-1, 0, 1)}
+        wanted = {f"day={day + step}" for day in touched.get["days"] for step in (-1, 0, 1)}
         folders = sorted(wanted.intersection(find(self._spark, self._folder, "day=*")))
         if not folders:
             return literal_table(self._spark, [], self._schema)

@@ -74,10 +74,15 @@ class LiveSlowServing(LiveTable):
             .agg(F.min("ordered_at").alias("first_at"), F.max("ordered_at").alias("last_at"))
             .drop("slot")
         )
-        fresh = materialize(sightings)
-        nearby = self._ledger.record(fresh, F.col("first_at"), batch_id)
-        codes = fresh.select("external_id").distinct()
-        evidence = materialize(nearby.join(codes, "external_id", "left_semi"))
+        fresh = _stored_by_side(sightings)
+        nearby = self._ledger.record(fresh.drop("side"), F.col("first_at"), batch_id)
+        evidence = fresh.withColumn("batch_id", F.lit(batch_id))
+        if batch_id > 0:
+            # The batch's own rows are at hand, so the ledger has to supply only the earlier ones.
+            codes = fresh.select("external_id").distinct()
+            earlier = nearby.where(F.col("batch_id") < batch_id)
+            recalled = _stored_by_side(earlier.join(codes, "external_id", "left_semi").drop("day"))
+            evidence = evidence.unionByName(recalled)
         # An order is added in the first batch after which it has a match, and likewise a slow one.
         increments = (
             _matches(evidence)
@@ -114,6 +119,12 @@ def _speed(seconds: Column, rules: Rules) -> Column:
     )
 
 
+def _stored_by_side(sightings: DataFrame) -> DataFrame:
+    """Store sightings with their `side`, so that either side can be read without the other."""
+    side = F.when(F.isnull("store_id"), "platform").otherwise("sales")
+    return materialize(sightings.withColumn("side", side), split_by="side")
+
+
 def _matches(evidence: DataFrame) -> DataFrame:
     """Sales sightings with the `speed` of each match and the batch that completed it.
 
@@ -122,8 +133,8 @@ def _matches(evidence: DataFrame) -> DataFrame:
     """
     earliest, latest = shifted("first_at", -_MATCH_WITHIN), shifted("last_at", _MATCH_WITHIN)
     days = F.sequence(time_slot(earliest, DAY), time_slot(latest, DAY))
-    sales = evidence.where("store_id IS NOT NULL").withColumn("day", F.explode(days))
-    platform = evidence.where("store_id IS NULL").select(
+    sales = evidence.where("side = 'sales'").withColumn("day", F.explode(days))
+    platform = evidence.where("side = 'platform'").select(
         "external_id",
         time_slot("first_at", DAY).alias("day"),
         F.struct("speed", "first_at", "last_at", "batch_id").alias("platform"),

@@ -14,6 +14,7 @@ from storekpi.plans.weekly import avg_prep_time
 from storekpi.rules import DEFAULT_AS_OF, DEFAULT_YEAR
 from storekpi.sources.keyed_table import KeyedTable
 from storekpi.streaming.menu_status import LiveMenuStatus
+from storekpi.streaming.slow_serving import LiveSlowServing
 
 SLOW_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|SinglePartition")
 
@@ -109,6 +110,18 @@ def test_the_menu_board_never_sorts_or_shuffles_raw_readings(
     assert steps.count("Scan") == 1
 
 
+def test_each_side_of_the_live_slow_share_reads_only_its_own_rows(
+    spark, messy, tmp_path, plan_of, monkeypatch
+):
+    warehouse = Warehouse.from_folder(spark, messy)
+    live, plans = LiveSlowServing(warehouse, messy, str(tmp_path)), []
+    monkeypatch.setattr(live.table, "upsert", lambda rows, _: plans.append(plan_of(rows)))
+    live.apply(live.stream(warehouse), 0)
+    [plan] = plans
+    assert re.findall(r"PartitionFilters: .*side#\d+ = (\w+)", plan) == ["sales", "platform"]
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 @pytest.mark.parametrize(
     "name",
     [

@@ -9,9 +9,11 @@ from uuid import uuid4
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from storekpi import Warehouse
 from storekpi.catalog import LIVE_TABLES
+from storekpi.streaming import slow_serving
 from storekpi.streaming.cancellation_alerts import LiveCancellationAlerts
 from storekpi.streaming.ledger import Ledger
 from storekpi.streaming.menu_status import LiveMenuStatus
@@ -179,6 +181,46 @@ def test_a_sale_waits_for_its_platform_row_and_can_turn_slow(feed):
     assert shares.result_after(platform_orders=[order("A", ordered, 900)]) == [(1, day, 1, 1, 1)]
 
 
+def test_nulls_repeats_and_empty_batches_leave_the_slow_share_alone(feed):
+    shares = feed(LiveSlowServing)
+    assert shares.result_after() == []
+    sales = [sale("A", seconds=900), sale(None), sale("B", store_id=None), sale("C"), sale("D")]
+    orders = [order("A"), order(None), order("B"), order("C", None), order("D", prep=None)]
+    expected = [(1, MORNING.date(), 2, 1, 0.5)]
+    assert shares.result_after(salesorders=sales * 2, platform_orders=orders * 2) == expected
+    assert shares.result_after(salesorders=[sale(None)]) == expected
+    assert shares.result_after(salesorders=sales, platform_orders=orders) == expected
+
+
+def test_the_slow_share_stores_a_batch_once_and_recalls_only_earlier_rows(feed, monkeypatch):
+    stored, materialize = [], slow_serving.materialize
+
+    def watch(*arguments, **options):
+        stored.append(materialize(*arguments, **options))
+        return stored[-1]
+
+    monkeypatch.setattr(slow_serving, "materialize", watch)
+    shares = feed(LiveSlowServing)
+    shares.result_after(salesorders=[sale("A"), sale("B")])
+    shares.result_after(platform_orders=[order("B"), order("C")])
+    codes = [sorted(row.external_id for row in rows.collect()) for rows in stored]
+    assert codes == [["A", "B"], ["B", "C"], ["B"]]
+
+
+def test_the_ledger_reads_a_batch_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(row):
+        reads.add(1)
+        return row
+
+    times = spark.sparkContext.parallelize([(MORNING,), (LEDGER_EDGE,)], 2).map(counted)
+    ledger = Ledger(spark, str(tmp_path), "at timestamp")
+    nearby = ledger.record(spark.createDataFrame(times, "at timestamp"), F.col("at"), 0)
+    assert sorted(rows_of(nearby.select("at"))) == [(MORNING,), (LEDGER_EDGE,)]
+    assert reads.value == 2
+
+
 @pytest.mark.parametrize("kind", [LiveCancellationAlerts, LiveSlowServing])
 def test_a_small_batch_after_a_year_reads_only_its_days_and_their_neighbours(
     feed, monkeypatch, kind
