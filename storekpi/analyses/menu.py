Keep only the days around outages in item_outage_spells

Symptom: item_outage_spells spilled 1,158 MB on 70 million readings, with up to 843 MB in one task.
Evidence: every item-day was grouped twice, and the last stage also sorted all available days just to look up the one after each spell; all of the spill was in that stage.
Fix: readings stream past a partitioned list of each item's outage days, only those days and the next are grouped, and one window gives both the spells and their recovery.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 558 -> 326 s, shuffle 1.64 -> 1.84 GB, spill 0.68 -> 0.00 GB, read 0.21 -> 0.42 GB, longest task 26 -> 8 s, peak JVM execution memory of a task 906 -> 168 MB; at 6 GB of input CPU 2396 -> 1081 s, shuffle 10.19 -> 11.36 GB, spill 5.80 -> 0.00 GB, read 1.28 -> 2.53 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 973 -> 537 MB; with hot keys, at 1 GB of input CPU 528 -> 361 s, shuffle 1.33 -> 1.59 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.42 GB, longest task 16 -> 9 s, peak JVM execution memory of a task 805 -> 168 MB.

@@ -81,29 +81,29 @@ def item_outage_spells(spark: SparkSession, source: Source) -> DataFrame:
     # in a hash aggregate, where picking the winning row would sort the largest table.
     sign = """
         CASE max(synced_at)
-            WHEN max(if(availability_percentage < 0, synced_at, NULL)) THEN -1
-            WHEN max(if(availability_percentage = 0, synced_at, NULL)) THEN 0
+            WHEN max(if(sign < 0, synced_at, NULL)) THEN -1
+            WHEN max(if(sign = 0, synced_at, NULL)) THEN 0
             ELSE 1
         END
     """
     readings = item_readings(Warehouse.of(spark, source))
-    days = readings.groupBy(*item, "date").agg(F.expr(sign).alias("sign"))
-    # Along consecutive days, the date minus the row's position stays the same.
-    spell = F.unix_date("date") - F.row_number().over(Window.partitionBy(*item).orderBy("date"))
-    spells = (
-        days.where("sign = 0")
-        .withColumn("spell", spell)
+    signs = readings.withColumn("sign", F.signum("availability_percentage"))
+    days = _on_or_after_outage_days(signs).groupBy(*item, "date").agg(F.expr(sign).alias("sign"))
+    by_day = Window.partitionBy(*item).orderBy("date")
+    # Along consecutive outage days, the date minus the number of such days so far stays the same.
+    spell = F.unix_date("date") - F.count_if(F.col("sign") == 0).over(by_day)
+    back_on = F.lead(F.expr("if(sign > 0, date, NULL)")).over(by_day)
+    return (
+        days.withColumns({"spell": spell, "back": back_on.eqNullSafe(F.date_add("date", 1))})
+        .where("sign = 0")
         .groupBy(*item, "spell")
         .agg(
             F.expr("min(date) AS start_day"),
             F.expr("max(date) AS end_day"),
             F.expr("count(*) AS spell_days"),
+            F.expr("any(back) IS TRUE AS recovered"),
         )
-    )
-    return (
-        spells.withColumn("date", F.date_add("end_day", 1))
-        .join(days.where("sign > 0"), [*item, "date"], "left")
-        .selectExpr(*item, "start_day", "end_day", "spell_days", "sign IS NOT NULL AS recovered")
+        .drop("spell")
     )
 
 
@@ -200,3 +200,24 @@ def outage_order_impact(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("lost_orders", F.expr("(normal_day_orders - outage_day_orders) * outage_days"))
     )
     return known(warehouse, merchants, "merchants")
+
+
+def _on_or_after_outage_days(readings: DataFrame) -> DataFrame:
+    """All readings of the days on which an item has one with `sign` 0, and of the day after."""
+    item = ["merchant_id", "item_name"]
+    outages = (
+        readings.where("sign = 0")
+        .selectExpr(*item, "explode(array(date, date_add(date, 1))) AS day")
+        .groupBy(*item, month_start("day").alias("month_start"))
+        .agg(days_where(F.lit(True), "day").alias("days"))
+        .withColumnsRenamed({"merchant_id": "out_merchant", "item_name": "out_item"})
+    )
+    # Months meet by their last day. Both sides are then shuffled for this join alone, so adaptive
+    # execution can split a much repeated reading.
+    is_wanted = (
+        F.expr("merchant_id = out_merchant AND item_name = out_item")
+        & (F.last_day("date") == F.last_day("month_start"))
+        & has_day("days", "date")
+    )
+    # A task holds one row per item and month with an outage, and the readings pass by unsorted.
+    return readings.join(outages.hint("shuffle_hash"), is_wanted, "left_semi")

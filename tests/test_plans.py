@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from storekpi import Warehouse
 from storekpi.catalog import QUERIES
@@ -12,9 +13,12 @@ from storekpi.plans.calendar import report_months, report_weeks
 from storekpi.plans.reports import monthly_lines, weekly_lines
 from storekpi.plans.weekly import avg_prep_time
 from storekpi.rules import DEFAULT_AS_OF, DEFAULT_YEAR
+from storekpi.sources.folders import materialize
 from storekpi.sources.keyed_table import KeyedTable
+from storekpi.sources.schemas import SCHEMAS
 from storekpi.streaming.menu_status import LiveMenuStatus
 from storekpi.streaming.slow_serving import LiveSlowServing
+from tests.support.tables import item
 
 SLOW_OPERATORS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|SinglePartition")
 
@@ -85,6 +89,28 @@ def test_questions_about_ranges_need_no_range_join(spark, supplied, plan_of, nam
     assert not SLOW_OPERATORS.search(plan_of(QUERIES[name](spark, supplied)))
 
 
+def test_outage_spells_group_and_sort_only_the_days_around_outages(spark, supplied, plan_of):
+    plan = plan_of(QUERIES["item_outage_spells"](spark, supplied))
+    steps = re.findall(r"^\(\d+\) (Scan|Sort|\w*Exchange|\w+Aggregate|\w+Join)\b", plan, re.M)
+    readings, outages = ["Scan", "Exchange"], ["Scan", "HashAggregate", "Exchange", "HashAggregate"]
+    assert steps[:8] == [*readings, *outages, "Exchange", "ShuffledHashJoin"]
+    assert steps.count("Sort") == 1
+
+
+def test_outage_spells_split_a_much_repeated_reading(spark, no_facts, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    reading = item("2025-01-02", 0.0, mar_reason_id=1)
+    copies = session.range(0, 40_000, numPartitions=8).select(
+        *[F.lit(reading[f.name]).cast(f.dataType).alias(f.name) for f in SCHEMAS["mar_items"]]
+    )
+    warehouse = Warehouse.from_folder(session, no_facts).with_tables(mar_items=materialize(copies))
+    spells = QUERIES["item_outage_spells"](session, warehouse)
+    assert [row.spell_days for row in spells.collect()] == [1]
+    assert "skew=true" in plan_of(spells)
+
+
 def test_merging_orders_never_joins_or_broadcasts_raw_rows(
     spark, messy, tmp_path, plan_of, monkeypatch
 ):

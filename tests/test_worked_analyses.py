@@ -107,6 +107,36 @@ def test_unavailability_by_reason(expect):
     )
 
 
+def test_item_outage_spells_cross_months_and_follow_corrections(expect):
+    late = utc("2025-06-01")
+    new_year = [item("2024-12-31", 0), item("2025-01-01", 0), item("2025-01-02", math.nan)]
+    month_end = [item("2025-01-31", 0), item("2025-01-31", 90), item("2025-02-01", 5e-324)]
+    gap = [item("2025-02-09", 0), item("2025-02-10", None), item("2025-02-11", 100)]
+    corrected = [item("2025-03-01", 100), item("2025-03-01", 0, synced_at=late)]
+    corrected += [item("2025-03-02", 0), item("2025-03-02", 70, synced_at=late)]
+    negative = [item("2025-04-01", 0), item("2025-04-02", 0), item("2025-04-02", -1)]
+    unnamed = [item("2025-05-01", 0) | {key: None} for key in ("merchant_id", "item_name", "date")]
+    expect(
+        "item_outage_spells",
+        [
+            (10, "Tea", JANUARY - DAY, JANUARY, 2, True),
+            (10, "Tea", FEBRUARY - DAY, FEBRUARY - DAY, 1, True),
+            (10, "Tea", date(2025, 2, 9), date(2025, 2, 9), 1, False),
+            (10, "Tea", date(2025, 3, 1), date(2025, 3, 1), 1, True),
+            (10, "Tea", APRIL, APRIL, 1, False),
+        ],
+        mar_items=[*new_year, *month_end, *gap, *corrected, *negative, *unnamed] * 2,
+    )
+
+
+def test_item_outage_spells_take_negative_zero_for_zero(expect):
+    expect(
+        "item_outage_spells",
+        [(10, "Tea", JANUARY, JANUARY, 1, True)],
+        mar_items=[item("2025-01-01", -0.0), item("2025-01-02", 100)],
+    )
+
+
 def test_brand_wide_outages(expect):
     days = {2: [0, 0, 50, 100, 100, 100], 3: [100, 0, 0, 0], 4: [0] * 3 + [100] * 4, 5: [0] * 3}
     readings = [
