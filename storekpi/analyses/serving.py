Shuffle each ticket once in kitchen_load_at_accept

Symptom: kitchen_load_at_accept wrote 85 MB and read 125 MB of shuffle for 0.04 GB of input.
Evidence: tickets were shuffled to drop repeats (40 MB) and then again, as two events each, by store and time bucket (37 MB).
Fix: tickets go straight to their store and time bucket, where repeats are dropped and the events are made and summed; much copied rows are combined first so that they cannot crowd a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 364 -> 316 s, shuffle 1.07 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.58 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 455 -> 388 MB; at 6 GB of input CPU 1107 -> 913 s, shuffle 6.62 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 2.00 -> 3.46 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 749 -> 615 MB; with hot keys, at 1 GB of input CPU 310 -> 386 s, shuffle 1.03 -> 0.51 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.57 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 455 -> 388 MB.

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from storekpi.functions.clock import iso_weekday, local_day, local_hour, local_month
 from storekpi.operators.quantiles import cumulate, percentile, up_to_percentile
-from storekpi.operators.running import running_totals_in_time
+from storekpi.operators.running import running_totals_in_time, span_events
 from storekpi.operators.totals import stack
 from storekpi.plans.populations import completed_brand_rows, completed_sales, known, timed_sales
 from storekpi.sources.folders import materialize
@@ -67,17 +67,14 @@ def kitchen_load_at_accept(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = Warehouse.of(spark, source)
     rules = warehouse.rules
     seconds = F.col("serving_seconds")
-    events = (
+    tickets = (
         completed_sales(warehouse)
         .where(F.isnotnull("store_id") & (seconds > rules.serving_floor))
         .select("store_id", "external_id", "accepted_at", "ready_at", seconds)
-        .distinct()
-        .selectExpr(
-            "store_id", "serving_seconds", "stack(2, accepted_at, 1, ready_at, -1) AS (at, opened)"
-        )
     )
+    events = span_events(tickets, ["store_id"], "accepted_at", "ready_at")
     loads = (
-        running_totals_in_time(events, ["store_id"], "at", sums=["opened"])
+        running_totals_in_time(events, ["store_id"], "at", sums=["opened"], bucket="bucket")
         .where("opened = 1")
         .groupBy("store_id", F.expr("opened_so_far - 1 AS open_tickets"))
         .agg(

@@ -3,15 +3,19 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storekpi.functions.clock import DAY, time_slot
+from storekpi.operators.frequent import frequent_values
 from storekpi.session import shuffle_partitions
 
 # A year of one key's events is cut into this many buckets for each shuffle partition.
 _YEARLY_BUCKETS_PER_PARTITION = 8
 
+# A span with fewer copies than this share of the rows is never hot, so at most 2,000 spans are.
+_SMALLEST_HOT_SHARE = 0.001
+
 # Values are ranked in buckets on a logarithmic scale: about 0.4% wide, down to this magnitude.
 _BUCKETS_PER_LOG_UNIT = 256
 _SMALLEST_MAGNITUDE = 1e-6
@@ -43,13 +47,16 @@ def running_totals(
     )
 
     inside = Window.partitionBy(*keys, "_bucket").orderBy(order)
+    within = {f"{name}_so_far": agg(name).over(inside) for name, agg in aggregates.items()}
     totals = {}
     for name in sums:
-        totals[f"{name}_so_far"] = F.zeroifnull(f"_{name}") + F.zeroifnull(F.sum(name).over(inside))
+        totals[f"{name}_so_far"] = F.zeroifnull(f"_{name}") + F.zeroifnull(f"{name}_so_far")
     for name in maxima:
-        totals[f"{name}_so_far"] = F.greatest(f"_{name}", F.max(name).over(inside))
+        totals[f"{name}_so_far"] = F.greatest(f"_{name}", f"{name}_so_far")
+    # The window comes first, so that its sort also serves the join.
     return (
-        rows.join(carried, [*keys, "_bucket"])
+        rows.withColumns(within)
+        .join(carried, [*keys, "_bucket"])
         .withColumns(totals)
         .drop("_bucket", *[f"_{name}" for name in aggregates])
     )
@@ -61,14 +68,39 @@ def running_totals_in_time(
     at: str,
     sums: Sequence[str] = (),
     maxima: Sequence[str] = (),
+    bucket: str | None = None,
 ) -> DataFrame:
     """`running_totals` along a timestamp, in buckets that get shorter as the cluster gets larger.
 
-    A bucket lasts some days at 8 shuffle partitions, and a quarter of an hour at 4,000.
+    A bucket lasts some days at 8 shuffle partitions, and a quarter of an hour at 4,000. Events
+    from `span_events` are in their buckets already; naming their `bucket` column saves a shuffle.
     """
-    partitions = shuffle_partitions(events.sparkSession)
-    seconds = math.ceil(365 * DAY / (_YEARLY_BUCKETS_PER_PARTITION * partitions))
-    return running_totals(events, keys, at, time_slot(at, seconds), sums, maxima)
+    buckets = F.col(bucket) if bucket else _time_bucket(events.sparkSession, at)
+    return running_totals(events, keys, at, buckets, sums, maxima)
+
+
+def span_events(spans: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """Each distinct row twice: `at` its start with `opened` 1, and at its end with -1.
+
+    One shuffle both removes repeats and partitions the events by key and time `bucket`. A span
+    passes it as one row, or as two if it ends in another bucket. Times must not be null.
+    """
+    spark = spans.sparkSession
+    # Buckets that cannot be null pass `running_totals` unchanged, so it keeps their partitioning.
+    ends = [F.coalesce(_time_bucket(spark, time), F.lit(0)) for time in (start, end)]
+    # Repeats are found by sorting, where `distinct` would hold the spans in two hash tables.
+    others = [name for name in spans.columns if name not in (*keys, start)]
+    in_order = Window.partitionBy(*keys, "bucket").orderBy(start, *others)
+    return (
+        _without_hot_copies(spans, [*keys, start, end])
+        .withColumn("bucket", F.explode(F.array_distinct(F.array(*ends))))
+        .repartition(*keys, "bucket")
+        .withColumn("_first_copy", F.row_number().over(in_order) == F.rank().over(in_order))
+        .where("_first_copy")
+        .drop("_first_copy")
+        .selectExpr("*", f"stack(2, {start}, 1, {end}, -1) AS (at, opened)")
+        .where(_time_bucket(spark, "at") == F.col("bucket"))
+    )
 
 
 def with_rank(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -85,3 +117,19 @@ def with_rank(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     )
     # Both sides are shuffled for this join alone, so adaptive execution can split a common value.
     return rows.join(ranks, [*keys, value])
+
+
+def _time_bucket(spark: SparkSession, time: str) -> Column:
+    buckets = _YEARLY_BUCKETS_PER_PARTITION * shuffle_partitions(spark)
+    return time_slot(time, math.ceil(365 * DAY / buckets))
+
+
+def _without_hot_copies(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Drop the repeats of rows that would crowd one task. Finding them reads only `columns`."""
+    fingerprint = F.xxhash64(*columns)
+    share = max(1 / shuffle_partitions(rows.sparkSession), _SMALLEST_HOT_SHARE)
+    hot = frequent_values(rows.select(fingerprint.alias("value")), "value", share).collect()
+    if not hot:
+        return rows
+    is_hot = fingerprint.isin([row.value for row in hot])
+    return rows.where(~is_hot).union(rows.where(is_hot).distinct())

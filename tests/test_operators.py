@@ -22,7 +22,12 @@ from storekpi.operators.periods import (
     totals_per_period,
 )
 from storekpi.operators.quantiles import cumulate, median, percentile
-from storekpi.operators.running import running_totals, with_rank
+from storekpi.operators.running import (
+    running_totals,
+    running_totals_in_time,
+    span_events,
+    with_rank,
+)
 from storekpi.operators.totals import add_up, with_group_value
 from storekpi.sources.literals import literal_table
 from tests.support.comparison import assert_same_rows, rows_of
@@ -141,6 +146,36 @@ def test_running_totals_carry_across_buckets(spark_without_broadcast):
     assert largest_partition_share(totals) < 0.3
 
 
+def test_span_events_count_each_open_span_once(spark_without_broadcast):
+    rng = Random(4)
+    starts = [(rng.choice("aaab"), rng.choice(["x", None]), rng.randrange(400)) for _ in range(600)]
+    rows = [(key, code, n, n + rng.choice([1, 1, 3, 90])) for key, code, n in starts]
+    rows += rows[:50] + rows[:1] * 300
+    frame = literal_table(spark_without_broadcast, rows, "key string, code string, a int, b int")
+    spans = frame.withColumns({end: F.timestamp_seconds(F.col(end) * 86_400) for end in "ab"})
+    events = span_events(spans, ["key"], "a", "b")
+    totals = running_totals_in_time(events, ["key"], "at", ["opened"], bucket="bucket")
+    distinct = set(rows)
+    expected = [
+        (key, code, at, sum(k == key and a <= at < b for k, _, a, b in distinct))
+        for key, code, *ends in distinct
+        for at in ends
+    ]
+    found = totals.selectExpr("key", "code", "unix_seconds(at) DIV 86400", "opened_so_far")
+    assert_same_rows(rows_of(found), expected)
+    assert largest_partition_share(totals) < 0.3
+
+
+def test_span_events_combine_hot_copies_before_they_meet_in_one_task(spark, capsys):
+    def plan(start: str) -> str:
+        times = [f"timestamp_seconds({start}) AS a", f"timestamp_seconds({start} + 9) AS b"]
+        span_events(spark.range(3000).selectExpr("1 AS key", *times), ["key"], "a", "b").explain()
+        return capsys.readouterr().out
+
+    assert "HashAggregate" in plan("if(id % 3 = 0, 0, id)")
+    assert "HashAggregate" not in plan("id")
+
+
 @FEW_EXAMPLES
 @given(st.lists(st.floats(-1e9, 1e9) | st.sampled_from([0.0, 0.1, 1e-9]), min_size=10))
 @example([0.0, -0.0, 1.0, 1.0000001, 1.0, -3.5])

@@ -111,6 +111,17 @@ def test_outage_spells_split_a_much_repeated_reading(spark, no_facts, plan_of):
     assert "skew=true" in plan_of(spells)
 
 
+def test_kitchen_load_shuffles_tickets_once_and_their_events_never(
+    spark_without_broadcast, supplied, plan_of
+):
+    loads = QUERIES["kitchen_load_at_accept"](spark_without_broadcast, supplied)
+    loads.collect()
+    plan = plan_of(loads)
+    ran = re.findall(r"- Exchange (\(\d+\))", plan.split("== Initial Plan ==")[0])
+    shuffled = [plan.split(f"{node} Exchange\n")[1].splitlines()[0] for node in ran]
+    assert len(re.findall(r"\bserving_seconds#", " ".join(shuffled))) == 1
+
+
 def test_merging_orders_never_joins_or_broadcasts_raw_rows(
     spark, messy, tmp_path, plan_of, monkeypatch
 ):

@@ -205,6 +205,19 @@ def test_kitchen_load_at_accept(expect):
     )
 
 
+def test_kitchen_load_with_forgotten_repeated_and_unusable_tickets(expect):
+    forgotten = sale(None, seconds=400 * 86_400)
+    later = [sale(code, MORNING + 200 * DAY) for code in ("A", "B", None)]
+    after = sale("C", MORNING + 400 * DAY)
+    unusable = [sale("D", store_id=None), sale("E", store_id=99), sale("F", accepted_at=None)]
+    unusable += [sale("G", seconds=seconds) for seconds in (None, -50, 20)]
+    expect(
+        "kitchen_load_at_accept",
+        [(1, 0, 2, 200 * 86_400 + 150, 0.5), (1, 3, 3, 300, 0)],
+        salesorders=[forgotten, *later, after, *unusable] * 2 + [after] * 50,
+    )
+
+
 def test_store_league_table(expect):
     def month(day: str, *preps: int) -> list[dict]:
         return [order("A", utc(day), p, merchant_id=10 * n) for n, p in enumerate(preps, 1)] * 10
